@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Default number of rows in one chunk of a series.
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -53,16 +54,67 @@ class SeriesFrame:
         return df.drop(*[c for c in self.helpers if c in df.columns])
 
 
-def _key_columns(keys: Sequence[str]) -> list[Column]:
-    """Null-safe key encoding: (is null, value or empty). Plain equality on
+def _key_columns(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Null-safe key encoding: (is null, value or a filler). Plain equality on
     these columns lets joins and windows share one hash partitioning."""
     cols = []
     for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        filler = F.lit("" if isinstance(dtype, (StringType, BinaryType)) else 0).cast(dtype)
         cols.append(F.col(k).isNull().alias(f"_kn{i}"))
-        cols.append(F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_kv{i}"))
+        cols.append(F.coalesce(F.col(k), filler).alias(f"_kv{i}"))
     return cols
 
 
+def _key_names(keys: Sequence[str]) -> list[str]:
+    return [f"_kn{i}" if j % 2 == 0 else f"_kv{i}" for i in range(len(keys)) for j in range(2)]
+
+
+def series_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                    bucket: Column) -> DataFrame:
+    """Add ``_idx``, each row's 0-based position in its series.
+
+    Rows are numbered inside (key, bucket) groups and offset by the running
+    total of earlier buckets, so no task ever holds more than one bucket of
+    one series. Helper columns ``_kn*``, ``_kv*``, ``_bucket`` and ``_start``
+    are left for the caller to drop.
+    """
+    key_names = _key_names(keys)
+    rows = df.select("*", *_key_columns(df, keys), bucket.alias("_bucket"))
+    counts = rows.groupBy(*key_names, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*key_names).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = counts.select(*key_names, "_bucket",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = rows.join(starts, on=[*key_names, "_bucket"], how="inner")
+    in_bucket = Window.partitionBy(*key_names, "_bucket").orderBy(*order)
+    idx = F.col("_start") + F.row_number().over(in_bucket) - F.lit(1)
+    return numbered.withColumn("_idx", idx.cast("long"))
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                       bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among earlier rows of the series.
+
+    The maximum over earlier buckets comes from a small per-bucket table; the
+    maximum over earlier rows of the same bucket from a window over that
+    bucket alone. Null when no earlier row has a value.
+    """
+    key_names = _key_names(keys)
+    rows = df.select("*", *_key_columns(df, keys), bucket.alias("_bucket"))
+    per_bucket = rows.groupBy(*key_names, "_bucket").agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(*key_names).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*key_names, "_bucket",
+                              F.max("_bmax").over(before).alias("_prior"))
+    joined = rows.join(prior, on=[*key_names, "_bucket"], how="inner")
+    in_bucket = Window.partitionBy(*key_names, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    within = F.max(value).over(in_bucket)
+    result = joined.withColumn(out, F.greatest(F.col("_prior"), within))
+    return result.drop(*key_names, "_bucket", "_prior")
+
+
 def time_bucket(ts: Column, width_micros: int = DEFAULT_BUCKET_MICROS) -> Column:
     """Monotone coarse bucket of a timestamp; null times form the first bucket."""
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(width_micros)), F.lit(_NULL_BUCKET))
@@ -84,21 +136,8 @@ def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ha
     if bucket is None:
         raise ValueError("a monotone bucket expression is needed to chunk a series")
 
-    key_cols = _key_columns(keys)
-    key_names = [f"_kn{i}" if j % 2 == 0 else f"_kv{i}"
-                 for i in range(len(keys)) for j in range(2)]
-    rows = df.select("*", *key_cols, bucket.alias("_bucket"))
-
-    counts = rows.groupBy(*key_names, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*key_names).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = counts.select(*key_names, "_bucket",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-
-    numbered = rows.join(starts, on=[*key_names, "_bucket"], how="inner")
-    in_bucket = Window.partitionBy(*key_names, "_bucket").orderBy(*order)
-    idx = F.col("_start") + F.row_number().over(in_bucket) - F.lit(1)
-    numbered = numbered.withColumn("_idx", idx.cast("long"))
+    key_names = _key_names(keys)
+    numbered = series_position(df, keys, order, bucket)
     chunk = F.floor(F.col("_idx") / F.lit(chunk_rows))
     numbered = numbered.withColumn("_chunk", chunk)
 
