@@ -51,11 +51,14 @@ def gold_order(keyed: bool) -> list[Column]:
 def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                     preceding: int = GOLD_PRECEDING,
                     chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-                    keep_empty_frames: bool = False) -> DataFrame:
+                    keep_empty_frames: bool = False,
+                    position: str | None = None) -> DataFrame:
     """Add the three rolling metrics to ticks that carry ``ts``.
 
     All aggregates share one window specification, so Spark evaluates them in
-    a single ``Window`` operator after one shuffle and sort.
+    a single ``Window`` operator after one shuffle and sort. ``position``
+    names an optional output column holding each row's 0-based place in its
+    series, which settles "last row" questions among exact duplicates.
     """
     sf = series_frame(ticks, keys, gold_order(keyed=bool(keys)), halo=preceding,
                       bucket=time_bucket(F.col("ts")), chunk_rows=chunk_rows)
@@ -70,12 +73,15 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
         F.count(price).over(frame).alias("_present"),
         F.stddev_samp(price).over(frame).alias("_sd"),
         F.lag(price, 1).over(sf.window).alias("_prev"),
+        *([] if position is None else [
+            (F.col("_idx") if sf.own is not None
+             else F.row_number().over(sf.window) - F.lit(1)).cast("long").alias(position)]),
     )
     out = sf.finish(with_aggs)
     if not keep_empty_frames:
         out = out.where(F.col("_present") > 0)
     return out.select(
-        *[c for c in ticks.columns],
+        *[c for c in ticks.columns], *([] if position is None else [position]),
         mean_with_specials(F.col("_sum"), F.col("_finite"), F.col("_special"), 2)
         .alias("price_ma_100ticks"),
         F.round(F.col("_sd"), 4).alias("price_volatility"),
@@ -85,19 +91,22 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
 
 def gold_metrics(bronze: DataFrame, keys: Sequence[str] = ("symbol",),
                  computed_at: Column | None = None,
-                 chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                 chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
+                 position: str | None = None) -> DataFrame:
     """Gold rows from bronze rows: the tick, its metrics and the compute time.
 
     ``keys=()`` treats all ticks as one series, as a single-instrument feed
     does. ``computed_at`` defaults to the query's clock, one value per run.
+    ``position`` adds each row's place in its series under that name.
     """
     clock = computed_at if computed_at is not None else F.current_timestamp()
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
-    metrics = rolling_metrics(ticks, keys=keys, chunk_rows=chunk_rows)
+    metrics = rolling_metrics(ticks, keys=keys, chunk_rows=chunk_rows, position=position)
     return metrics.select(
         "timestamp", "symbol", "price", "quantity", "price_ma_100ticks",
-        "price_volatility", "price_change", clock.alias("computed_at"), "ts", "trade_id")
+        "price_volatility", "price_change", clock.alias("computed_at"), "ts", "trade_id",
+        *([] if position is None else [position]))
 
 
 def moving_average(bronze: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:

@@ -28,7 +28,8 @@ _FRAME_AGGS_SQL = """
     sum(CASE WHEN NOT isfinite(price) THEN price END) OVER w AS special,
     count(price) OVER w AS present,
     stddev_samp(price) OVER w AS sd,
-    lag(price) OVER w0 AS prev"""
+    lag(price) OVER w0 AS prev,
+    row_number() OVER w0 AS seq"""
 
 _METRICS_SQL = """
     coalesce(special, CASE WHEN n > 0 THEN sign(s) * ((2 * abs(s) * 100 + n * 10000000000::HUGEINT)
@@ -45,7 +46,8 @@ WITH t AS (SELECT timestamp, symbol, price, quantity, trade_id, {_TS_SQL} AS ts
 f AS (SELECT *, {_FRAME_AGGS_SQL} FROM t
       WINDOW w0 AS ({partition} ORDER BY {order}),
              w AS ({partition} ORDER BY {order} ROWS BETWEEN 100 PRECEDING AND CURRENT ROW)),
-g AS (SELECT timestamp, symbol, price, quantity, {_METRICS_SQL}, ts, trade_id, present FROM f)
+g AS (SELECT timestamp, symbol, price, quantity, {_METRICS_SQL}, ts, trade_id, present, seq
+      FROM f)
 """
 
 
