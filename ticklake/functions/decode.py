@@ -99,11 +99,12 @@ def parse_trade(text: Column) -> Column:
 
     def number(raw: Column) -> tuple[Column, Column]:
         ok = raw.rlike(DECIMAL_TEXT) | raw.rlike(SPECIAL_NUMBER_TEXT)
-        return F.when(ok, F.trim(raw).try_cast("double")), ok
+        stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
+        return F.when(ok, stripped.try_cast("double")), ok
 
     price, p_ok = number(p["p"])
     qty, q_ok = number(p["q"])
-    empty = text.isNull() | (F.trim(text) == "")
+    empty = text.isNull() | text.rlike(r"^\s*$")
     not_json = p.isNull() | p["_corrupt"].isNotNull()
     missing = p["p"].isNull() | p["q"].isNull() | ~F.coalesce(t_present, F.lit(False))
     bad = ~(p_ok & q_ok & t_ok) | price.isNull() | qty.isNull()
