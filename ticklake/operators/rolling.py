@@ -52,13 +52,16 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                     preceding: int = GOLD_PRECEDING,
                     chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
                     keep_empty_frames: bool = False,
-                    position: str | None = None) -> DataFrame:
+                    position: str | None = None,
+                    touched: str | None = None) -> DataFrame:
     """Add the three rolling metrics to ticks that carry ``ts``.
 
     All aggregates share one window specification, so Spark evaluates them in
     a single ``Window`` operator after one shuffle and sort. ``position``
     names an optional output column holding each row's 0-based place in its
     series, which settles "last row" questions among exact duplicates.
+    ``touched`` names a boolean input column; the output ``_touched`` is true
+    when any row of the frame has it set (the row's metrics depend on it).
     """
     sf = series_frame(ticks, keys, gold_order(keyed=bool(keys)), halo=preceding,
                       bucket=time_bucket(F.col("ts")), chunk_rows=chunk_rows)
@@ -76,12 +79,15 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
         *([] if position is None else [
             (F.col("_idx") if sf.own is not None
              else F.row_number().over(sf.window) - F.lit(1)).cast("long").alias(position)]),
+        *([] if touched is None else [
+            (F.max(F.col(touched).cast("int")).over(frame) > 0).alias("_touched")]),
     )
     out = sf.finish(with_aggs)
     if not keep_empty_frames:
         out = out.where(F.col("_present") > 0)
     return out.select(
         *[c for c in ticks.columns], *([] if position is None else [position]),
+        *([] if touched is None else ["_touched"]),
         mean_with_specials(F.col("_sum"), F.col("_finite"), F.col("_special"), 2)
         .alias("price_ma_100ticks"),
         F.round(F.col("_sd"), 4).alias("price_volatility"),

@@ -78,6 +78,24 @@ PRICE_CHANGE_SQL = GOLD_ROWS_SQL + """
 SELECT symbol, ts, trade_id, price, price_change FROM g"""
 
 
+def _topic_rows_source() -> str:
+    from ticklake.plans.detector import TOPIC_TICKS_SQL
+    return ("(SELECT timestamp, symbol, price, quantity, trade_id FROM bronze_ticks UNION ALL "
+            f"SELECT * FROM ({TOPIC_TICKS_SQL} SELECT timestamp, symbol, price, quantity, "
+            "trade_id FROM ticks))")
+
+
+# Gold after landing the topic as one more bronze run beside the existing runs.
+TOPIC_TO_GOLD_BATCH_SQL = _gold_rows_sql("PARTITION BY symbol", _KEYED_ORDER,
+                                         source=_topic_rows_source()) + """
+SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility, price_change,
+       ts, trade_id, CAST(ts AS DATE) AS date FROM g WHERE present > 0"""
+
+GOLD_BUILD_SQL = GOLD_ROWS_SQL + """
+SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility, price_change,
+       ts, trade_id, CAST(ts AS DATE) AS date FROM g WHERE present > 0"""
+
+
 def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze tick with its per-symbol moving average, volatility and
     price change, dropping rows whose frame holds no price."""
