@@ -18,7 +18,7 @@ GOLD_COLS = ["timestamp", "symbol", "price", "quantity", "price_ma_100ticks", "p
 def test_bronze_ingest_lands_every_message_per_run(spark, data_root):
     d = f"{data_root}/odd"
     lake = Lake(spark, work_dir(spark, "lake-test"))
-    t = Topic("trade-ticks", folder=table_path(d, "tick_messages"))
+    t = Topic.in_tables(d)
     first = jobs.ingest_run(spark, t, lake)
     second = jobs.ingest_run(spark, t, lake)
     n = spark.read.parquet(table_path(d, "tick_messages")).count()

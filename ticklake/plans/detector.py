@@ -65,6 +65,18 @@ SELECT topic, "partition", "offset", timestamp, ts, symbol, price, quantity, tra
        stdev, z_score, status FROM s"""
 
 
+# The streaming detector: per symbol, in arrival order on the topic.
+STREAM_SCORES_SQL = _SCORED_SQL.replace("@PARTITION@", "PARTITION BY symbol").replace(
+    "@ORDER@", 'arrival_ts, "partition", "offset"') + """
+SELECT topic, "partition", "offset", timestamp, ts, symbol, price, quantity, trade_id, n, mean,
+       stdev, z_score, status FROM s"""
+
+# Messages landed by the incremental bronze ingest (ingestion_time is the
+# clock of the landing batch).
+BRONZE_STREAM_INGEST_SQL = TOPIC_TICKS_SQL + """
+SELECT topic, "partition", "offset", timestamp, symbol, price, quantity, trade_id FROM ticks"""
+
+
 def scored_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scorable tick of the topic with its per-symbol baseline and status."""
     use_utc(spark)

@@ -181,7 +181,7 @@ def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the whole tick topic as a new bronze run; return the run."""
     lake = Lake(spark, work_dir(spark, "lake"))
-    topic = Topic("trade-ticks", folder=table_path(tables_dir, "tick_messages"))
+    topic = Topic.in_tables(tables_dir)
     report = ingest_run(spark, topic, lake)
     return spark.read.parquet(report.run_dir)
 
@@ -199,7 +199,7 @@ def topic_to_gold_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold over all runs; return the new gold."""
     use_utc(spark)
     lake = Lake(spark, work_dir(spark, "lake"))
-    topic = Topic("trade-ticks", folder=table_path(tables_dir, "tick_messages"))
+    topic = Topic.in_tables(tables_dir)
     ingest_run(spark, topic, lake)
     bronze = lake.read_bronze(table_path(tables_dir, "bronze_ticks"))
     report = build_gold(lake, bronze)
