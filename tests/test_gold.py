@@ -35,3 +35,9 @@ def test_single_metric_queries(spark, data_root, name):
     d = sf_dir(data_root, "sf0.01")
     assert_matches_sql(getattr(gold, name)(spark, d), d,
                        getattr(gold, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_gold_deduped_matches_sql(spark, data_root, sf):
+    d = sf_dir(data_root, sf) if sf != "odd" else data_root + "/odd"
+    assert_matches_sql(gold.gold_deduped_metrics(spark, d), d, gold.GOLD_DEDUPED_METRICS_SQL)

@@ -28,7 +28,9 @@ ticks AS (SELECT *, CASE WHEN regexp_full_match(timestamp,
                         ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS ts FROM d)
 """
 
-_SCORED_SQL = TOPIC_TICKS_SQL + """,
+# Baseline, z-score and status over the decoded ``ticks``; the window's
+# partitioning and order are filled in per query.
+SCORING_CTES_SQL = """,
 b AS (SELECT *, count(price) OVER w AS n, avg(price) OVER w AS mean, stddev_samp(price) OVER w AS stdev
       FROM ticks WHERE isfinite(price)
       WINDOW w AS (@PARTITION@ ORDER BY @ORDER@ ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)),
@@ -36,6 +38,8 @@ z AS (SELECT *, CASE WHEN n < 20 THEN NULL WHEN stdev > 0 THEN (price - mean) /
 s AS (SELECT *, CASE WHEN n < 20 THEN 'warmup' WHEN abs(z_score) > 3 THEN 'anomaly' ELSE 'normal' END AS status FROM z)
 """
 
+_SCORED_SQL = TOPIC_TICKS_SQL + SCORING_CTES_SQL
+
 _TICK_ORDER_SQL = ('ts ASC NULLS FIRST, trade_id ASC NULLS FIRST, "partition" ASC, '
                    '"offset" ASC')
 SCORED_TICKS_SQL = _SCORED_SQL.replace("@PARTITION@", "PARTITION BY symbol").replace(

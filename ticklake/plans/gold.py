@@ -96,6 +96,18 @@ SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility,
        ts, trade_id, CAST(ts AS DATE) AS date FROM g WHERE present > 0"""
 
 
+def _deduped_source() -> str:
+    from ticklake.plans.bronze import BRONZE_DEDUPE_SQL
+    return f"({BRONZE_DEDUPE_SQL})"
+
+
+# Gold over bronze with each trade's earliest landing only.
+GOLD_DEDUPED_METRICS_SQL = _gold_rows_sql("PARTITION BY symbol", _KEYED_ORDER,
+                                          source=_deduped_source()) + """
+SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility, price_change,
+       ts, trade_id FROM g WHERE present > 0"""
+
+
 def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze tick with its per-symbol moving average, volatility and
     price change, dropping rows whose frame holds no price."""
@@ -103,6 +115,14 @@ def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.gold_metrics(read_bronze(spark, tables_dir))
 
 
+def gold_deduped_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold metrics after dropping ticks landed again by overlapping runs, so
+    re-running ingest leaves the metrics unchanged."""
+    from ticklake.operators.bronze import dedupe
+    use_utc(spark)
+    return rolling.gold_metrics(dedupe(read_bronze(spark, tables_dir)))
+
+
 def gold_unkeyed_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold metrics over all ticks as one time-ordered series."""
     use_utc(spark)

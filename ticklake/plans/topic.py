@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import decode, offsets
 from ticklake.plans.detector import TOPIC_TICKS_SQL
-from ticklake.session import use_utc
+from ticklake.session import use_utc, work_dir
 from ticklake.sources.tables import read_bronze, read_commits, read_messages
 
 EVENT_TIME_PARSE_SQL = r"""
@@ -59,9 +59,17 @@ def decode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_messages(read_messages(spark, tables_dir))
 
 
+def quarantine_corrupt(messages: DataFrame, quarantine_dir: str) -> None:
+    """Append the corrupt messages to their own table, raw bytes unchanged,
+    for inspection and replay."""
+    decode.corrupt_messages(messages).write.mode("append").parquet(quarantine_dir)
+
+
 def corrupt_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages with corrupt payloads, raw bytes and position kept."""
-    return decode.corrupt_messages(read_messages(spark, tables_dir))
+    """Write messages with corrupt payloads to a quarantine table; return it."""
+    path = f"{work_dir(spark, 'quarantine')}/messages"
+    quarantine_corrupt(read_messages(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
