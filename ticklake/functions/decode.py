@@ -8,7 +8,7 @@ set aside for inspection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.schemas import TICK_FIELDS
@@ -65,8 +65,31 @@ def parse_tick(text: Column) -> Column:
     )
 
 
-def tick_columns(parsed: str = "_tick") -> list[Column]:
-    return [F.col(f"{parsed}.{name}").alias(name) for name in TICK_FIELDS]
+def decode_ticks(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """DataFrame form of :func:`parse_tick`: ``keep`` columns, the five tick
+    fields and ``corrupt``.
+
+    Parsing, type inspection and the final fields are separate projections,
+    so Spark parses each payload once instead of once per derived field.
+    """
+    parsed = df.select(*keep, F.from_json(payload_text(F.col(value)), _TICK_PARSE,
+                                          _PARSE_OPTIONS).alias("_p"))
+    kinds = parsed.select(*keep, "_p", F.schema_of_variant("_p.timestamp").alias("_tk"),
+                          F.schema_of_variant("_p.symbol").alias("_sk"))
+
+    def text(field: str, kind: str) -> Column:
+        return F.when(F.col(kind) == "STRING", F.variant_get(f"_p.{field}", "$", "string"))
+
+    def wrong(field: str, kind: str) -> Column:
+        return F.coalesce(F.col(f"_p.{field}").isNotNull() & (F.col(kind) != "STRING")
+                          & (F.col(kind) != "VOID"), F.lit(False))
+
+    corrupt = F.col("_p._corrupt").isNotNull() | wrong("timestamp", "_tk") | wrong("symbol", "_sk")
+    return kinds.select(*keep, text("timestamp", "_tk").alias("timestamp"),
+                        text("symbol", "_sk").alias("symbol"),
+                        F.col("_p.price").alias("price"), F.col("_p.quantity").alias("quantity"),
+                        F.col("_p.trade_id").alias("trade_id"),
+                        F.coalesce(corrupt, F.lit(False)).alias("corrupt"))
 
 
 def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Column,
@@ -85,6 +108,43 @@ def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Colu
     return F.encode(bare, "UTF-8")
 
 
+def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """DataFrame form of :func:`parse_trade`, parsing each message once:
+    ``keep`` columns plus ``price``, ``quantity``, ``trade_id`` and ``reason``."""
+    parsed = df.select(*keep, F.col(value).alias("_text"),
+                       F.from_json(F.col(value), _TRADE_PARSE, _PARSE_OPTIONS).alias("_p"))
+    checked = parsed.select(
+        *keep, "_text", "_p", F.schema_of_variant("_p.t").alias("_tk"),
+        _number_text_ok(F.col("_p.p")).alias("_p_ok"), _number_text_ok(F.col("_p.q")).alias("_q_ok"))
+    valued = checked.select(
+        *keep, "_text", "_p", "_tk", "_p_ok", "_q_ok",
+        F.when(F.col("_p_ok"), _number_value(F.col("_p.p"))).alias("_price"),
+        F.when(F.col("_q_ok"), _number_value(F.col("_p.q"))).alias("_qty"))
+    kind = F.col("_tk")
+    t_present = F.coalesce(F.col("_p.t").isNotNull() & (kind != "VOID"), F.lit(False))
+    empty = F.col("_text").isNull() | F.col("_text").rlike(r"^\s*$")
+    not_json = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()
+    missing = F.col("_p.p").isNull() | F.col("_p.q").isNull() | ~t_present
+    bad = (~(F.col("_p_ok") & F.col("_q_ok") & kind.isin(*_INTEGER_VARIANTS))
+           | F.col("_price").isNull() | F.col("_qty").isNull())
+    reason = (F.when(empty, "empty").when(not_json, "not_json")
+              .when(missing, "missing_field").when(bad, "bad_number"))
+    with_reason = valued.select(*keep, "_p", "_price", "_qty", reason.alias("reason"))
+    usable = F.col("reason").isNull()
+    return with_reason.select(
+        *keep, F.when(usable, F.col("_price")).alias("price"),
+        F.when(usable, F.col("_qty")).alias("quantity"),
+        F.when(usable, F.variant_get("_p.t", "$", "bigint")).alias("trade_id"), "reason")
+
+
+def _number_text_ok(raw: Column) -> Column:
+    return F.coalesce(raw.rlike(DECIMAL_TEXT) | raw.rlike(SPECIAL_NUMBER_TEXT), F.lit(False))
+
+
+def _number_value(raw: Column) -> Column:
+    return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")
+
+
 def parse_trade(text: Column) -> Column:
     """Parse a raw exchange trade message into price, quantity and trade id.
 

@@ -31,14 +31,16 @@ def non_finite(x: Column) -> Column:
     return F.when(x.isNotNull() & ~is_finite(x), x)
 
 
-def rounded_mean(total: Column, count: Column, decimals: int) -> Column:
-    """Half-up rounded quotient of an exact decimal sum, as a double.
+def exact_mean(total: Column, count: Column) -> Column:
+    """Quotient of an exact decimal sum (up to 1e18) and a count, kept to 20
+    fraction digits: far finer than the gap between a mean of 10-decimal
+    prices and a rounding tie, so rounding it later is exact."""
+    return F.when(count > 0, total.try_cast("decimal(28,10)") / count.cast("decimal(10,0)"))
 
-    Spark's decimal division keeps 18 fraction digits, far more than needed to
-    settle a half-up tie for frames of a few hundred prices.
-    """
-    q = F.when(count > 0, total / count.cast("decimal(20,0)"))
-    return F.round(q, decimals).cast("double")
+
+def rounded_mean(total: Column, count: Column, decimals: int) -> Column:
+    """Half-up rounded mean of an exact decimal sum, as a double."""
+    return F.round(exact_mean(total, count), decimals).cast("double")
 
 
 def mean_with_specials(total: Column, count: Column, special_sum: Column,

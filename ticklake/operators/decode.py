@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.decode import encode_tick, parse_tick, parse_trade, payload_text
+from ticklake.functions.decode import (decode_ticks, decode_trades, encode_tick, parse_tick,
+                                       payload_text)
 from ticklake.functions.timeparse import event_time, iso_micros, utc_date
 from ticklake.schemas import TICK_FIELDS
 
@@ -19,19 +20,18 @@ def decode_messages(messages: DataFrame, with_arrival: bool = False) -> DataFram
     flag. With ``with_arrival``, the broker append time is kept as
     ``arrival_ts`` so ticks can be put in arrival order.
     """
-    extra = [F.col("timestamp").alias("arrival_ts")] if with_arrival else []
-    parsed = messages.select(*POSITION, *extra,
-                             parse_tick(payload_text(F.col("value"))).alias("_t"))
-    return parsed.select(*POSITION, *(["arrival_ts"] if with_arrival else []),
-                         *[F.col(f"_t.{f}").alias(f) for f in TICK_FIELDS],
-                         F.col("_t.corrupt").alias("corrupt"))
+    keep = list(POSITION) + (["arrival_ts"] if with_arrival else [])
+    src = messages.withColumnRenamed("timestamp", "arrival_ts") if with_arrival else messages
+    return decode_ticks(src, "value", keep)
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is corrupt, raw bytes and position unchanged."""
-    flagged = messages.select(*POSITION, "timestamp", "value",
-                              parse_tick(payload_text(F.col("value")))["corrupt"].alias("_c"))
-    return flagged.where("_c").drop("_c")
+    src = messages.select(*POSITION, F.col("timestamp").alias("_broker_ts"), "value",
+                          F.col("value").alias("_value"))
+    flagged = decode_ticks(src, "_value", [*POSITION, "_broker_ts", "value"])
+    return flagged.where("corrupt").select(*POSITION, F.col("_broker_ts").alias("timestamp"),
+                                           "value")
 
 
 def with_tick_time(ticks: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def normalize_trades(feed: DataFrame, instruments: DataFrame) -> DataFrame:
     stream. The instrument list is tiny and fixed in size, so the join
     broadcasts it and the feed is never shuffled.
     """
-    parsed = feed.select("received_at", "stream", "value",
-                         parse_trade(F.col("value")).alias("_p"))
+    parsed = decode_trades(feed.withColumn("_value", F.col("value")), "_value",
+                           ["received_at", "stream", "value"])
     streams = instruments.select(F.col("stream").alias("_stream"),
                                  F.col("symbol").alias("_symbol"))
     joined = parsed.join(F.broadcast(streams), parsed["stream"] == streams["_stream"], "left")
@@ -62,10 +62,7 @@ def normalize_trades(feed: DataFrame, instruments: DataFrame) -> DataFrame:
         "received_at", "stream", "value",
         iso_micros(F.col("received_at")).alias("timestamp"),
         F.col("_symbol").alias("symbol"),
-        F.col("_p.price").alias("price"),
-        F.col("_p.quantity").alias("quantity"),
-        F.col("_p.trade_id").alias("trade_id"),
-        F.col("_p.reason").alias("reason"),
+        "price", "quantity", "trade_id", "reason",
     )
 
 

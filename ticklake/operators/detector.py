@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.exact import exact_price, is_finite, rounded_mean
+from ticklake.functions.exact import exact_mean, exact_price, is_finite, rounded_mean
 from ticklake.functions.text import ALERT_SUBJECT, alert_message, status_line
-from ticklake.operators.series import DEFAULT_CHUNK_ROWS, series_frame, time_bucket
+from ticklake.operators.series import series_frame, time_bucket
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def z_score(price: Column, n: Column, mean: Column, stdev: Column,
 def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                 order: Sequence[Column] | None = None, bucket: Column | None = None,
                 settings: DetectorSettings = DEFAULT_SETTINGS,
-                chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int | str | None = "auto") -> DataFrame:
     """Score every tick with a finite price; adds n, mean, stdev, z_score,
     status and ``mean_2dp`` (the window's exact decimal mean, half up, used in
     alert text)."""
@@ -73,15 +73,24 @@ def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     valid = ticks.where(is_finite(F.col("price")))
     sf = series_frame(valid, keys, order, halo=settings.size - 1, bucket=bucket,
                       chunk_rows=chunk_rows)
-    frame = sf.window.rowsBetween(-(settings.size - 1), 0)
+    w = sf.window
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
     price = F.col("price")
-    scored = sf.finish(sf.rows.select(
+    firsts = sf.rows.select(
         "*",
-        F.count(price).over(frame).alias("n"),
-        F.avg(price).over(frame).alias("mean"),
-        F.stddev_samp(price).over(frame).alias("stdev"),
-        F.sum(exact_price(price)).over(frame).alias("_exact_sum"),
-    ))
+        F.count(price).over(running).alias("_rn"),
+        F.sum(exact_price(price)).over(running).alias("_rs"),
+        F.stddev_samp(price).over(w.rowsBetween(-(settings.size - 1), 0)).alias("stdev"),
+    )
+
+    def in_frame(running_total: str) -> Column:
+        back = F.lag(F.col(running_total), settings.size).over(w)
+        return F.col(running_total) - F.coalesce(back, F.lit(0))
+
+    scored = sf.finish(firsts.select("*", in_frame("_rn").alias("n"),
+                                     in_frame("_rs").alias("_exact_sum")))
+    scored = scored.withColumn("mean", exact_mean(F.col("_exact_sum"), F.col("n"))
+                               .cast("double")).drop("_rn", "_rs")
     n, mean, stdev = F.col("n"), F.col("mean"), F.col("stdev")
     z = z_score(price, n, mean, stdev, settings)
     return (scored

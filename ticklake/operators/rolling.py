@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.functions.exact import (exact_price, mean_with_specials, non_finite,
-                                      rounded_difference)
+from ticklake.functions.exact import exact_price, mean_with_specials, rounded_difference
 from ticklake.functions.timeparse import event_time
-from ticklake.operators.series import DEFAULT_CHUNK_ROWS, series_frame, time_bucket
+from ticklake.operators.series import series_frame, time_bucket
 
 # Frame of the gold metrics: the row and the 100 rows before it.
 GOLD_PRECEDING = 100
@@ -48,48 +47,69 @@ def gold_order(keyed: bool) -> list[Column]:
     return cols
 
 
+def _frame_total(running: Column, window: WindowSpec, preceding: int) -> Column:
+    """Total over the row and ``preceding`` rows before it, from a running
+    total: the running value minus the one ``preceding + 1`` rows back."""
+    return F.coalesce(running, F.lit(0)) - F.coalesce(
+        F.lag(running, preceding + 1).over(window), F.lit(0))
+
+
 def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                     preceding: int = GOLD_PRECEDING,
-                    chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
+                    chunk_rows: int | str | None = "auto",
                     keep_empty_frames: bool = False,
                     position: str | None = None,
                     touched: str | None = None) -> DataFrame:
     """Add the three rolling metrics to ticks that carry ``ts``.
 
-    All aggregates share one window specification, so Spark evaluates them in
-    a single ``Window`` operator after one shuffle and sort. ``position``
-    names an optional output column holding each row's 0-based place in its
-    series, which settles "last row" questions among exact duplicates.
-    ``touched`` names a boolean input column; the output ``_touched`` is true
-    when any row of the frame has it set (the row's metrics depend on it).
+    Sums and counts over the frame are running totals minus the running total
+    ``preceding + 1`` rows back: constant work per row and exact for decimals.
+    Only the standard deviation uses a sliding frame. All window expressions
+    share one partitioning and order, so one shuffle and one sort serve them.
+    ``position`` names an optional output column holding each row's 0-based
+    place in its series, which settles "last row" questions among exact
+    duplicates. ``touched`` names a boolean input column; the output
+    ``_touched`` is true when any row of the frame has it set.
     """
     sf = series_frame(ticks, keys, gold_order(keyed=bool(keys)), halo=preceding,
                       bucket=time_bucket(F.col("ts")), chunk_rows=chunk_rows)
-    frame = sf.window.rowsBetween(-preceding, 0)
+    w = sf.window
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
     price = F.col("price")
     exact = exact_price(price)
-    with_aggs = sf.rows.select(
+
+    def count_if(cond: Column) -> Column:
+        return F.count(F.when(cond, 1)).over(running)
+
+    firsts = sf.rows.select(
         "*",
-        F.sum(exact).over(frame).alias("_sum"),
-        F.count(exact).over(frame).alias("_finite"),
-        F.sum(non_finite(price)).over(frame).alias("_special"),
-        F.count(price).over(frame).alias("_present"),
-        F.stddev_samp(price).over(frame).alias("_sd"),
-        F.lag(price, 1).over(sf.window).alias("_prev"),
+        F.sum(exact).over(running).alias("_rs"),
+        F.count(exact).over(running).alias("_rn"),
+        F.count(price).over(running).alias("_rp"),
+        count_if(F.isnan(price)).alias("_rnan"),
+        count_if(price == F.lit(float("inf"))).alias("_rpinf"),
+        count_if(price == F.lit(float("-inf"))).alias("_rninf"),
+        *([] if touched is None else [count_if(F.col(touched)).alias("_rt")]),
+        F.stddev_samp(price).over(w.rowsBetween(-preceding, 0)).alias("_sd"),
+        F.lag(price, 1).over(w).alias("_prev"),
         *([] if position is None else [
             (F.col("_idx") if sf.own is not None
-             else F.row_number().over(sf.window) - F.lit(1)).cast("long").alias(position)]),
-        *([] if touched is None else [
-            (F.max(F.col(touched).cast("int")).over(frame) > 0).alias("_touched")]),
+             else F.row_number().over(w) - F.lit(1)).cast("long").alias(position)]),
     )
-    out = sf.finish(with_aggs)
+    framed = firsts.select(
+        "*",
+        *[_frame_total(F.col(f"_r{name}"), w, preceding).alias(f"_f{name}")
+          for name in ("s", "n", "p", "nan", "pinf", "ninf", *(["t"] if touched else []))])
+    out = sf.finish(framed)
     if not keep_empty_frames:
-        out = out.where(F.col("_present") > 0)
+        out = out.where(F.col("_fp") > 0)
+    nan, pinf, ninf = F.col("_fnan"), F.col("_fpinf"), F.col("_fninf")
+    special = (F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
+               .when(pinf > 0, F.lit(float("inf"))).when(ninf > 0, F.lit(float("-inf"))))
     return out.select(
         *[c for c in ticks.columns], *([] if position is None else [position]),
-        *([] if touched is None else ["_touched"]),
-        mean_with_specials(F.col("_sum"), F.col("_finite"), F.col("_special"), 2)
-        .alias("price_ma_100ticks"),
+        *([] if touched is None else [(F.col("_ft") > 0).alias("_touched")]),
+        mean_with_specials(F.col("_fs"), F.col("_fn"), special, 2).alias("price_ma_100ticks"),
         F.round(F.col("_sd"), 4).alias("price_volatility"),
         rounded_difference(price, F.col("_prev"), 4).alias("price_change"),
     )
@@ -97,7 +117,7 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
 
 def gold_metrics(bronze: DataFrame, keys: Sequence[str] = ("symbol",),
                  computed_at: Column | None = None,
-                 chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
+                 chunk_rows: int | str | None = "auto",
                  position: str | None = None) -> DataFrame:
     """Gold rows from bronze rows: the tick, its metrics and the compute time.
 
@@ -115,7 +135,7 @@ def gold_metrics(bronze: DataFrame, keys: Sequence[str] = ("symbol",),
         *([] if position is None else [position]))
 
 
-def moving_average(bronze: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def moving_average(bronze: DataFrame, chunk_rows: int | str | None = "auto") -> DataFrame:
     """Per-tick 101-row moving average, one row per bronze row."""
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
@@ -124,7 +144,7 @@ def moving_average(bronze: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROW
 
 
 def rolling_volatility(bronze: DataFrame,
-                       chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                       chunk_rows: int | str | None = "auto") -> DataFrame:
     """Per-tick sample deviation of price levels over 101 rows."""
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
@@ -132,7 +152,7 @@ def rolling_volatility(bronze: DataFrame,
     return m.select("symbol", "ts", "trade_id", "price", "price_volatility")
 
 
-def price_change(bronze: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def price_change(bronze: DataFrame, chunk_rows: int | str | None = "auto") -> DataFrame:
     """Per-tick change from the previous tick of the same symbol."""
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))

@@ -115,20 +115,40 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return result.drop(*key_names, "_bucket", "_prior")
 
 
+def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest series: a partial aggregate to one row per key."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.max("_n")).first()[0] or 0
+
+
+def choose_chunking(df: DataFrame, keys: Sequence[str], chunk_rows: int | str | None,
+                    halo: int) -> int | None:
+    """Resolve ``chunk_rows``: ``"auto"`` keeps whole series in one window
+    partition when the largest fits in ``DEFAULT_CHUNK_ROWS`` rows (one shuffle),
+    and cuts every series into chunks otherwise."""
+    if chunk_rows != "auto":
+        return chunk_rows
+    if largest_series(df, keys) <= DEFAULT_CHUNK_ROWS:
+        return None
+    return max(DEFAULT_CHUNK_ROWS, 10 * halo)
+
+
 def time_bucket(ts: Column, width_micros: int = DEFAULT_BUCKET_MICROS) -> Column:
     """Monotone coarse bucket of a timestamp; null times form the first bucket."""
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(width_micros)), F.lit(_NULL_BUCKET))
 
 
 def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], halo: int,
-                 bucket: Column | None = None, chunk_rows: int | None = DEFAULT_CHUNK_ROWS
+                 bucket: Column | None = None, chunk_rows: int | str | None = "auto"
                  ) -> SeriesFrame:
     """Prepare ``df`` for row-frame windows of up to ``halo`` preceding rows.
 
     ``keys`` name the series (empty: one series), ``order`` orders rows within
     a series and ``bucket`` must be non-decreasing along ``order``. With
-    ``chunk_rows=None`` the plain window over whole series is used.
+    ``chunk_rows=None`` the plain window over whole series is used; with
+    ``"auto"`` the plain window is used only if every series is small enough.
     """
+    chunk_rows = choose_chunking(df, keys, chunk_rows, halo)
     if chunk_rows is None:
         return SeriesFrame(df, Window.partitionBy(*keys).orderBy(*order), None, ())
     if chunk_rows <= halo:

@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a scan that yields fewer splits than cores.
+
+    A table stored as one small file scans as one task, which then also runs
+    all per-row parsing. Such a scan is spread round-robin over the default
+    parallelism; a large table already has enough splits and is left as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -22,17 +35,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed bronze runs as one table, duplicates kept."""
-    return spark.read.schema(schemas.BRONZE).parquet(table_path(tables_dir, "bronze_ticks"))
+    return spread(spark.read.schema(schemas.BRONZE).parquet(table_path(tables_dir, "bronze_ticks")))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick topic's messages as a message source delivers them."""
-    return spark.read.schema(schemas.MESSAGE).parquet(table_path(tables_dir, "tick_messages"))
+    return spread(spark.read.schema(schemas.MESSAGE).parquet(
+        table_path(tables_dir, "tick_messages")))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw exchange trade messages as the collector received them."""
-    return spark.read.schema(schemas.FEED).parquet(table_path(tables_dir, "feed_trades"))
+    return spread(spark.read.schema(schemas.FEED).parquet(table_path(tables_dir, "feed_trades")))
 
 
 def read_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
