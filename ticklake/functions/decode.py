@@ -108,32 +108,44 @@ def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Colu
     return F.encode(bare, "UTF-8")
 
 
+def _once(parsed: Column, build) -> Column:
+    """Apply ``build`` to a parsed record inside a higher-order function, so
+    the record is evaluated once even where the optimizer copies the
+    expression into a filter pushed below the parse."""
+    return F.transform(F.array(parsed), build)[0]
+
+
+def _trade_reason(text: Column, p: Column) -> Column:
+    kind = F.schema_of_variant(p["t"])
+    p_ok, q_ok = _number_text_ok(p["p"]), _number_text_ok(p["q"])
+    t_present = F.coalesce(p["t"].isNotNull() & (kind != "VOID"), F.lit(False))
+    empty = text.isNull() | text.rlike(r"^\s*$")
+    not_json = p.isNull() | p["_corrupt"].isNotNull()
+    missing = p["p"].isNull() | p["q"].isNull() | ~t_present
+    bad = (~(p_ok & q_ok & kind.isin(*_INTEGER_VARIANTS))
+           | _number_value(p["p"]).isNull() | _number_value(p["q"]).isNull())
+    return (F.when(empty, "empty").when(not_json, "not_json")
+            .when(missing, "missing_field").when(bad, "bad_number"))
+
+
 def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
-    """DataFrame form of :func:`parse_trade`, parsing each message once:
-    ``keep`` columns plus ``price``, ``quantity``, ``trade_id`` and ``reason``."""
-    parsed = df.select(*keep, F.col(value).alias("_text"),
-                       F.from_json(F.col(value), _TRADE_PARSE, _PARSE_OPTIONS).alias("_p"))
-    checked = parsed.select(
-        *keep, "_text", "_p", F.schema_of_variant("_p.t").alias("_tk"),
-        _number_text_ok(F.col("_p.p")).alias("_p_ok"), _number_text_ok(F.col("_p.q")).alias("_q_ok"))
-    valued = checked.select(
-        *keep, "_text", "_p", "_tk", "_p_ok", "_q_ok",
-        F.when(F.col("_p_ok"), _number_value(F.col("_p.p"))).alias("_price"),
-        F.when(F.col("_q_ok"), _number_value(F.col("_p.q"))).alias("_qty"))
-    kind = F.col("_tk")
-    t_present = F.coalesce(F.col("_p.t").isNotNull() & (kind != "VOID"), F.lit(False))
-    empty = F.col("_text").isNull() | F.col("_text").rlike(r"^\s*$")
-    not_json = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()
-    missing = F.col("_p.p").isNull() | F.col("_p.q").isNull() | ~t_present
-    bad = (~(F.col("_p_ok") & F.col("_q_ok") & kind.isin(*_INTEGER_VARIANTS))
-           | F.col("_price").isNull() | F.col("_qty").isNull())
-    reason = (F.when(empty, "empty").when(not_json, "not_json")
-              .when(missing, "missing_field").when(bad, "bad_number"))
-    with_reason = valued.select(*keep, "_p", "_price", "_qty", reason.alias("reason"))
+    """DataFrame form of :func:`parse_trade`: ``keep`` columns plus ``price``,
+    ``quantity``, ``trade_id`` and ``reason``.
+
+    Values come from separate projections over one parse. ``reason``, which
+    callers filter on, is computed from the parsed record in one
+    higher-order expression, so a pushed-down filter also parses once.
+    """
+    text = F.col(value)
+    parsed = df.select(*keep, text.alias("_text"),
+                       F.from_json(text, _TRADE_PARSE, _PARSE_OPTIONS).alias("_p"))
+    reasoned = parsed.select(
+        *keep, "_p", _once(F.col("_p"), lambda p: _trade_reason(F.col("_text"), p))
+        .alias("reason"))
     usable = F.col("reason").isNull()
-    return with_reason.select(
-        *keep, F.when(usable, F.col("_price")).alias("price"),
-        F.when(usable, F.col("_qty")).alias("quantity"),
+    return reasoned.select(
+        *keep, F.when(usable, _number_value(F.col("_p.p"))).alias("price"),
+        F.when(usable, _number_value(F.col("_p.q"))).alias("quantity"),
         F.when(usable, F.variant_get("_p.t", "$", "bigint")).alias("trade_id"), "reason")
 
 

@@ -18,7 +18,12 @@ PRICE_DECIMAL = f"decimal(38,{PRICE_SCALE})"
 
 
 def is_finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    """True for finite numbers; false for NaN and infinities; null for null.
+
+    One reference to ``x`` (NaN sorts above infinity in Spark), so a filter
+    on it stays cheap when ``x`` is a field of a parsed payload.
+    """
+    return F.abs(x) < F.lit(float("inf"))
 
 
 def exact_price(x: Column) -> Column:
@@ -26,11 +31,6 @@ def exact_price(x: Column) -> Column:
     return F.when(is_finite(x), x.try_cast(PRICE_DECIMAL))
 
 
-def non_finite(x: Column) -> Column:
-    """The price itself when it is NaN or infinite, else null."""
-    return F.when(x.isNotNull() & ~is_finite(x), x)
-
-
 def exact_mean(total: Column, count: Column) -> Column:
     """Quotient of an exact decimal sum (up to 1e18) and a count, kept to 20
     fraction digits: far finer than the gap between a mean of 10-decimal

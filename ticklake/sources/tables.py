@@ -15,9 +15,11 @@ from ticklake import schemas
 def spread(df: DataFrame) -> DataFrame:
     """Use every core on a scan that yields fewer splits than cores.
 
-    A table stored as one small file scans as one task, which then also runs
-    all per-row parsing. Such a scan is spread round-robin over the default
-    parallelism; a large table already has enough splits and is left as is.
+    A table stored as one small file scans as one task. Such a scan is spread
+    round-robin over the default parallelism so the work after it (parsing,
+    window input, aggregation) runs on every core; filters the optimizer
+    pushes below the spread still run in the scan task. A large table already
+    has enough splits and is returned untouched.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
