@@ -15,6 +15,7 @@ the current version.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,7 @@ class Lake:
 
     # -- bronze --------------------------------------------------------------
     def new_run_dir(self) -> str:
-        return f"{self.bronze_root}/{int(time.time() * 1000)}"
+        return f"{self.bronze_root}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def run_dirs(self) -> list[str]:
         return [f"{self.bronze_root}/{d}" for d in self.child_dirs(self.bronze_root)]
@@ -70,7 +71,7 @@ class Lake:
 
     # -- gold ------------------------------------------------------------------
     def new_gold_version(self) -> str:
-        return f"{self.gold_root}/v{int(time.time() * 1000):015d}"
+        return f"{self.gold_root}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def current_gold(self) -> str | None:
         versions = [d for d in self.child_dirs(self.gold_root) if d.startswith("v")]
