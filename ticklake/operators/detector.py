@@ -64,7 +64,8 @@ def z_score(price: Column, n: Column, mean: Column, stdev: Column,
 def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                 order: Sequence[Column] | None = None, bucket: Column | None = None,
                 settings: DetectorSettings = DEFAULT_SETTINGS,
-                chunk_rows: int | str | None = "auto") -> DataFrame:
+                chunk_rows: int | str | None = "auto",
+                rows_hint: int | None = None) -> DataFrame:
     """Score every tick with a finite price; adds n, mean, stdev, z_score,
     status and ``mean_2dp`` (the window's exact decimal mean, half up, used in
     alert text)."""
@@ -72,7 +73,7 @@ def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     bucket = bucket if bucket is not None else time_bucket(F.col("ts"))
     valid = ticks.where(is_finite(F.col("price")))
     sf = series_frame(valid, keys, order, halo=settings.size - 1, bucket=bucket,
-                      chunk_rows=chunk_rows)
+                      chunk_rows=chunk_rows, rows_hint=rows_hint)
     w = sf.window
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     price = F.col("price")

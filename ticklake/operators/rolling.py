@@ -38,12 +38,14 @@ def with_event_time(ticks: DataFrame) -> DataFrame:
 
 def gold_order(keyed: bool) -> list[Column]:
     """Series order: event time, then trade id, price and quantity (nulls
-    first); one unkeyed series also orders by symbol after time."""
+    first); one unkeyed series also orders by symbol after time. The time
+    text comes last, so only rows identical in every field tie, and a retried
+    task numbers rows the same way."""
     cols = [F.col("ts").asc_nulls_first()]
     if not keyed:
         cols.append(F.col("symbol").asc_nulls_first())
     cols += [F.col("trade_id").asc_nulls_first(), F.col("price").asc_nulls_first(),
-             F.col("quantity").asc_nulls_first()]
+             F.col("quantity").asc_nulls_first(), F.col("timestamp").asc_nulls_first()]
     return cols
 
 
@@ -59,7 +61,8 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                     chunk_rows: int | str | None = "auto",
                     keep_empty_frames: bool = False,
                     position: str | None = None,
-                    touched: str | None = None) -> DataFrame:
+                    touched: str | None = None,
+                    rows_hint: int | None = None) -> DataFrame:
     """Add the three rolling metrics to ticks that carry ``ts``.
 
     Sums and counts over the frame are running totals minus the running total
@@ -72,7 +75,8 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     ``_touched`` is true when any row of the frame has it set.
     """
     sf = series_frame(ticks, keys, gold_order(keyed=bool(keys)), halo=preceding,
-                      bucket=time_bucket(F.col("ts")), chunk_rows=chunk_rows)
+                      bucket=time_bucket(F.col("ts")), chunk_rows=chunk_rows,
+                      rows_hint=rows_hint)
     w = sf.window
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     price = F.col("price")
@@ -118,7 +122,7 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
 def gold_metrics(bronze: DataFrame, keys: Sequence[str] = ("symbol",),
                  computed_at: Column | None = None,
                  chunk_rows: int | str | None = "auto",
-                 position: str | None = None) -> DataFrame:
+                 position: str | None = None, rows_hint: int | None = None) -> DataFrame:
     """Gold rows from bronze rows: the tick, its metrics and the compute time.
 
     ``keys=()`` treats all ticks as one series, as a single-instrument feed
@@ -128,33 +132,36 @@ def gold_metrics(bronze: DataFrame, keys: Sequence[str] = ("symbol",),
     clock = computed_at if computed_at is not None else F.current_timestamp()
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
-    metrics = rolling_metrics(ticks, keys=keys, chunk_rows=chunk_rows, position=position)
+    metrics = rolling_metrics(ticks, keys=keys, chunk_rows=chunk_rows, position=position,
+                              rows_hint=rows_hint)
     return metrics.select(
         "timestamp", "symbol", "price", "quantity", "price_ma_100ticks",
         "price_volatility", "price_change", clock.alias("computed_at"), "ts", "trade_id",
         *([] if position is None else [position]))
 
 
-def moving_average(bronze: DataFrame, chunk_rows: int | str | None = "auto") -> DataFrame:
+def moving_average(bronze: DataFrame, chunk_rows: int | str | None = "auto",
+                   rows_hint: int | None = None) -> DataFrame:
     """Per-tick 101-row moving average, one row per bronze row."""
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
-    m = rolling_metrics(ticks, chunk_rows=chunk_rows, keep_empty_frames=True)
+    m = rolling_metrics(ticks, chunk_rows=chunk_rows, keep_empty_frames=True, rows_hint=rows_hint)
     return m.select("symbol", "ts", "trade_id", "price", "price_ma_100ticks")
 
 
-def rolling_volatility(bronze: DataFrame,
-                       chunk_rows: int | str | None = "auto") -> DataFrame:
+def rolling_volatility(bronze: DataFrame, chunk_rows: int | str | None = "auto",
+                       rows_hint: int | None = None) -> DataFrame:
     """Per-tick sample deviation of price levels over 101 rows."""
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
-    m = rolling_metrics(ticks, chunk_rows=chunk_rows, keep_empty_frames=True)
+    m = rolling_metrics(ticks, chunk_rows=chunk_rows, keep_empty_frames=True, rows_hint=rows_hint)
     return m.select("symbol", "ts", "trade_id", "price", "price_volatility")
 
 
-def price_change(bronze: DataFrame, chunk_rows: int | str | None = "auto") -> DataFrame:
+def price_change(bronze: DataFrame, chunk_rows: int | str | None = "auto",
+                 rows_hint: int | None = None) -> DataFrame:
     """Per-tick change from the previous tick of the same symbol."""
     ticks = with_event_time(bronze.select("timestamp", "symbol", "price", "quantity",
                                           "trade_id"))
-    m = rolling_metrics(ticks, chunk_rows=chunk_rows, keep_empty_frames=True)
+    m = rolling_metrics(ticks, chunk_rows=chunk_rows, keep_empty_frames=True, rows_hint=rows_hint)
     return m.select("symbol", "ts", "trade_id", "price", "price_change")

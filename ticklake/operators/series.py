@@ -122,12 +122,16 @@ def largest_series(df: DataFrame, keys: Sequence[str]) -> int:
 
 
 def choose_chunking(df: DataFrame, keys: Sequence[str], chunk_rows: int | str | None,
-                    halo: int) -> int | None:
+                    halo: int, rows_hint: int | None = None) -> int | None:
     """Resolve ``chunk_rows``: ``"auto"`` keeps whole series in one window
     partition when the largest fits in ``DEFAULT_CHUNK_ROWS`` rows (one shuffle),
-    and cuts every series into chunks otherwise."""
+    and cuts every series into chunks otherwise. ``rows_hint``, an upper bound
+    on the input's rows (such as a table's row count from file metadata),
+    settles small inputs without a pass over the data."""
     if chunk_rows != "auto":
         return chunk_rows
+    if rows_hint is not None and rows_hint <= DEFAULT_CHUNK_ROWS:
+        return None
     if largest_series(df, keys) <= DEFAULT_CHUNK_ROWS:
         return None
     return max(DEFAULT_CHUNK_ROWS, 10 * halo)
@@ -139,8 +143,8 @@ def time_bucket(ts: Column, width_micros: int = DEFAULT_BUCKET_MICROS) -> Column
 
 
 def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], halo: int,
-                 bucket: Column | None = None, chunk_rows: int | str | None = "auto"
-                 ) -> SeriesFrame:
+                 bucket: Column | None = None, chunk_rows: int | str | None = "auto",
+                 rows_hint: int | None = None) -> SeriesFrame:
     """Prepare ``df`` for row-frame windows of up to ``halo`` preceding rows.
 
     ``keys`` name the series (empty: one series), ``order`` orders rows within
@@ -148,7 +152,7 @@ def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ha
     ``chunk_rows=None`` the plain window over whole series is used; with
     ``"auto"`` the plain window is used only if every series is small enough.
     """
-    chunk_rows = choose_chunking(df, keys, chunk_rows, halo)
+    chunk_rows = choose_chunking(df, keys, chunk_rows, halo, rows_hint)
     if chunk_rows is None:
         return SeriesFrame(df, Window.partitionBy(*keys).orderBy(*order), None, ())
     if chunk_rows <= halo:

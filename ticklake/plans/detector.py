@@ -9,7 +9,7 @@ from ticklake.operators import decode, detector
 from ticklake.operators.series import time_bucket
 from ticklake.schemas import SCORED_COLUMNS
 from ticklake.session import use_utc
-from ticklake.sources.tables import read_messages
+from ticklake.sources.tables import read_messages, table_rows
 
 # Decoded ticks of the topic in SQL: fields of the wrong JSON type are null.
 TOPIC_TICKS_SQL = r"""
@@ -85,7 +85,7 @@ def scored_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scorable tick of the topic with its per-symbol baseline and status."""
     use_utc(spark)
     ticks = decode.with_tick_time(decode.decode_messages(read_messages(spark, tables_dir)))
-    return detector.score_ticks(ticks)
+    return detector.score_ticks(ticks, rows_hint=table_rows(spark, tables_dir, "tick_messages"))
 
 
 def rolling_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,5 +137,6 @@ def detector_unkeyed_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = decode.with_tick_time(
         decode.decode_messages(read_messages(spark, tables_dir), with_arrival=True))
     scored = detector.score_ticks(ticks, keys=(), order=detector.arrival_order(),
-                                  bucket=time_bucket(F.col("arrival_ts")))
+                                  bucket=time_bucket(F.col("arrival_ts")),
+                                  rows_hint=table_rows(spark, tables_dir, "tick_messages"))
     return scored.select(*SCORED_COLUMNS)

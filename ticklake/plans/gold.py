@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import rolling
 from ticklake.session import use_utc
-from ticklake.sources.tables import read_bronze
+from ticklake.sources.tables import read_bronze, table_rows
 
 # Event time and the 101-row gold frame in SQL: exact decimal sums in units of
 # 1e-10, half-up mean to 2 decimals, NaN and infinities decided by IEEE sums.
@@ -52,9 +52,9 @@ g AS (SELECT timestamp, symbol, price, quantity, {_METRICS_SQL}, ts, trade_id, p
 
 
 _KEYED_ORDER = ("ts ASC NULLS FIRST, trade_id ASC NULLS FIRST, price ASC NULLS FIRST, "
-                "quantity ASC NULLS FIRST")
+                "quantity ASC NULLS FIRST, timestamp ASC NULLS FIRST")
 _UNKEYED_ORDER = ("ts ASC NULLS FIRST, symbol ASC NULLS FIRST, trade_id ASC NULLS FIRST, "
-                  "price ASC NULLS FIRST, quantity ASC NULLS FIRST")
+                  "price ASC NULLS FIRST, quantity ASC NULLS FIRST, timestamp ASC NULLS FIRST")
 
 GOLD_ROWS_SQL = _gold_rows_sql("PARTITION BY symbol", _KEYED_ORDER)
 
@@ -108,11 +108,16 @@ SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility,
        ts, trade_id FROM g WHERE present > 0"""
 
 
+def _bronze_rows(spark: SparkSession, tables_dir: str) -> int:
+    return table_rows(spark, tables_dir, "bronze_ticks")
+
+
 def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze tick with its per-symbol moving average, volatility and
     price change, dropping rows whose frame holds no price."""
     use_utc(spark)
-    return rolling.gold_metrics(read_bronze(spark, tables_dir))
+    return rolling.gold_metrics(read_bronze(spark, tables_dir),
+                                rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def gold_deduped_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,28 +125,33 @@ def gold_deduped_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     re-running ingest leaves the metrics unchanged."""
     from ticklake.operators.bronze import dedupe
     use_utc(spark)
-    return rolling.gold_metrics(dedupe(read_bronze(spark, tables_dir)))
+    return rolling.gold_metrics(dedupe(read_bronze(spark, tables_dir)),
+                                rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def gold_unkeyed_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold metrics over all ticks as one time-ordered series."""
     use_utc(spark)
-    return rolling.gold_metrics(read_bronze(spark, tables_dir), keys=())
+    return rolling.gold_metrics(read_bronze(spark, tables_dir), keys=(),
+                                rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return rolling.moving_average(read_bronze(spark, tables_dir))
+    return rolling.moving_average(read_bronze(spark, tables_dir),
+                                 rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return rolling.rolling_volatility(read_bronze(spark, tables_dir))
+    return rolling.rolling_volatility(read_bronze(spark, tables_dir),
+                                     rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return rolling.price_change(read_bronze(spark, tables_dir))
+    return rolling.price_change(read_bronze(spark, tables_dir),
+                               rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def gold_with_date(gold: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from ticklake.operators import decode, offsets, rolling, serving
 from ticklake.schemas import TICK_FIELDS
 from ticklake.session import cut_lineage, use_utc, work_dir
 from ticklake.sources.lake import Lake, path_exists
-from ticklake.sources.tables import read_bronze, table_path
+from ticklake.sources.tables import read_bronze, table_path, table_rows
 from ticklake.sources.topic import Topic, kafka_offsets_json, read_batch
 
 log = logging.getLogger("ticklake.jobs")
@@ -100,12 +100,14 @@ def with_date(gold: DataFrame) -> DataFrame:
     return gold.withColumn("date", utc_date(F.col("ts")))
 
 
-def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None) -> GoldReport:
+def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None,
+               rows_hint: int | None = None) -> GoldReport:
     """Gold job: rebuild gold from all bronze rows as a new version,
-    partitioned by trade date, then log a ten-row preview."""
+    partitioned by trade date, then log a ten-row preview. ``rows_hint`` is
+    an upper bound on bronze rows, if known from file metadata."""
     read_obs, write_obs = Observation("bronze_read"), Observation("gold_written")
     counted = bronze.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    gold = with_date(rolling.gold_metrics(counted, computed_at=_clock(clock)))
+    gold = with_date(rolling.gold_metrics(counted, computed_at=_clock(clock), rows_hint=rows_hint))
     gold = gold.observe(write_obs, F.count(F.lit(1)).alias("rows"))
     path = lake.new_gold_version()
     gold.write.partitionBy("date").parquet(path)
@@ -119,7 +121,7 @@ def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None)
 
 
 def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
-                 clock: dt.datetime | None = None) -> RefreshReport:
+                 clock: dt.datetime | None = None, rows_hint: int | None = None) -> RefreshReport:
     """Rewrite only the gold dates that new bronze rows change.
 
     A gold row changes when a new row lies in its 101-row frame; that is
@@ -138,7 +140,7 @@ def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
                             flagged["symbol"].eqNullSafe(changed_symbols["symbol"]),
                             "left_semi")
     ticks = rolling.with_event_time(affected.select(*TICK_FIELDS, "_new"))
-    metrics = rolling.rolling_metrics(ticks, touched="_new")
+    metrics = rolling.rolling_metrics(ticks, touched="_new", rows_hint=rows_hint)
     fresh = with_date(metrics).select(*rolling.GOLD_OUTPUT[:7], _clock(clock).alias("computed_at"),
                                       "ts", "trade_id", "date", "_touched")
     touched_dates = fresh.where("_touched").select("date").distinct()
@@ -163,16 +165,17 @@ def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
     (symbol, trade_id): insert only trades not yet present; rows without a
     full key go to the quarantine table. Returns the number of runs merged.
 
-    The run list is one timestamp per run, small enough for the driver.
+    Each merge reads the table's files as listed when it starts and appends
+    new files, so a run never sees its own inserts. The run list is one
+    timestamp per run, small enough for the driver.
     """
     runs = [r[0] for r in bronze.select("ingestion_time").distinct()
             .orderBy("ingestion_time").collect()]
+    bronze_ops.null_key_rows(bronze).write.mode("append").parquet(quarantine_dir)
     for run_time in runs:
         run = bronze.where(F.col("ingestion_time") == F.lit(run_time))
         table = spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None
-        inserts = cut_lineage(bronze_ops.new_trades(run, table))
-        inserts.write.mode("append").parquet(table_dir)
-        bronze_ops.null_key_rows(run).write.mode("append").parquet(quarantine_dir)
+        bronze_ops.new_trades(run, table).write.mode("append").parquet(table_dir)
     return len(runs)
 
 
@@ -190,7 +193,8 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild gold from every bronze run; return gold as written."""
     use_utc(spark)
     lake = Lake(spark, work_dir(spark, "lake"))
-    report = build_gold(lake, read_bronze(spark, tables_dir))
+    report = build_gold(lake, read_bronze(spark, tables_dir),
+                        rows_hint=table_rows(spark, tables_dir, "bronze_ticks"))
     return spark.read.parquet(report.path)
 
 
@@ -200,9 +204,10 @@ def topic_to_gold_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     lake = Lake(spark, work_dir(spark, "lake"))
     topic = Topic.in_tables(tables_dir)
-    ingest_run(spark, topic, lake)
+    run = ingest_run(spark, topic, lake)
     bronze = lake.read_bronze(table_path(tables_dir, "bronze_ticks"))
-    report = build_gold(lake, bronze)
+    rows = table_rows(spark, tables_dir, "bronze_ticks") + run.messages_read
+    report = build_gold(lake, bronze, rows_hint=rows)
     return spark.read.parquet(report.path)
 
 

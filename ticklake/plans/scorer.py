@@ -20,7 +20,7 @@ from ticklake.operators.series import time_bucket
 from ticklake.plans.detector import SCORING_CTES_SQL, TOPIC_TICKS_SQL
 from ticklake.schemas import SCORED_COLUMNS
 from ticklake.session import cut_lineage, use_utc, work_dir
-from ticklake.sources.tables import read_commits, read_messages
+from ticklake.sources.tables import read_commits, read_messages, table_rows
 from ticklake.streaming.notify import Notifier, deliver
 
 log = logging.getLogger("ticklake.scorer")
@@ -86,7 +86,8 @@ def first_start_positions(messages: DataFrame, started_at: dt.datetime) -> DataF
 
 
 def score_from(messages: DataFrame, starts: DataFrame,
-               settings: detector.DetectorSettings = detector.DEFAULT_SETTINGS) -> DataFrame:
+               settings: detector.DetectorSettings = detector.DEFAULT_SETTINGS,
+               rows_hint: int | None = None) -> DataFrame:
     """Score messages at or after each partition's start offset, per symbol in
     arrival order, windows starting empty.
 
@@ -97,12 +98,13 @@ def score_from(messages: DataFrame, starts: DataFrame,
         F.col("offset") >= F.col("start_offset"))
     ticks = decode.with_tick_time(decode.decode_messages(after, with_arrival=True))
     return detector.score_ticks(ticks, order=detector.arrival_order(),
-                                bucket=time_bucket(F.col("arrival_ts")), settings=settings)
+                                bucket=time_bucket(F.col("arrival_ts")), settings=settings,
+                                rows_hint=rows_hint)
 
 
 def run_scorer(spark: SparkSession, messages: DataFrame, commits: DataFrame, root: str,
                group: str = SCORER_GROUP, notifier: Notifier | None = None,
-               clock: dt.datetime | None = None) -> DataFrame:
+               clock: dt.datetime | None = None, rows_hint: int | None = None) -> DataFrame:
     """One run of the scorer job; returns the stored alerts of this run.
 
     Scores are checkpointed once and feed the alerts table, the status log,
@@ -113,7 +115,7 @@ def run_scorer(spark: SparkSession, messages: DataFrame, commits: DataFrame, roo
     starts = resume_positions(commits, messages, group)
     after = messages.join(F.broadcast(starts), on=["topic", "partition"]).where(
         F.col("offset") >= F.col("start_offset"))
-    scored = cut_lineage(score_from(messages, starts))
+    scored = cut_lineage(score_from(messages, starts, rows_hint=rows_hint))
     alerts = detector.alerts(scored)
     alerts.write.mode("append").parquet(f"{root}/alerts")
     detector.status_lines(scored).write.mode("append").parquet(f"{root}/status")
@@ -133,7 +135,7 @@ def detector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts it raised."""
     root = work_dir(spark, "scorer")
     alerts = run_scorer(spark, read_messages(spark, tables_dir), read_commits(spark, tables_dir),
-                        root)
+                        root, rows_hint=table_rows(spark, tables_dir, "tick_messages"))
     return alerts.select(*ALERT_OUTPUT)
 
 
@@ -144,7 +146,9 @@ def detector_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_messages(spark, tables_dir)
     starts = resume_positions(read_commits(spark, tables_dir), messages,
                               from_end_without_commit=False)
-    return score_from(messages, starts).select(*SCORED_COLUMNS)
+    return score_from(messages, starts,
+                      rows_hint=table_rows(spark, tables_dir, "tick_messages")).select(
+        *SCORED_COLUMNS)
 
 
 def detector_first_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +163,8 @@ def detector_first_start(spark: SparkSession, tables_dir: str) -> DataFrame:
         return score_from(messages, messages.select("topic", "partition",
                                                      F.col("offset").alias("start_offset"))
                           .where(F.lit(False))).select(*SCORED_COLUMNS)
-    return score_from(messages, first_start_positions(messages, started_at)).select(
+    return score_from(messages, first_start_positions(messages, started_at),
+                      rows_hint=table_rows(spark, tables_dir, "tick_messages")).select(
         *SCORED_COLUMNS)
 
 

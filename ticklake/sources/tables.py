@@ -31,6 +31,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Row count of a stored table; Parquet answers it from file metadata."""
+    return spark.read.parquet(table_path(tables_dir, name)).count()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
