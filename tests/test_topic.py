@@ -15,3 +15,22 @@ def _dir(root, sf):
 def test_topic_queries_match_sql(spark, data_root, sf, name):
     d = _dir(data_root, sf)
     assert_matches_sql(getattr(topic, name)(spark, d), d, getattr(topic, name.upper() + "_SQL"))
+
+
+def test_lag_is_null_for_a_partition_without_messages(spark):
+    import datetime as dt
+
+    from ticklake.operators import offsets
+    # Made-up commit log and topic: partition 1 has commits but no messages.
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 5, dt.datetime(2024, 1, 1), None),
+         ("g", "t", 0, 9, dt.datetime(2024, 1, 2), None),
+         ("g", "t", 1, 3, dt.datetime(2024, 1, 1), None)],
+        "group_id string, topic string, partition int, committed_offset long, "
+        "committed_at timestamp, metadata string")
+    messages = spark.createDataFrame(
+        [("t", 0, o, dt.datetime(2024, 1, 1)) for o in range(4, 8)],
+        "topic string, partition int, offset long, timestamp timestamp")
+    got = {r["partition"]: (r["committed_offset"], r["latest_offset"], r["lag"])
+           for r in offsets.consumer_lag(commits, messages).collect()}
+    assert got == {0: (9, 8, 0), 1: (3, None, None)}

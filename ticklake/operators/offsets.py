@@ -42,7 +42,9 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     ends = messages.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("latest_offset"))
     joined = pos.join(ends, on=["topic", "partition"], how="left")
-    lag = F.greatest(F.col("latest_offset") - F.col("committed_offset"), F.lit(0))
+    # greatest() skips nulls, so an unknown end is kept null explicitly.
+    lag = F.when(F.col("latest_offset").isNotNull(),
+                 F.greatest(F.col("latest_offset") - F.col("committed_offset"), F.lit(0)))
     return joined.select("group_id", "topic", "partition", "committed_offset",
                          "latest_offset", lag.alias("lag"))
 

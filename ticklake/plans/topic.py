@@ -32,7 +32,8 @@ WITH c AS (""" + COMMITTED_POSITIONS_SQL + """),
 e AS (SELECT topic, "partition", max("offset") + 1 AS latest_offset FROM tick_messages
       GROUP BY topic, "partition")
 SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.latest_offset,
-       greatest(e.latest_offset - c.committed_offset, 0) AS lag
+       CASE WHEN e.latest_offset IS NOT NULL
+            THEN greatest(e.latest_offset - c.committed_offset, 0) END AS lag
 FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" """
 
 REPLAY_DUPLICATES_REPORT_SQL = """
