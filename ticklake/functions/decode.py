@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.schemas import TICK_FIELDS
 
 # String fields are read as VARIANT so their JSON type can be checked: Spark
 # would otherwise turn a JSON number into text silently.
@@ -129,8 +128,10 @@ def _trade_reason(text: Column, p: Column) -> Column:
 
 
 def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
-    """DataFrame form of :func:`parse_trade`: ``keep`` columns plus ``price``,
-    ``quantity``, ``trade_id`` and ``reason``.
+    """Parse raw exchange trade messages: ``keep`` columns plus ``price``,
+    ``quantity`` and ``trade_id`` (null unless usable) and ``reason``: null for
+    a usable trade, else the first of ``empty``, ``not_json``,
+    ``missing_field`` and ``bad_number`` that applies.
 
     Values come from separate projections over one parse. ``reason``, which
     callers filter on, is computed from the parsed record in one
@@ -155,37 +156,3 @@ def _number_text_ok(raw: Column) -> Column:
 
 def _number_value(raw: Column) -> Column:
     return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")
-
-
-def parse_trade(text: Column) -> Column:
-    """Parse a raw exchange trade message into price, quantity and trade id.
-
-    Returns a struct with ``price``, ``quantity``, ``trade_id`` (null unless
-    usable) and ``reason``: null for a usable trade, else the first of
-    ``empty``, ``not_json``, ``missing_field`` and ``bad_number`` that applies.
-    """
-    p = F.from_json(text, _TRADE_PARSE, _PARSE_OPTIONS)
-    t_kind = F.schema_of_variant(p["t"])
-    t_present = p["t"].isNotNull() & (t_kind != "VOID")
-    t_ok = t_kind.isin(*_INTEGER_VARIANTS)
-
-    def number(raw: Column) -> tuple[Column, Column]:
-        ok = raw.rlike(DECIMAL_TEXT) | raw.rlike(SPECIAL_NUMBER_TEXT)
-        stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
-        return F.when(ok, stripped.try_cast("double")), ok
-
-    price, p_ok = number(p["p"])
-    qty, q_ok = number(p["q"])
-    empty = text.isNull() | text.rlike(r"^\s*$")
-    not_json = p.isNull() | p["_corrupt"].isNotNull()
-    missing = p["p"].isNull() | p["q"].isNull() | ~F.coalesce(t_present, F.lit(False))
-    bad = ~(p_ok & q_ok & t_ok) | price.isNull() | qty.isNull()
-    reason = (F.when(empty, "empty").when(not_json, "not_json")
-              .when(missing, "missing_field").when(bad, "bad_number"))
-    usable = reason.isNull()
-    return F.struct(
-        F.when(usable, price).alias("price"),
-        F.when(usable, qty).alias("quantity"),
-        F.when(usable, F.variant_get(p["t"], "$", "bigint")).alias("trade_id"),
-        reason.alias("reason"),
-    )

@@ -9,7 +9,6 @@ after the tables, session time zone UTC), as a cross-check of the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticklake.operators import rolling
 from ticklake.session import use_utc
@@ -152,9 +151,3 @@ def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return rolling.price_change(read_bronze(spark, tables_dir),
                                rows_hint=_bronze_rows(spark, tables_dir))
-
-
-def gold_with_date(gold: DataFrame) -> DataFrame:
-    """Gold rows plus ``date``, the UTC trade date used to partition gold."""
-    from ticklake.functions.timeparse import utc_date
-    return gold.withColumn("date", utc_date(F.col("ts")))
