@@ -66,3 +66,15 @@ def test_bucketed_running_max_equals_plain(spark, rows):
     plain = df.withColumn("m", F.max("price").over(w))
     assert _canon(bucketed.select("pos", "m").collect()) == _canon(
         plain.select("pos", "m").collect())
+
+
+def test_chunking_choice(spark):
+    from ticklake.operators import series
+    df = spark.range(10).selectExpr("cast(id % 2 as string) AS symbol")
+    assert series.choose_chunking(df, ["symbol"], "auto", 100, rows_hint=10) is None
+    assert series.choose_chunking(df, ["symbol"], "auto", 100) is None
+    huge = series.LOOK_LIMIT_CHUNKS * series.DEFAULT_CHUNK_ROWS + 1
+    assert series.choose_chunking(df, ["symbol"], "auto", 100, rows_hint=huge) == \
+        series.DEFAULT_CHUNK_ROWS
+    assert series.choose_chunking(df, ["symbol"], 250, 100) == 250
+    assert series.choose_chunking(df, ["symbol"], None, 100) is None

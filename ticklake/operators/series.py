@@ -29,6 +29,8 @@ from pyspark.sql.types import BinaryType, StringType
 
 # Default number of rows in one chunk of a series.
 DEFAULT_CHUNK_ROWS = 1_000_000
+# Inputs above this many chunks' worth of rows are chunked without a size check.
+LOOK_LIMIT_CHUNKS = 20
 # Default width of the time buckets used to number rows (one minute).
 DEFAULT_BUCKET_MICROS = 60_000_000
 _NULL_BUCKET = -(2**62)
@@ -132,7 +134,10 @@ def choose_chunking(df: DataFrame, keys: Sequence[str], chunk_rows: int | str |
         return chunk_rows
     if rows_hint is not None and rows_hint <= DEFAULT_CHUNK_ROWS:
         return None
-    if largest_series(df, keys) <= DEFAULT_CHUNK_ROWS:
+    # Inputs of many chunks' worth are cut without looking: the look would
+    # cost a full pass, and chunking is exact for small series too.
+    large = rows_hint is not None and rows_hint > LOOK_LIMIT_CHUNKS * DEFAULT_CHUNK_ROWS
+    if not large and largest_series(df, keys) <= DEFAULT_CHUNK_ROWS:
         return None
     return max(DEFAULT_CHUNK_ROWS, 10 * halo)
 
