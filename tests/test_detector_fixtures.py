@@ -1,3 +1,5 @@
+"""Detector boundary cases on made-up price series."""
+
 import datetime as dt
 import math
 

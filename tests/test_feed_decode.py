@@ -28,6 +28,7 @@ def _decode(spark, texts):
 
 
 def test_decode_fixtures(spark):
+    # Made-up payloads for the test, including deliberately broken JSON.
     rows = _decode(spark, [
         '{"timestamp":"2024-01-01T00:00:01","symbol":"A","price":1.5,"quantity":2,"trade_id":1}',
         "{bad",
@@ -58,6 +59,7 @@ def test_decode_fixtures(spark):
 
 
 def test_event_time_forms(spark):
+    # Made-up time texts for the test, valid and invalid.
     texts = ["2024-01-01T00:00:01", "2024-01-01T00:00:01.000500", "2024-01-01T02:00:01+02:00",
              "2024-01-01T00:00:01Z", "x", "", "N/A", "2024-13-01T00:00:00", "2024-01-01", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")

@@ -1,4 +1,7 @@
-"""Hand fixtures for gold metrics and the serving queries over gold."""
+"""Hand fixtures for gold metrics and the serving queries over gold.
+
+All ticks here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -20,7 +20,7 @@ PRICE_DECIMAL = f"decimal(38,{PRICE_SCALE})"
 def is_finite(x: Column) -> Column:
     """True for finite numbers; false for NaN and infinities; null for null.
 
-    One reference to ``x`` (NaN sorts above infinity in Spark), so a filter
+    A single use of ``x`` (NaN sorts above infinity in Spark), so a filter
     on it stays cheap when ``x`` is a field of a parsed payload.
     """
     return F.abs(x) < F.lit(float("inf"))

@@ -1,7 +1,7 @@
 """Gold-layer queries over the bronze table.
 
 Each function takes a session and the folder holding the lake's tables and
-returns a DataFrame; nothing is collected to the driver. The ``*_SQL``
+returns a DataFrame; nothing is collected to the Spark driver. The ``*_SQL``
 constants state the same results in plain SQL over the tables (views named
 after the tables, session time zone UTC), as a cross-check of the Spark plans.
 """

@@ -167,7 +167,7 @@ def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
 
     Each merge reads the table's files as listed when it starts and appends
     new files, so a run never sees its own inserts. The run list is one
-    timestamp per run, small enough for the driver.
+    timestamp per run, small enough to collect on the Spark driver.
     """
     runs = [r[0] for r in bronze.select("ingestion_time").distinct()
             .orderBy("ingestion_time").collect()]
