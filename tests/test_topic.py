@@ -34,3 +34,12 @@ def test_lag_is_null_for_a_partition_without_messages(spark):
     got = {r["partition"]: (r["committed_offset"], r["latest_offset"], r["lag"])
            for r in offsets.consumer_lag(commits, messages).collect()}
     assert got == {0: (9, 8, 0), 1: (3, None, None)}
+
+
+def test_kafka_offsets_json_orders_partitions():
+    import json
+
+    from ticklake.sources.topic import kafka_offsets_json
+    text = kafka_offsets_json("trade-ticks", {2: 30, 0: 10, 1: 20})
+    assert json.loads(text) == {"trade-ticks": {"0": 10, "1": 20, "2": 30}}
+    assert text.index('"0"') < text.index('"1"') < text.index('"2"')
