@@ -34,7 +34,7 @@ c AS (SELECT *,
 """
 
 NORMALIZE_TRADES_SQL = _FEED_SQL + """
-SELECT c.received_at, c.stream, strftime(c.received_at, '%Y-%m-%dT%H:%M:%S.%f') AS timestamp,
+SELECT c.received_at, c.stream, strftime(timezone('UTC', c.received_at), '%Y-%m-%dT%H:%M:%S.%f') AS timestamp,
        i.symbol, CAST(trim(sp) AS DOUBLE) AS price, CAST(trim(sq) AS DOUBLE) AS quantity,
        CAST(json_extract(js, '$.t') AS BIGINT) AS trade_id
 FROM c LEFT JOIN instruments i ON c.stream = i.stream WHERE reason IS NULL"""
@@ -43,7 +43,7 @@ FEED_QUARANTINE_SQL = _FEED_SQL + """
 SELECT received_at, stream, value, reason FROM c WHERE reason IS NOT NULL"""
 
 FEED_TO_TOPIC_SQL = _FEED_SQL + """
-SELECT strftime(c.received_at, '%Y-%m-%dT%H:%M:%S.%f') AS timestamp, i.symbol,
+SELECT strftime(timezone('UTC', c.received_at), '%Y-%m-%dT%H:%M:%S.%f') AS timestamp, i.symbol,
        CAST(trim(sp) AS DOUBLE) AS price, CAST(trim(sq) AS DOUBLE) AS quantity,
        CAST(json_extract(js, '$.t') AS BIGINT) AS trade_id
 FROM c LEFT JOIN instruments i ON c.stream = i.stream WHERE reason IS NULL"""

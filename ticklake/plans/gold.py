@@ -88,11 +88,11 @@ def _topic_rows_source() -> str:
 TOPIC_TO_GOLD_BATCH_SQL = _gold_rows_sql("PARTITION BY symbol", _KEYED_ORDER,
                                          source=_topic_rows_source()) + """
 SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility, price_change,
-       ts, trade_id, CAST(ts AS DATE) AS date FROM g WHERE present > 0"""
+       ts, trade_id, CAST(timezone('UTC', ts) AS DATE) AS date FROM g WHERE present > 0"""
 
 GOLD_BUILD_SQL = GOLD_ROWS_SQL + """
 SELECT timestamp, symbol, price, quantity, price_ma_100ticks, price_volatility, price_change,
-       ts, trade_id, CAST(ts AS DATE) AS date FROM g WHERE present > 0"""
+       ts, trade_id, CAST(timezone('UTC', ts) AS DATE) AS date FROM g WHERE present > 0"""
 
 
 def _deduped_source() -> str:

@@ -14,7 +14,7 @@ WITH t AS (SELECT *, CASE WHEN regexp_full_match(timestamp,
         '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
      THEN try_cast(CASE WHEN regexp_matches(timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN timestamp
                         ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS ts FROM bronze_ticks)
-SELECT timestamp, ts, CAST(ts AS DATE) AS date, symbol, price, trade_id, ingestion_time FROM t"""
+SELECT timestamp, ts, CAST(timezone('UTC', ts) AS DATE) AS date, symbol, price, trade_id, ingestion_time FROM t"""
 
 TOPIC_OFFSET_RANGE_SQL = """
 SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") + 1 AS latest_offset,
