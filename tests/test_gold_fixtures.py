@@ -6,7 +6,6 @@ All ticks here are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ticklake.operators import bronze as bronze_ops
 from ticklake.operators import rolling, serving
