@@ -97,3 +97,29 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root):
     refreshed = spark.read.parquet(first.path).select(*GOLD_COLS)
     full = jobs.with_date(rolling.gold_metrics(bronze)).select(*GOLD_COLS)
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_failed_gold_build_leaves_previous_gold_readable(spark, data_root):
+    import datetime as dt
+    d = f"{data_root}/odd"
+    lake = Lake(spark, work_dir(spark, "versions-test"))
+    first = jobs.build_gold(lake, read_bronze(spark, d), clock=dt.datetime(2026, 3, 1))
+    assert lake.current_gold() == first.path
+    # A newer version folder without its commit marker stands for a build
+    # that failed part way.
+    broken = lake.new_gold_version()
+    spark.range(3).write.parquet(f"{broken}/date=2026-02-02")
+    assert not os.path.exists(f"{broken}/_SUCCESS")
+    assert lake.current_gold() == first.path
+    assert lake.read_gold().count() == first.rows_written
+
+
+def test_ingest_run_uses_one_clock(spark, data_root):
+    import datetime as dt
+    d = f"{data_root}/odd"
+    lake = Lake(spark, work_dir(spark, "clock-test"))
+    clock = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    report = jobs.ingest_run(spark, Topic.in_tables(d), lake, clock=clock)
+    times = spark.read.parquet(report.run_dir).select(
+        F.unix_micros("ingestion_time").alias("t")).distinct().collect()
+    assert [r["t"] for r in times] == [int(clock.timestamp() * 1_000_000)]
