@@ -136,18 +136,21 @@ def gold_unkeyed_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze row, the exact 101-row moving average of its symbol's prices."""
     use_utc(spark)
     return rolling.moving_average(read_bronze(spark, tables_dir),
                                  rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze row, the sample deviation of its symbol's last 101 prices."""
     use_utc(spark)
     return rolling.rolling_volatility(read_bronze(spark, tables_dir),
                                      rows_hint=_bronze_rows(spark, tables_dir))
 
 
 def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bronze row, the change from the previous tick of its symbol."""
     use_utc(spark)
     return rolling.price_change(read_bronze(spark, tables_dir),
                                rows_hint=_bronze_rows(spark, tables_dir))
