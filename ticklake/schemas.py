@@ -39,9 +39,6 @@ COMMITS = T.StructType([
     T.StructField("metadata", T.StringType()),
 ])
 
-GOLD_COLUMNS = ("timestamp", "symbol", "price", "quantity", "price_ma_100ticks",
-                "price_volatility", "price_change", "computed_at", "ts", "trade_id")
-
 ALERT_COLUMNS = ("topic", "partition", "offset", "timestamp", "ts", "symbol", "trade_id",
                  "price", "mean", "z_score", "subject", "message")
 
