@@ -31,8 +31,10 @@ from pyspark.sql.types import BinaryType, StringType
 DEFAULT_CHUNK_ROWS = 1_000_000
 # Inputs above this many chunks' worth of rows are chunked without a size check.
 LOOK_LIMIT_CHUNKS = 20
-# Default width of the time buckets used to number rows (one minute).
-DEFAULT_BUCKET_MICROS = 60_000_000
+# Default width of the time buckets used to number rows (one second): a
+# bucket holds one second of one series, and the count table has at most one
+# row per second per series.
+DEFAULT_BUCKET_MICROS = 1_000_000
 _NULL_BUCKET = -(2**62)
 
 
