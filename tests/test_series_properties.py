@@ -78,3 +78,18 @@ def test_chunking_choice(spark):
         series.DEFAULT_CHUNK_ROWS
     assert series.choose_chunking(df, ["symbol"], 250, 100) == 250
     assert series.choose_chunking(df, ["symbol"], None, 100) is None
+
+
+def test_rows_without_time_are_numbered_in_trade_id_ranges(spark):
+    from ticklake.operators.series import series_position, time_then_id_bucket
+    # Made-up ticks: many rows without a time, plus a few timed ones.
+    rows = [("A", None, i, float(i % 7)) for i in range(500)] + \
+           [("A", dt.datetime(2024, 1, 1, 0, 0, s), 10_000 + s, 1.0) for s in range(5)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, trade_id long, price double")
+    order = [F.col("ts").asc_nulls_first(), F.col("trade_id").asc_nulls_first()]
+    numbered = series_position(df, ["symbol"], order,
+                               time_then_id_bucket(F.col("ts"), F.col("trade_id"),
+                                                   ids_per_bucket=50))
+    got = [r["trade_id"] for r in numbered.orderBy("_idx").collect()]
+    assert got == list(range(500)) + [10_000 + s for s in range(5)]
+    assert numbered.select("_bucket").distinct().count() == 10 + 5

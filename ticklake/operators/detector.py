@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.exact import exact_mean, exact_price, is_finite, rounded_mean
 from ticklake.functions.text import ALERT_SUBJECT, alert_message, status_line
-from ticklake.operators.series import series_frame, time_bucket
+from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,11 @@ def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     """Score every tick with a finite price; adds n, mean, stdev, z_score,
     status and ``mean_2dp`` (the window's exact decimal mean, half up, used in
     alert text)."""
-    order = list(order) if order is not None else tick_order()
+    if order is None:
+        order = tick_order()
+        bucket = bucket if bucket is not None else time_then_id_bucket(F.col("ts"),
+                                                                       F.col("trade_id"))
+    order = list(order)
     bucket = bucket if bucket is not None else time_bucket(F.col("ts"))
     valid = ticks.where(is_finite(F.col("price")))
     sf = series_frame(valid, keys, order, halo=settings.size - 1, bucket=bucket,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.exact import exact_price, mean_with_specials, rounded_difference
 from ticklake.functions.timeparse import event_time
-from ticklake.operators.series import series_frame, time_bucket
+from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket
 
 # Frame of the gold metrics: the row and the 100 rows before it.
 GOLD_PRECEDING = 100
@@ -74,8 +74,11 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     duplicates. ``touched`` names a boolean input column; the output
     ``_touched`` is true when any row of the frame has it set.
     """
+    # Keyed series order by time, then trade id; one series puts symbol between.
+    bucket = (time_then_id_bucket(F.col("ts"), F.col("trade_id")) if keys
+              else time_bucket(F.col("ts")))
     sf = series_frame(ticks, keys, gold_order(keyed=bool(keys)), halo=preceding,
-                      bucket=time_bucket(F.col("ts")), chunk_rows=chunk_rows,
+                      bucket=bucket, chunk_rows=chunk_rows,
                       rows_hint=rows_hint)
     w = sf.window
     running = w.rowsBetween(Window.unboundedPreceding, 0)

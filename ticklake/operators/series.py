@@ -36,6 +36,8 @@ LOOK_LIMIT_CHUNKS = 20
 # row per second per series.
 DEFAULT_BUCKET_MICROS = 1_000_000
 _NULL_BUCKET = -(2**62)
+# Trade ids per bucket among rows without a time.
+DEFAULT_IDS_PER_BUCKET = 10_000
 
 
 @dataclass
@@ -149,6 +151,16 @@ def time_bucket(ts: Column, width_micros: int = DEFAULT_BUCKET_MICROS) -> Column
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(width_micros)), F.lit(_NULL_BUCKET))
 
 
+def time_then_id_bucket(ts: Column, trade_id: Column,
+                        width_micros: int = DEFAULT_BUCKET_MICROS,
+                        ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET) -> Column:
+    """Bucket for series ordered by time, then trade id: the time bucket, and
+    for rows without a time (which all sort first) ranges of trade ids, so
+    even a flood of unparsable times is numbered in many small groups."""
+    by_id = F.when(ts.isNull(), F.floor(trade_id / F.lit(ids_per_bucket)))
+    return F.struct(time_bucket(ts, width_micros).alias("t"), by_id.alias("i"))
+
+
 def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], halo: int,
                  bucket: Column | None = None, chunk_rows: int | str | None = "auto",
                  rows_hint: int | None = None) -> SeriesFrame:
