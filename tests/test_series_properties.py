@@ -93,3 +93,33 @@ def test_rows_without_time_are_numbered_in_trade_id_ranges(spark):
     got = [r["trade_id"] for r in numbered.orderBy("_idx").collect()]
     assert got == list(range(500)) + [10_000 + s for s in range(5)]
     assert numbered.select("_bucket").distinct().count() == 10 + 5
+
+
+# Made-up ticks for the round trip: arbitrary text, extreme and non-finite
+# numbers, and nulls in every field.
+any_tick = st.tuples(
+    st.one_of(st.none(), st.text(max_size=12)),
+    st.one_of(st.none(), st.text(max_size=12)),
+    st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)),
+    st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)),
+    st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(any_tick, min_size=1, max_size=30))
+def test_encode_then_decode_preserves_ticks(spark, rows):
+    from ticklake.functions.decode import encode_tick, parse_tick
+    df = spark.createDataFrame(rows, "timestamp string, symbol string, price double, "
+                                     "quantity double, trade_id long")
+    cols = [F.col(c) for c in df.columns]
+    back = df.select(*cols, parse_tick(encode_tick(*cols).cast("string")).alias("t"))
+    for r in back.collect():
+        t = r["t"]
+        assert t["corrupt"] is False
+        for name in ("timestamp", "symbol", "trade_id"):
+            assert t[name] == r[name]
+        for name in ("price", "quantity"):
+            a, b = r[name], t[name]
+            assert (a is None and b is None) or (a is not None and b is not None and (
+                (math.isnan(a) and math.isnan(b)) or a == b))
