@@ -43,3 +43,21 @@ def test_kafka_offsets_json_orders_partitions():
     text = kafka_offsets_json("trade-ticks", {2: 30, 0: 10, 1: 20})
     assert json.loads(text) == {"trade-ticks": {"0": 10, "1": 20, "2": 30}}
     assert text.index('"0"') < text.index('"1"') < text.index('"2"')
+
+
+def test_committed_position_ties_and_repeats(spark):
+    import datetime as dt
+
+    from ticklake.operators import offsets
+    t1, t2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 11)
+    # Made-up commit log: a reset to the first offset, a repeated row and two
+    # commits sharing the latest time.
+    commits = spark.createDataFrame(
+        [("scorer", "t", 0, 50, t1, None), ("scorer", "t", 0, 10, t2, "reset"),
+         ("scorer", "t", 0, 40, t2, None), ("scorer", "t", 0, 40, t2, None),
+         ("archiver", "t", 0, 7, t1, None)],
+        "group_id string, topic string, partition int, committed_offset long, "
+        "committed_at timestamp, metadata string")
+    got = {r["group_id"]: (r["committed_offset"], r["committed_at"], r["commits"])
+           for r in offsets.committed_positions(commits).collect()}
+    assert got == {"scorer": (40, t2, 4), "archiver": (7, t1, 1)}
