@@ -106,3 +106,18 @@ def test_empty_input(spark):
     gold = rolling.gold_metrics(empty)
     assert gold.count() == 0
     assert tuple(serving.market_stats(gold).first()) == (0, None, None, None, None, None)
+
+
+def test_run_overlap_and_dedupe_fixture(spark):
+    r1, r2, r3 = RUN, RUN + dt.timedelta(days=1), RUN + dt.timedelta(days=2)
+    rows = [("t1", "A", 1.0, 1.0, 1, r1), ("t2", "A", 2.0, 1.0, 2, r1),
+            ("t2", "A", 2.0, 1.0, 2, r2), ("t3", "A", 3.0, 1.0, 3, r2),
+            ("t3", "A", 3.0, 1.0, 3, r2), (None, None, None, None, None, r3),
+            ("t1", "A", 1.0, 1.0, 1, r3)]
+    df = spark.createDataFrame(rows, BRONZE)
+    overlap = [tuple(r)[1:] for r in bronze_ops.run_overlap(df).orderBy("ingestion_time").collect()]
+    assert overlap == [(2, 2, 0, 2), (2, 1, 1, 3), (1, 0, 1, 3)]
+    kept = sorted((r["trade_id"], r["ingestion_time"]) for r in
+                  bronze_ops.dedupe(df).where("trade_id IS NOT NULL").collect())
+    assert kept == [(1, r1), (2, r1), (3, r2)]
+    assert bronze_ops.dedupe(df).where("trade_id IS NULL").count() == 1
