@@ -99,8 +99,12 @@ def score(model: Model, texts: list[bytes]) -> np.ndarray:
 
 
 def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray, hidden: int = 16, steps: int = 200,
-        rate: float = 0.05, decay: float = 1e-4) -> Model:
-    """Learn the model by Adam from passage profiles and one label per document."""
+        rate: float = 0.1, decay: float = 1e-5) -> Model:
+    """Learn the model by Adam from passage profiles and one label per document.
+
+    Both labels weigh the same in total, however rare one of them is.
+    """
+    share = np.where(y > 0.5, 0.5 / max(1, (y > 0.5).sum()), 0.5 / max(1, (y <= 0.5).sum()))
     draw = np.random.default_rng(0).normal
     model = [a.astype(np.float32) for a in (draw(0, 0.3, (FEATURES, hidden)), draw(0, 0.3, (FEATURES, hidden)),
                                             draw(0, 0.3, hidden), np.zeros(FEATURES), np.zeros(()))]
@@ -109,7 +113,7 @@ def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray, hidden: int = 16, step
     for step in range(1, steps + 1 if len(y) else 1):
         v, u, w, c, b = model
         tanh, gate, weight, profile = attend(Model(*model), x, begins)
-        error = (sigmoid(profile @ c + b) - y) / len(y)
+        error = ((sigmoid(profile @ c + b) - y) * share).astype(np.float32)
         pull = np.repeat(error, sizes) * (x @ c)
         energy = weight * (pull - np.repeat(np.add.reduceat(weight * pull, begins), sizes))
         gated = energy[:, None] * w

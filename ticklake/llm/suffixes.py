@@ -11,7 +11,8 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     Larsson-Sadakane refinement: suffixes are grouped by a packed prefix, then
     each pass doubles the prefix by looking up the group in which the rest of the
     suffix lies, and sorts only groups that still hold several suffixes.
-    Symbols are small non-negative integers; 0 sorts like the end of the text.
+    Suffixes that agree that far stay in order of position. Symbols are small
+    non-negative integers; 0 sorts like the end of the text.
     """
     n = len(symbols)
     if not n:
@@ -22,7 +23,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     for i in range(packed):
         key <<= bits
         key[:n - i] |= symbols[i:]
-    order = np.argsort(key)
+    order = np.argsort(key, kind="stable")
     ranked = key[order]
     first = np.ones(n + 1, bool)  # whether a group starts here
     np.not_equal(ranked[1:], ranked[:-1], out=first[1:n])
@@ -36,7 +37,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
             break
         starts = order[places]
         key = rank[starts] * (n + 1) + rank[np.minimum(starts + done, n)]
-        again = np.argsort(key)
+        again = np.argsort(key, kind="stable")
         starts, key = starts[again], key[again]
         order[places] = starts
         new = np.ones(len(places), bool)
