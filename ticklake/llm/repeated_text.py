@@ -30,7 +30,7 @@ LENGTH = 50
 ANCHOR = 24
 CHOICES = LENGTH - ANCHOR + 1
 BLOCK_BYTES = 8_000_000
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -245,10 +245,18 @@ def first_documents(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tu
 
 def _search(table: pa.Table, shard_bytes: int) -> pa.Table:
     """For each block's pieces the windows that a smaller document holds, as bits."""
-    data = np.concatenate([unsqueeze(x, np.uint8) for x in table["data"].to_pylist()])
     per_row = [unsqueeze(x, np.int64) for x in table["sizes"].to_pylist()]
-    sizes = np.concatenate(per_row)
-    docs = np.concatenate([unsqueeze(x, np.int64) for x in table["docs"].to_pylist()])
+    contents = [np.frombuffer(x, np.int64) for x in table["content"].to_pylist()]
+    all_docs = np.concatenate([unsqueeze(x, np.int64) for x in table["docs"].to_pylist()])
+    # Of equal pieces only the one in the smallest document has to be searched.
+    order = np.lexsort([all_docs, np.concatenate(contents)])
+    kept = order[np.diff(np.concatenate(contents)[order], prepend=np.concatenate(contents)[order[:1]] ^ 1) != 0]
+    first = np.zeros(len(order), bool)
+    first[kept] = True
+    counts = np.cumsum([0, *map(len, per_row)])
+    data = np.concatenate([unsqueeze(x, np.uint8)[np.repeat(first[a:b], own)] for x, own, a, b in zip(
+        table["data"].to_pylist(), per_row, counts[:-1], counts[1:])])
+    sizes, docs = np.concatenate(per_row)[first], all_docs[first]
     ends = np.cumsum(sizes)
     # One array for each few megabytes. Several are merged by looking up each one's
     # strings among all of them.
@@ -275,11 +283,10 @@ def _search(table: pa.Table, shard_bytes: int) -> pa.Table:
     earlier = smallest < np.repeat(docs, windows)
     shift = stretches(np.zeros(len(windows), np.int64), windows)
     bits = np.add.reduceat(earlier.astype(np.int64) << shift, np.cumsum(windows) - windows)
-    rows, at = [], 0
-    for own, content in zip(per_row, table["content"].to_pylist()):
-        part = bits[at:at + len(own)]
-        at += len(own)
-        rows.append(squeeze(np.stack([np.frombuffer(content, np.int64), part])[:, part > 0]))
+    found = np.full(len(first), -1)  # later copies go whole
+    found[first] = bits
+    rows = [squeeze(np.stack([content, found[a:b]])[:, found[a:b] != 0])
+            for content, a, b in zip(contents, counts[:-1], counts[1:])]
     return pa.table({"block": table["block"], "found": pa.array(rows, pa.binary())})
 
 
