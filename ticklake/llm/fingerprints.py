@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ticklake.llm.batches import stored
 from ticklake.sources.tables import read_table
 
 SAMPLES = 24
@@ -109,10 +110,11 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("part", F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)))
     order = Window.partitionBy("part").orderBy("doc_id")
     inner = docs.select("part", "doc_id", "text", F.lag("doc_id").over(order).alias("in_id"), F.lag("text").over(order).alias("in_text"))
-    ends = docs.groupBy("part").agg(F.max("doc_id").alias("last"))
     # One row a range, a small fraction of the documents.
-    ends = ends.select("part", F.coalesce(F.lag("last").over(Window.orderBy("part")), F.lit(high)).alias("edge_id"))
-    edges = ends.join(docs.select(F.col("doc_id").alias("edge_id"), F.col("text").alias("edge_text")), "edge_id")
+    ends = docs.groupBy("part").agg(F.max(F.struct("doc_id", "text")).alias("last"))
+    ends = stored(ends.select("part", "last.*"), "range_ends")
+    before = ends.select("part", F.coalesce(F.lag("doc_id").over(Window.orderBy("part")), F.lit(high)).alias("edge_id"))
+    edges = before.join(ends.select(F.col("doc_id").alias("edge_id"), F.col("text").alias("edge_text")), "edge_id")
     return inner.join(edges, "part", "left").select(
         "part", "doc_id", "text", F.coalesce("in_id", "edge_id").alias("next_id"),
         F.when(F.col("in_id").isNull(), F.col("edge_text")).otherwise(F.col("in_text")).alias("next_text"))
@@ -136,7 +138,7 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prints = fingerprint_bags(words.select("part", "doc_id", "version", F.xxhash64("word").alias("word")), ["part", "doc_id", "version"])
     version = lambda i: F.max(F.when(F.col("version") == i, F.col("fingerprint")))
     prints = prints.groupBy("part", "doc_id").agg(version(0).alias("fingerprint"), version(1).alias("edited_fingerprint"))
-    found = facts.join(prints.drop("part"), "doc_id")
+    found = stored(facts.join(prints.drop("part"), "doc_id"), "fingerprints")
     after = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return found.join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
