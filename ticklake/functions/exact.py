@@ -35,7 +35,7 @@ def exact_mean(total: Column, count: Column) -> Column:
     """Quotient of an exact decimal sum (up to 1e18) and a count, kept to 20
     fraction digits: far finer than the gap between a mean of 10-decimal
     prices and a rounding tie, so rounding it later is exact."""
-    return F.when(count > 0, total.try_cast("decimal(28,10)") / count.cast("decimal(10,0)"))
+    return F.when(count > 0, total.try_cast("decimal(28,10)") / count.cast("decimal(20,0)"))
 
 
 def rounded_mean(total: Column, count: Column, decimals: int) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.exact import exact_price, rounded_mean
+from ticklake.functions.exact import exact_price, is_finite, rounded_mean
 from ticklake.functions.timeparse import iso_micros
 
 MICROS_PER_MINUTE = 60_000_000
@@ -152,3 +152,17 @@ def preview(gold: DataFrame, k: int = 10) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "timestamp", "symbol", "price", "price_ma_100ticks",
                          "price_volatility", "price_change")
+
+
+def minute_bars(gold: DataFrame) -> DataFrame:
+    """Open, high, low and close price and traded quantity per symbol and UTC minute.
+
+    Rows without a symbol, a time or a finite price are ignored, and so are
+    quantities that aren't finite. First and last follow the series order.
+    """
+    rows = gold.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & is_finite(F.col("price")))
+    order = F.struct("ts", "trade_id", "price", "quantity")
+    return rows.groupBy("symbol", F.date_trunc("minute", "ts").alias("minute")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum(F.when(is_finite(F.col("quantity")), F.col("quantity"))).alias("quantity"))

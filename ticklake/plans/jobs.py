@@ -163,17 +163,19 @@ def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
                quarantine_dir: str) -> int:
     """Merge bronze runs one by one, oldest first, into a table keyed by
     (symbol, trade_id): insert only trades not yet present; rows without a
-    full key go to the quarantine table. Returns the number of runs merged.
+    full key go to the quarantine table, in a folder for each run that a repeated
+    merge replaces. Returns the number of runs merged.
 
     Each merge reads the table's files as listed when it starts and appends
     new files, so a run never sees its own inserts. The run list is one
     timestamp per run, small enough to collect on the Spark driver.
     """
-    runs = [r[0] for r in bronze.select("ingestion_time").distinct()
-            .orderBy("ingestion_time").collect()]
-    bronze_ops.null_key_rows(bronze).write.mode("append").parquet(quarantine_dir)
-    for run_time in runs:
-        run = bronze.where(F.col("ingestion_time") == F.lit(run_time))
+    runs = [r[0] for r in bronze.select(F.unix_micros("ingestion_time").alias("run"))
+            .distinct().orderBy("run").collect()]
+    for run_us in runs:
+        run = bronze.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(run_us).cast("long")))
+        (bronze_ops.null_key_rows(run).write.mode("overwrite")
+         .parquet(f"{quarantine_dir}/run={run_us}"))
         table = spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None
         bronze_ops.new_trades(run, table).write.mode("append").parquet(table_dir)
     return len(runs)

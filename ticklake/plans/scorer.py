@@ -120,8 +120,11 @@ def run_scorer(spark: SparkSession, messages: DataFrame, commits: DataFrame, roo
     alerts.write.mode("append").parquet(f"{root}/alerts")
     detector.status_lines(scored).write.mode("append").parquet(f"{root}/status")
     deliver(alerts, notifier).write.mode("append").parquet(f"{root}/deliveries")
-    new_commits = after.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("committed_offset")).select(
+    # Partitions without new messages are committed where they started, so that a
+    # first start at a partition's end isn't moved on by the next run.
+    ends = after.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    new_commits = starts.join(ends, on=["topic", "partition"], how="left").withColumn(
+        "committed_offset", F.greatest("start_offset", "end_offset")).select(
         F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
         F.lit(now).cast("timestamp").alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"))
