@@ -8,26 +8,22 @@ set aside for inspection.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# String fields are read as VARIANT so their JSON type can be checked: Spark
-# would otherwise turn a JSON number into text silently.
-_TICK_PARSE = ("timestamp VARIANT, symbol VARIANT, price DOUBLE, quantity DOUBLE, "
-               "trade_id BIGINT, _corrupt STRING")
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
-                  "allowNonNumericNumbers": "true"}
-
-# Raw trade keys: p and q may be JSON strings or numbers, t must be an integer.
-_TRADE_PARSE = "p STRING, q STRING, t VARIANT, _corrupt STRING"
+# Closes the array that a payload is parsed in; see :func:`_object`.
+_END = "~end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 # Decimal number text accepted for trade price and quantity (white space
 # around it is ignored), plus the IEEE special values.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 SPECIAL_NUMBER_TEXT = r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"
 
-_INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def payload_text(value: Column) -> Column:
@@ -35,12 +31,33 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _string_field(v: Column) -> tuple[Column, Column]:
-    """(value if a JSON string else null, true if present with another type)."""
-    kind = F.schema_of_variant(v)
-    text = F.when(kind == "STRING", F.variant_get(v, "$", "string"))
-    wrong = v.isNotNull() & (kind != "STRING") & (kind != "VOID")
-    return text, F.coalesce(wrong, F.lit(False))
+def _object(text: Column, fields: tuple[str, ...], build: Callable[[Column], Column]) -> Column:
+    """``build`` applied to the JSON object that ``text`` holds, or to null.
+
+    Spark stops reading at an object's closing brace. The text is therefore parsed
+    as the first of two array elements, so anything after the brace breaks the array
+    or moves its second element. Fields are VARIANT, which keeps their JSON type.
+    ``build`` runs inside a higher-order function: the payload is parsed once even
+    where the optimizer copies the expression into a filter.
+    """
+    columns = ", ".join(f"{f}: VARIANT" for f in fields)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')),
+                         f"array<struct<{columns}, `{_END}`: BOOLEAN>>", _STRICT)
+
+    def first(p: Column) -> Column:
+        whole = (F.size(p) == 2) & F.get(p, F.lit(1))[_END]
+        return F.when(whole, F.get(p, F.lit(0)))
+
+    return F.transform(F.transform(F.array(parsed), first), build)[0]
+
+
+def _kind(v: Column) -> Column:
+    """JSON type of a field; VOID when it is absent or null."""
+    return F.coalesce(F.schema_of_variant(v), F.lit("VOID"))
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_INTEGERS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
 def parse_tick(text: Column) -> Column:
@@ -50,45 +67,24 @@ def parse_tick(text: Column) -> Column:
     present field has the wrong JSON type; false for null, empty or ``{}``
     text and for well-typed objects, whatever keys are missing.
     """
-    p = F.from_json(text, _TICK_PARSE, _PARSE_OPTIONS)
-    ts_text, ts_wrong = _string_field(p["timestamp"])
-    sym_text, sym_wrong = _string_field(p["symbol"])
-    corrupt = p["_corrupt"].isNotNull() | ts_wrong | sym_wrong
-    return F.struct(
-        ts_text.alias("timestamp"),
-        sym_text.alias("symbol"),
-        p["price"].alias("price"),
-        p["quantity"].alias("quantity"),
-        p["trade_id"].alias("trade_id"),
-        F.coalesce(corrupt, F.lit(False)).alias("corrupt"),
-    )
+    checks = {"timestamp": ("string", lambda k: k == "STRING"), "symbol": ("string", lambda k: k == "STRING"),
+              "price": ("double", _is_number), "quantity": ("double", _is_number),
+              "trade_id": ("bigint", lambda k: k.isin(*_INTEGERS))}
 
+    def build(p: Column) -> Column:
+        values, corrupt = [], p.isNull() & (F.length(text) > 0)
+        for name, (target, fits) in checks.items():
+            kind = _kind(p[name])
+            values.append(F.when(fits(kind), F.try_variant_get(p[name], "$", target)).alias(name))
+            corrupt = corrupt | ~(fits(kind) | (kind == "VOID"))
+        return F.struct(*values, F.coalesce(corrupt, F.lit(False)).alias("corrupt"))
 
-def decode_ticks(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
-    """DataFrame form of :func:`parse_tick`: ``keep`` columns, the five tick
-    fields and ``corrupt``.
-
-    Parsing, type inspection and the final fields are separate projections,
-    so Spark parses each payload once instead of once per derived field.
-    """
-    parsed = df.select(*keep, F.from_json(payload_text(F.col(value)), _TICK_PARSE,
-                                          _PARSE_OPTIONS).alias("_p"))
-    kinds = parsed.select(*keep, "_p", F.schema_of_variant("_p.timestamp").alias("_tk"),
-                          F.schema_of_variant("_p.symbol").alias("_sk"))
+    return _object(text, tuple(checks), build)
 
-    def text(field: str, kind: str) -> Column:
-        return F.when(F.col(kind) == "STRING", F.variant_get(f"_p.{field}", "$", "string"))
 
-    def wrong(field: str, kind: str) -> Column:
-        return F.coalesce(F.col(f"_p.{field}").isNotNull() & (F.col(kind) != "STRING")
-                          & (F.col(kind) != "VOID"), F.lit(False))
-
-    corrupt = F.col("_p._corrupt").isNotNull() | wrong("timestamp", "_tk") | wrong("symbol", "_sk")
-    return kinds.select(*keep, text("timestamp", "_tk").alias("timestamp"),
-                        text("symbol", "_sk").alias("symbol"),
-                        F.col("_p.price").alias("price"), F.col("_p.quantity").alias("quantity"),
-                        F.col("_p.trade_id").alias("trade_id"),
-                        F.coalesce(corrupt, F.lit(False)).alias("corrupt"))
+def decode_ticks(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the five tick fields and ``corrupt`` of each payload."""
+    return df.select(*keep, parse_tick(payload_text(F.col(value))).alias("_tick")).select(*keep, "_tick.*")
 
 
 def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Column,
@@ -107,24 +103,12 @@ def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Colu
     return F.encode(bare, "UTF-8")
 
 
-def _once(parsed: Column, build) -> Column:
-    """Apply ``build`` to a parsed record inside a higher-order function, so
-    the record is evaluated once even where the optimizer copies the
-    expression into a filter pushed below the parse."""
-    return F.transform(F.array(parsed), build)[0]
-
-
-def _trade_reason(text: Column, p: Column) -> Column:
-    kind = F.schema_of_variant(p["t"])
-    p_ok, q_ok = _number_text_ok(p["p"]), _number_text_ok(p["q"])
-    t_present = F.coalesce(p["t"].isNotNull() & (kind != "VOID"), F.lit(False))
-    empty = text.isNull() | text.rlike(r"^\s*$")
-    not_json = p.isNull() | p["_corrupt"].isNotNull()
-    missing = p["p"].isNull() | p["q"].isNull() | ~t_present
-    bad = (~(p_ok & q_ok & kind.isin(*_INTEGER_VARIANTS))
-           | _number_value(p["p"]).isNull() | _number_value(p["q"]).isNull())
-    return (F.when(empty, "empty").when(not_json, "not_json")
-            .when(missing, "missing_field").when(bad, "bad_number"))
+def _number(v: Column) -> Column:
+    """The number that a JSON number or a text holds, else null."""
+    text = F.try_variant_get(v, "$", "string")
+    readable = text.rlike(DECIMAL_TEXT) | text.rlike(SPECIAL_NUMBER_TEXT)
+    from_text = F.when(readable, F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
+    return F.when(_is_number(_kind(v)), F.try_variant_get(v, "$", "double")).when(_kind(v) == "STRING", from_text)
 
 
 def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
@@ -132,27 +116,17 @@ def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     ``quantity`` and ``trade_id`` (null unless usable) and ``reason``: null for
     a usable trade, else the first of ``empty``, ``not_json``,
     ``missing_field`` and ``bad_number`` that applies.
-
-    Values come from separate projections over one parse. ``reason``, which
-    callers filter on, is computed from the parsed record in one
-    higher-order expression, so a pushed-down filter also parses once.
     """
     text = F.col(value)
-    parsed = df.select(*keep, text.alias("_text"),
-                       F.from_json(text, _TRADE_PARSE, _PARSE_OPTIONS).alias("_p"))
-    reasoned = parsed.select(
-        *keep, "_p", _once(F.col("_p"), lambda p: _trade_reason(F.col("_text"), p))
-        .alias("reason"))
-    usable = F.col("reason").isNull()
-    return reasoned.select(
-        *keep, F.when(usable, _number_value(F.col("_p.p"))).alias("price"),
-        F.when(usable, _number_value(F.col("_p.q"))).alias("quantity"),
-        F.when(usable, F.variant_get("_p.t", "$", "bigint")).alias("trade_id"), "reason")
-
-
-def _number_text_ok(raw: Column) -> Column:
-    return F.coalesce(raw.rlike(DECIMAL_TEXT) | raw.rlike(SPECIAL_NUMBER_TEXT), F.lit(False))
-
 
-def _number_value(raw: Column) -> Column:
-    return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")
+    def build(p: Column) -> Column:
+        price, quantity = _number(p["p"]), _number(p["q"])
+        trade_id = F.when(_kind(p["t"]).isin(*_INTEGERS), F.try_variant_get(p["t"], "$", "bigint"))
+        missing = (_kind(p["p"]) == "VOID") | (_kind(p["q"]) == "VOID") | (_kind(p["t"]) == "VOID")
+        unread = price.isNull() | quantity.isNull() | trade_id.isNull()
+        reason = (F.when(text.isNull() | text.rlike(r"^\s*$"), "empty").when(p.isNull(), "not_json")
+                  .when(missing, "missing_field").when(unread, "bad_number"))
+        return F.struct(*(F.when(~unread, c).alias(name) for c, name in
+                          ((price, "price"), (quantity, "quantity"), (trade_id, "trade_id"))), reason.alias("reason"))
+
+    return df.select(*keep, _object(text, ("p", "q", "t"), build).alias("_trade")).select(*keep, "_trade.*")

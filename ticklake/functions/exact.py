@@ -8,7 +8,7 @@ reading the quotes would, half up, without binary floating-point drift.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Scale of the exact price representation: prices with up to ten decimals are
@@ -31,30 +31,38 @@ def exact_price(x: Column) -> Column:
     return F.when(is_finite(x), x.try_cast(PRICE_DECIMAL))
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Quotient of an exact decimal sum (up to 1e18) and a count, kept to 20
-    fraction digits: far finer than the gap between a mean of 10-decimal
-    prices and a rounding tie, so rounding it later is exact."""
-    return F.when(count > 0, total.try_cast("decimal(28,10)") / count.cast("decimal(20,0)"))
+def running_total(x: Column, window: WindowSpec) -> Column:
+    """Exact sum of the prices up to a row; null from where it overflows.
+
+    One digit less than the widest decimal, so that a difference of two totals keeps
+    all ten fraction digits.
+    """
+    return F.try_sum(F.coalesce(exact_price(x), F.lit(0))).over(window).try_cast("decimal(37,10)")
 
 
-def rounded_mean(total: Column, count: Column, decimals: int) -> Column:
-    """Half-up rounded mean of an exact decimal sum, as a double."""
-    return F.round(exact_mean(total, count), decimals).cast("double")
+def exact_mean(total: Column, count: Column) -> Column:
+    """Quotient of an exact decimal sum and a count.
+
+    Sums up to 1e18 keep 20 fraction digits: far finer than the gap between a mean of
+    10-decimal prices and a rounding tie, so rounding it later is exact. Larger sums
+    keep ten, more than the doubles they come from.
+    """
+    count = count.cast("decimal(20,0)")
+    return F.when(count > 0, F.coalesce(total.try_cast("decimal(28,10)") / count, F.try_divide(total, count)))
 
 
-def mean_with_specials(total: Column, count: Column, special_sum: Column,
-                       decimals: int) -> Column:
-    """Rounded exact mean, unless non-finite prices decide the IEEE result.
+def rounded_mean(total: Column, exact_count: Column, count: Column, mean: Column, decimals: int) -> Column:
+    """Half-up rounded mean of ``count`` finite prices, as a double.
 
-    ``special_sum`` is the double sum of only the non-finite prices in the
-    frame: NaN if any is NaN or both infinities occur, else the infinity.
+    ``total`` is the exact sum of the ``exact_count`` prices that fit a decimal. Where
+    some don't, or their sum doesn't, the double ``mean`` is rounded instead.
     """
-    return F.coalesce(special_sum, rounded_mean(total, count, decimals))
+    exact = F.when(exact_count == count, F.round(exact_mean(total, exact_count), decimals).cast("double"))
+    return F.when(count > 0, F.coalesce(exact, F.round(mean, decimals)))
 
 
 def rounded_difference(a: Column, b: Column, decimals: int) -> Column:
     """``a - b`` rounded half up, exact over the decimal forms of finite
     prices; NaN and infinities follow IEEE arithmetic; null if either is null."""
     exact = F.round(exact_price(a) - exact_price(b), decimals).cast("double")
-    return F.when(is_finite(a) & is_finite(b), exact).otherwise(F.round(a - b, decimals))
+    return F.coalesce(exact, F.round(a - b, decimals))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.exact import exact_mean, exact_price, is_finite, rounded_mean
+from ticklake.functions.exact import exact_price, is_finite, rounded_mean, running_total
 from ticklake.functions.text import ALERT_SUBJECT, alert_message, status_line
 from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket
 
@@ -80,29 +80,27 @@ def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                       chunk_rows=chunk_rows, rows_hint=rows_hint)
     w = sf.window
     running = w.rowsBetween(Window.unboundedPreceding, 0)
+    frame = w.rowsBetween(-(settings.size - 1), 0)
     price = F.col("price")
+    # The exact sum comes from running totals, which cost the same at any frame size.
     firsts = sf.rows.select(
         "*",
-        F.count(price).over(running).alias("_rn"),
-        F.sum(exact_price(price)).over(running).alias("_rs"),
-        F.stddev_samp(price).over(w.rowsBetween(-(settings.size - 1), 0)).alias("stdev"),
+        F.count(price).over(frame).alias("n"),
+        F.avg(price).over(frame).alias("mean"),
+        F.stddev_samp(price).over(frame).alias("stdev"),
+        F.count(exact_price(price)).over(frame).alias("_exact_n"),
+        running_total(price, running).alias("_total"),
     )
-
-    def in_frame(running_total: str) -> Column:
-        back = F.lag(F.col(running_total), settings.size).over(w)
-        return F.col(running_total) - F.coalesce(back, F.lit(0))
-
-    scored = sf.finish(firsts.select("*", in_frame("_rn").alias("n"),
-                                     in_frame("_rs").alias("_exact_sum")))
-    scored = scored.withColumn("mean", exact_mean(F.col("_exact_sum"), F.col("n"))
-                               .cast("double")).drop("_rn", "_rs")
+    total, back = F.col("_total"), F.lag("_total", settings.size).over(w)
+    in_frame = F.when(F.row_number().over(w) <= settings.size, total).otherwise(total - back)
+    scored = sf.finish(firsts.withColumn("_exact_sum", in_frame))
     n, mean, stdev = F.col("n"), F.col("mean"), F.col("stdev")
     z = z_score(price, n, mean, stdev, settings)
     return (scored
             .withColumn("z_score", z)
             .withColumn("status", classify(n, F.col("z_score"), settings))
-            .withColumn("mean_2dp", rounded_mean(F.col("_exact_sum"), n, 2))
-            .drop("_exact_sum"))
+            .withColumn("mean_2dp", rounded_mean(F.col("_exact_sum"), F.col("_exact_n"), n, mean, 2))
+            .drop("_total", "_exact_sum", "_exact_n"))
 
 
 def with_alert_text(scored: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.functions.exact import exact_price, mean_with_specials, rounded_difference
+from ticklake.functions.exact import exact_price, rounded_difference, rounded_mean, running_total
 from ticklake.functions.timeparse import event_time
 from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket
 
@@ -51,9 +51,10 @@ def gold_order(keyed: bool) -> list[Column]:
 
 def _frame_total(running: Column, window: WindowSpec, preceding: int) -> Column:
     """Total over the row and ``preceding`` rows before it, from a running
-    total: the running value minus the one ``preceding + 1`` rows back."""
-    return F.coalesce(running, F.lit(0)) - F.coalesce(
-        F.lag(running, preceding + 1).over(window), F.lit(0))
+    total: the running value minus the one ``preceding + 1`` rows back. Null once
+    the running total has overflowed."""
+    first = F.row_number().over(window) <= preceding + 1
+    return F.when(first, running).otherwise(running - F.lag(running, preceding + 1).over(window))
 
 
 def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
@@ -90,7 +91,7 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
 
     firsts = sf.rows.select(
         "*",
-        F.sum(exact).over(running).alias("_rs"),
+        running_total(price, running).alias("_rs"),
         F.count(exact).over(running).alias("_rn"),
         F.count(price).over(running).alias("_rp"),
         count_if(F.isnan(price)).alias("_rnan"),
@@ -98,6 +99,7 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
         count_if(price == F.lit(float("-inf"))).alias("_rninf"),
         *([] if touched is None else [count_if(F.col(touched)).alias("_rt")]),
         F.stddev_samp(price).over(w.rowsBetween(-preceding, 0)).alias("_sd"),
+        F.avg(price).over(w.rowsBetween(-preceding, 0)).alias("_mean"),
         F.lag(price, 1).over(w).alias("_prev"),
         *([] if position is None else [
             (F.col("_idx") if sf.own is not None
@@ -116,7 +118,8 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     return out.select(
         *[c for c in ticks.columns], *([] if position is None else [position]),
         *([] if touched is None else [(F.col("_ft") > 0).alias("_touched")]),
-        mean_with_specials(F.col("_fs"), F.col("_fn"), special, 2).alias("price_ma_100ticks"),
+        F.coalesce(special, rounded_mean(F.col("_fs"), F.col("_fn"), F.col("_fp"), F.col("_mean"), 2))
+        .alias("price_ma_100ticks"),
         F.round(F.col("_sd"), 4).alias("price_volatility"),
         rounded_difference(price, F.col("_prev"), 4).alias("price_change"),
     )

@@ -71,17 +71,21 @@ def _price_stats(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"),
         F.min(valid).alias("price_min"),
         F.max(valid).alias("price_max"),
-        F.sum(exact).alias("_sum"),
+        F.try_sum(exact).alias("_sum"),
         F.count(exact).alias("_n"),
+        F.count(valid).alias("_valid"),
+        F.avg(valid).alias("_mean"),
         F.stddev_samp(valid).alias("_std"),
-        F.sum(exact_price(valid_vol)).alias("_vsum"),
+        F.try_sum(exact_price(valid_vol)).alias("_vsum"),
         F.count(exact_price(valid_vol)).alias("_vn"),
+        F.count(valid_vol).alias("_vvalid"),
+        F.avg(valid_vol).alias("_vmean"),
     )
     return agg.select(
         *keys, "total_records", "price_min", "price_max",
-        rounded_mean(F.col("_sum"), F.col("_n"), 2).alias("price_mean"),
+        rounded_mean(F.col("_sum"), F.col("_n"), F.col("_valid"), F.col("_mean"), 2).alias("price_mean"),
         F.round("_std", 2).alias("price_std"),
-        rounded_mean(F.col("_vsum"), F.col("_vn"), 4).alias("avg_volatility"))
+        rounded_mean(F.col("_vsum"), F.col("_vn"), F.col("_vvalid"), F.col("_vmean"), 4).alias("avg_volatility"))
 
 
 def market_stats(gold: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
