@@ -123,3 +123,45 @@ def test_ingest_run_uses_one_clock(spark, data_root):
     times = spark.read.parquet(report.run_dir).select(
         F.unix_micros("ingestion_time").alias("t")).distinct().collect()
     assert [r["t"] for r in times] == [int(clock.timestamp() * 1_000_000)]
+
+
+def _bronze(spark, rows):
+    """Bronze rows of one symbol from (second, price, run)."""
+    import datetime as dt
+    return spark.createDataFrame(
+        [(f"2026-01-{1 + s // 100:02d}T00:00:{s % 100:02d}", "A", p, 1.0, s, dt.datetime(2026, 2, run)) for s, p, run in rows],
+        "timestamp string, symbol string, price double, quantity double, trade_id long, ingestion_time timestamp")
+
+
+def _refreshed(spark, rows):
+    lake = Lake(spark, work_dir(spark, "refresh-case"))
+    bronze = _bronze(spark, rows)
+    jobs.build_gold(lake, bronze.where("day(ingestion_time) = 1"))
+    before = _files_by_date(lake.current_gold())
+    report = jobs.refresh_gold(lake, bronze, F.expr("day(ingestion_time) = 2"))
+    full = jobs.with_date(rolling.gold_metrics(bronze)).select(*GOLD_COLS)
+    assert sorted(lake.read_gold().select(*GOLD_COLS).collect(), key=repr) == sorted(full.collect(), key=repr)
+    return before, _files_by_date(lake.current_gold()), [str(d) for d in report.touched_dates]
+
+
+def test_refresh_drops_rows_whose_frame_lost_its_last_price(spark):
+    # One price, then 100 rows without one: an earlier row more pushes it out of the last frame.
+    rows = [(0, 5.0, 1)] + [(100 + i // 2, None, 1) for i in range(99)] + [(200, None, 1)]
+    before, after, dates = _refreshed(spark, rows + [(50, None, 2)])
+    assert "date=2026-01-03" in before and dates == ["2026-01-01", "2026-01-03"]
+    assert after["date=2026-01-02"] == before["date=2026-01-02"]
+
+
+def test_refresh_keeps_dates_with_equal_metrics(spark):
+    # A flat price: one more row on the first day changes no metric of the second.
+    rows = [(i, 5.0, 1) for i in range(10)] + [(100 + i, 5.0, 1) for i in range(10)]
+    before, after, dates = _refreshed(spark, rows + [(5, 5.0, 2)])
+    assert dates == ["2026-01-01"] and after["date=2026-01-02"] == before["date=2026-01-02"]
+
+
+def test_empty_and_half_written_bronze(spark):
+    lake = Lake(spark, work_dir(spark, "empty-case"))
+    _bronze(spark, [(1, 2.0, 1)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(lake.new_run_dir())
+    assert lake.read_bronze().count() == 0
+    report = jobs.build_gold(lake, lake.read_bronze())
+    assert (report.rows_read, report.rows_written, lake.read_gold().count()) == (0, 0, 0)

@@ -50,14 +50,13 @@ def normalize_trades(feed: DataFrame, instruments: DataFrame) -> DataFrame:
     """Raw trade messages to ticks, keeping the feed columns.
 
     The symbol comes from the instrument whose stream name equals the message's
-    stream. The instrument list is tiny and fixed in size, so the join
-    broadcasts it and the feed is never shuffled.
+    stream. Spark broadcasts the instrument list as long as it is small.
     """
     parsed = decode_trades(feed.withColumn("_value", F.col("value")), "_value",
                            ["received_at", "stream", "value"])
     streams = instruments.select(F.col("stream").alias("_stream"),
                                  F.col("symbol").alias("_symbol"))
-    joined = parsed.join(F.broadcast(streams), parsed["stream"] == streams["_stream"], "left")
+    joined = parsed.join(streams, parsed["stream"] == streams["_stream"], "left")
     return joined.select(
         "received_at", "stream", "value",
         iso_micros(F.col("received_at")).alias("timestamp"),

@@ -62,7 +62,6 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                     chunk_rows: int | str | None = "auto",
                     keep_empty_frames: bool = False,
                     position: str | None = None,
-                    touched: str | None = None,
                     rows_hint: int | None = None) -> DataFrame:
     """Add the three rolling metrics to ticks that carry ``ts``.
 
@@ -72,8 +71,7 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     share one partitioning and order, so one shuffle and one sort serve them.
     ``position`` names an optional output column holding each row's 0-based
     place in its series, which settles "last row" questions among exact
-    duplicates. ``touched`` names a boolean input column; the output
-    ``_touched`` is true when any row of the frame has it set.
+    duplicates.
     """
     # Keyed series order by time, then trade id; one series puts symbol between.
     bucket = (time_then_id_bucket(F.col("ts"), F.col("trade_id")) if keys
@@ -97,7 +95,6 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
         count_if(F.isnan(price)).alias("_rnan"),
         count_if(price == F.lit(float("inf"))).alias("_rpinf"),
         count_if(price == F.lit(float("-inf"))).alias("_rninf"),
-        *([] if touched is None else [count_if(F.col(touched)).alias("_rt")]),
         F.stddev_samp(price).over(w.rowsBetween(-preceding, 0)).alias("_sd"),
         F.avg(price).over(w.rowsBetween(-preceding, 0)).alias("_mean"),
         F.lag(price, 1).over(w).alias("_prev"),
@@ -108,7 +105,7 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     framed = firsts.select(
         "*",
         *[_frame_total(F.col(f"_r{name}"), w, preceding).alias(f"_f{name}")
-          for name in ("s", "n", "p", "nan", "pinf", "ninf", *(["t"] if touched else []))])
+          for name in ("s", "n", "p", "nan", "pinf", "ninf")])
     out = sf.finish(framed)
     if not keep_empty_frames:
         out = out.where(F.col("_fp") > 0)
@@ -117,7 +114,6 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
                .when(pinf > 0, F.lit(float("inf"))).when(ninf > 0, F.lit(float("-inf"))))
     return out.select(
         *[c for c in ticks.columns], *([] if position is None else [position]),
-        *([] if touched is None else [(F.col("_ft") > 0).alias("_touched")]),
         F.coalesce(special, rounded_mean(F.col("_fs"), F.col("_fn"), F.col("_fp"), F.col("_mean"), 2))
         .alias("price_ma_100ticks"),
         F.round(F.col("_sd"), 4).alias("price_volatility"),

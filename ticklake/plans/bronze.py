@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.exact import is_finite
 from ticklake.functions.decode import encode_tick
 from ticklake.operators import bronze, decode
 from ticklake.operators.decode import payload_fields
@@ -95,8 +96,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ticks = decode.decode_messages(read_messages(spark, tables_dir))
     price = F.col("price")
-    valid = ticks.where(price.isNotNull() & ~F.isnan(price)
-                        & (F.abs(price) != F.lit(float("inf"))))
+    valid = ticks.where(is_finite(price))
     q = F.percentile_approx(price, [0.5, 0.95, 0.99], 10000)
     agg = valid.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("symbol", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),

@@ -12,20 +12,23 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.timeparse import utc_date
+from ticklake.functions.timeparse import MICROS_PER_DAY, utc_date
 from ticklake.operators import bronze as bronze_ops
-from ticklake.operators import decode, offsets, rolling, serving
-from ticklake.schemas import TICK_FIELDS
+from ticklake.operators import decode, rolling, serving
+from ticklake.schemas import GOLD, TICK_FIELDS
 from ticklake.session import cut_lineage, use_utc, work_dir
 from ticklake.sources.lake import Lake, path_exists
 from ticklake.sources.tables import read_bronze, table_path, table_rows
-from ticklake.sources.topic import Topic, kafka_offsets_json, read_batch
+from ticklake.sources.topic import Topic, read_batch
 
 log = logging.getLogger("ticklake.jobs")
 
+# Stands for the time of ticks without one: before all others.
+_NO_TIME = -(2**62)
+
 
 def _clock(clock: dt.datetime | None) -> Column:
     now = clock or dt.datetime.now(dt.timezone.utc)
@@ -54,46 +57,24 @@ class RefreshReport:
     rows_written: int
 
 
-def resolve_bounds(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Earliest and next offset per partition, resolved once for a run.
-
-    For Kafka these come from the broker through an unbounded-range read of
-    the offsets; for a folder topic from the messages themselves.
-    """
-    return offsets.offset_range(read_batch(spark, topic)).select(
-        "topic", "partition", "earliest_offset", "latest_offset")
-
-
 def ingest_run(spark: SparkSession, topic: Topic, lake: Lake,
                clock: dt.datetime | None = None) -> IngestReport:
     """Bronze job: land everything the topic holds as one new run.
 
-    Offsets are resolved once, so the count reported and the rows written come
-    from the same bounded read. Undecodable messages land as all-null ticks.
+    The topic is read once, and rows are counted as they are written. Undecodable
+    messages land as all-null ticks.
     """
     use_utc(spark)
-    bounds = resolve_bounds(spark, topic).collect()
-    if topic.is_kafka:
-        start = kafka_offsets_json(topic.name, {b.partition: b.earliest_offset for b in bounds})
-        end = kafka_offsets_json(topic.name, {b.partition: b.latest_offset for b in bounds})
-        messages = read_batch(spark, topic, start, end)
-    else:
-        bound_df = spark.createDataFrame(
-            [(b.topic, b.partition, b.earliest_offset, b.latest_offset) for b in bounds],
-            "topic string, partition int, earliest_offset long, latest_offset long")
-        # One row per topic partition: bounded by the topic's configuration.
-        messages = read_batch(spark, topic).join(F.broadcast(bound_df), ["topic", "partition"])
-        messages = messages.where((F.col("offset") >= F.col("earliest_offset"))
-                                  & (F.col("offset") < F.col("latest_offset")))
     obs = Observation("bronze_ingest")
+    messages = read_batch(spark, topic).observe(
+        obs, F.count(F.lit(1)).alias("messages"), F.collect_set("partition").alias("partitions"))
     ticks = decode.decode_messages(messages).select(
         *TICK_FIELDS, _clock(clock).alias("ingestion_time"))
-    ticks = ticks.observe(obs, F.count(F.lit(1)).alias("messages"))
     run_dir = lake.new_run_dir()
     ticks.write.mode("errorifexists").parquet(run_dir)
-    read = obs.get["messages"]
-    log.info("bronze run %s: read %d messages from %d partitions", run_dir, read, len(bounds))
-    return IngestReport(run_dir, read, len(bounds))
+    read, partitions = obs.get["messages"], len(obs.get["partitions"])
+    log.info("bronze run %s: read %d messages from %d partitions", run_dir, read, partitions)
+    return IngestReport(run_dir, read, partitions)
 
 
 def with_date(gold: DataFrame) -> DataFrame:
@@ -111,8 +92,10 @@ def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None,
     gold = gold.observe(write_obs, F.count(F.lit(1)).alias("rows"))
     path = lake.new_gold_version()
     gold.write.partitionBy("date").parquet(path)
-    report = GoldReport(path, read_obs.get["rows"], write_obs.get["rows"],
-                        serving.preview(lake.spark.read.parquet(path)).collect())
+    # Spark skips the counting of a plan that it finds to be empty.
+    counts = (0, 0) if bronze.isEmpty() else (read_obs.get["rows"], write_obs.get["rows"])
+    report = GoldReport(path, *counts,
+                        serving.preview(lake.spark.read.schema(GOLD).parquet(path)).collect())
     log.info("gold %s: read %d bronze rows, wrote %d gold rows", path, report.rows_read,
              report.rows_written)
     for row in report.preview:
@@ -120,43 +103,69 @@ def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None,
     return report
 
 
+def _recomputed_from(ticks: DataFrame) -> DataFrame:
+    """Per symbol with new ticks: ``_since``, the first new event time, and ``_read_from``,
+    the start of the latest day that leaves a full frame of ticks before it.
+
+    Times are microseconds; ticks without a time come first. Days are counted in one
+    aggregate, so the windows hold one row per symbol and day.
+    """
+    day = F.floor(F.col("_us") / F.lit(MICROS_PER_DAY))
+    days = ticks.groupBy("symbol", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("_new"), F.col("_us"))).alias("new"))
+    series = Window.partitionBy("symbol")
+    days = days.withColumn("_since", F.min("new").over(series)).where(F.col("_since").isNotNull())
+    earlier = F.col("day") < F.floor(F.col("_since") / F.lit(MICROS_PER_DAY))
+    before = F.sum(F.when(earlier, F.col("n"))).over(series.orderBy(F.col("day").desc()))
+    full = days.withColumn("full", earlier & (before >= rolling.GOLD_PRECEDING))
+    start = F.max(F.when(F.col("full"), F.col("day") * F.lit(MICROS_PER_DAY)))
+    return full.groupBy("symbol", "_since").agg(F.coalesce(start, F.lit(_NO_TIME)).alias("_read_from"))
+
+
 def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
                  clock: dt.datetime | None = None, rows_hint: int | None = None) -> RefreshReport:
     """Rewrite only the gold dates that new bronze rows change.
 
-    A gold row changes when a new row lies in its 101-row frame; that is
-    computed with the metrics, in the same window. Only symbols with new rows
-    are recomputed. For each touched date, the recomputed rows and the current
-    gold rows of the other symbols replace that date partition (dynamic
-    partition overwrite); other dates keep their files.
+    Metrics are recomputed from each symbol's first new event time on. Dates whose
+    recomputed rows equal the stored ones, ``computed_at`` aside, keep their files.
+    The others are written from a stored copy by one dynamic partition overwrite; a
+    refresh that failed can be repeated.
     """
     spark = lake.spark
     current = lake.current_gold()
     if current is None:
         raise FileNotFoundError("refresh needs a built gold table")
-    flagged = bronze.withColumn("_new", is_new)
-    changed_symbols = flagged.where("_new").select("symbol").distinct()
-    affected = flagged.join(changed_symbols,
-                            flagged["symbol"].eqNullSafe(changed_symbols["symbol"]),
-                            "left_semi")
-    ticks = rolling.with_event_time(affected.select(*TICK_FIELDS, "_new"))
-    metrics = rolling.rolling_metrics(ticks, touched="_new", rows_hint=rows_hint)
-    fresh = with_date(metrics).select(*rolling.GOLD_OUTPUT[:7], _clock(clock).alias("computed_at"),
-                                      "ts", "trade_id", "date", "_touched")
-    touched_dates = fresh.where("_touched").select("date").distinct()
-    old = spark.read.parquet(current)
-    keep_old = (old.join(touched_dates, old["date"].eqNullSafe(touched_dates["date"]), "left_semi")
-                .join(changed_symbols, old["symbol"].eqNullSafe(changed_symbols["symbol"]),
-                      "left_anti"))
-    new_rows = fresh.join(touched_dates, fresh["date"].eqNullSafe(touched_dates["date"]),
-                          "left_semi").drop("_touched")
-    replacement = cut_lineage(new_rows.unionByName(keep_old.select(*new_rows.columns)))
-    dates = [r.date for r in replacement.select("date").distinct().collect()]
+    micros = F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME))
+    ticks = rolling.with_event_time(bronze.select(*TICK_FIELDS, is_new.alias("_new"))).withColumn("_us", micros)
+    ranges = cut_lineage(_recomputed_from(ticks)).withColumnRenamed("symbol", "_symbol")
+    of_symbol = F.col("symbol").eqNullSafe(F.col("_symbol"))
+
+    affected = ticks.join(ranges, of_symbol).where(F.col("_us") >= F.col("_read_from"))
+    metrics = rolling.rolling_metrics(affected.drop("_symbol"), rows_hint=rows_hint)
+    fresh = cut_lineage(with_date(metrics.where(F.col("_us") >= F.col("_since")).withColumn(
+        "computed_at", _clock(clock))).select(*GOLD.names))
+    old = lake.read_gold().join(ranges, of_symbol, "left").withColumn(
+        "_redone", F.coalesce(micros >= F.col("_since"), F.lit(False)))
+
+    # Equal sets of rows cancel out in count and in the sum of their hashes.
+    row_hash = F.xxhash64(*(c for c in GOLD.names if c != "computed_at")).cast("decimal(20,0)")
+    both = fresh.select("date", row_hash.alias("h"), F.lit(1).alias("n")).union(
+        old.where("_redone").select("date", -row_hash, F.lit(-1)))
+    changed = cut_lineage(both.groupBy("date").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+                          .where("n != 0 OR h != 0").select(F.col("date").alias("_date")))
+    rows = fresh.unionByName(old.where("NOT _redone").select(*GOLD.names))
+    replacement = cut_lineage(rows.join(changed, F.col("date").eqNullSafe(F.col("_date")), "left_semi"))
+
+    counts = {r["date"]: r["count"] for r in replacement.groupBy("date").count().collect()}
+    dates = [r[0] for r in changed.collect()]
     (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(current))
-    rows = replacement.count()
-    log.info("gold refresh %s: rewrote %d dates, %d rows", current, len(dates), rows)
-    return RefreshReport(current, sorted(dates, key=lambda d: (d is not None, d)), rows)
+    for date in set(dates) - set(counts):
+        # A dynamic overwrite leaves partitions without new rows as they are.
+        folder = f"{current}/date={date or '__HIVE_DEFAULT_PARTITION__'}"
+        replacement.drop("date").limit(0).write.mode("overwrite").parquet(folder)
+    log.info("gold refresh %s: rewrote %d dates, %d rows", current, len(dates), sum(counts.values()))
+    return RefreshReport(current, sorted(dates, key=lambda d: (d is not None, d)), sum(counts.values()))
 
 
 def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
@@ -195,9 +204,8 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild gold from every bronze run; return gold as written."""
     use_utc(spark)
     lake = Lake(spark, work_dir(spark, "lake"))
-    report = build_gold(lake, read_bronze(spark, tables_dir),
-                        rows_hint=table_rows(spark, tables_dir, "bronze_ticks"))
-    return spark.read.parquet(report.path)
+    build_gold(lake, read_bronze(spark, tables_dir), rows_hint=table_rows(spark, tables_dir, "bronze_ticks"))
+    return lake.read_gold()
 
 
 def topic_to_gold_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,8 +217,8 @@ def topic_to_gold_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingest_run(spark, topic, lake)
     bronze = lake.read_bronze(table_path(tables_dir, "bronze_ticks"))
     rows = table_rows(spark, tables_dir, "bronze_ticks") + run.messages_read
-    report = build_gold(lake, bronze, rows_hint=rows)
-    return spark.read.parquet(report.path)
+    build_gold(lake, bronze, rows_hint=rows)
+    return lake.read_gold()
 
 
 def bronze_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

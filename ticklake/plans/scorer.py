@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import decode, detector, offsets
 from ticklake.operators.series import time_bucket
-from ticklake.plans.detector import SCORING_CTES_SQL, TOPIC_TICKS_SQL
+from ticklake.plans.detector import SCORING_CTES_SQL, TOPIC_TICKS_SQL, anomaly_alerts
 from ticklake.schemas import SCORED_COLUMNS
 from ticklake.session import cut_lineage, use_utc, work_dir
 from ticklake.sources.tables import read_commits, read_messages, table_rows
@@ -63,19 +63,10 @@ ALERT_OUTPUT = ("timestamp", "symbol", "trade_id", "price", "mean", "z_score", "
                 "message")
 
 
-def resume_positions(commits: DataFrame, messages: DataFrame, group: str = SCORER_GROUP,
-                     from_end_without_commit: bool = True) -> DataFrame:
-    """Start offset per topic partition: the group's current commit; without
-    one, the partition's end (or no row, when ``from_end_without_commit`` is
-    false)."""
-    pos = (offsets.committed_positions(commits).where(F.col("group_id") == group)
-           .select("topic", "partition", F.col("committed_offset").alias("start_offset")))
-    if not from_end_without_commit:
-        return pos
-    ends = offsets.offset_range(messages).select("topic", "partition", "latest_offset")
-    joined = ends.join(pos, on=["topic", "partition"], how="left")
-    return joined.select("topic", "partition",
-                         F.coalesce("start_offset", "latest_offset").alias("start_offset"))
+def resume_positions(commits: DataFrame, group: str = SCORER_GROUP) -> DataFrame:
+    """Start offset per topic partition that the group has committed."""
+    return (offsets.committed_positions(commits).where(F.col("group_id") == group)
+            .select("topic", "partition", F.col("committed_offset").alias("start_offset")))
 
 
 def first_start_positions(messages: DataFrame, started_at: dt.datetime) -> DataFrame:
@@ -91,10 +82,9 @@ def score_from(messages: DataFrame, starts: DataFrame,
     """Score messages at or after each partition's start offset, per symbol in
     arrival order, windows starting empty.
 
-    ``starts`` has one row per topic partition, a size bounded by the topic's
-    configuration, so it is broadcast.
+    ``starts`` has one row per topic partition.
     """
-    after = messages.join(F.broadcast(starts), on=["topic", "partition"], how="inner").where(
+    after = messages.join(starts, on=["topic", "partition"], how="inner").where(
         F.col("offset") >= F.col("start_offset"))
     ticks = decode.with_tick_time(decode.decode_messages(after, with_arrival=True))
     return detector.score_ticks(ticks, order=detector.arrival_order(),
@@ -105,32 +95,34 @@ def score_from(messages: DataFrame, starts: DataFrame,
 def run_scorer(spark: SparkSession, messages: DataFrame, commits: DataFrame, root: str,
                group: str = SCORER_GROUP, notifier: Notifier | None = None,
                clock: dt.datetime | None = None, rows_hint: int | None = None) -> DataFrame:
-    """One run of the scorer job; returns the stored alerts of this run.
+    """One run of the scorer job; returns the alerts of this run.
 
     Scores are checkpointed once and feed the alerts table, the status log,
     the notifier and the new commits, so the windows are computed once.
     """
     use_utc(spark)
     now = clock or dt.datetime.now(dt.timezone.utc)
-    starts = resume_positions(commits, messages, group)
-    after = messages.join(F.broadcast(starts), on=["topic", "partition"]).where(
-        F.col("offset") >= F.col("start_offset"))
-    scored = cut_lineage(score_from(messages, starts, rows_hint=rows_hint))
+    # The ends are read once: what arrives later is left to the next run.
+    ends = offsets.offset_range(messages).select("topic", "partition", F.col("latest_offset").alias("end_offset"))
+    bounds = cut_lineage(ends.join(resume_positions(commits, group), ["topic", "partition"], "full").select(
+        "topic", "partition", F.coalesce("start_offset", "end_offset").alias("start_offset"), "end_offset"))
+    known = messages.join(bounds.drop("start_offset"), ["topic", "partition"]).where(
+        F.col("offset") < F.col("end_offset")).drop("end_offset")
+    scored = cut_lineage(score_from(known, bounds.drop("end_offset"), rows_hint=rows_hint))
     alerts = detector.alerts(scored)
     alerts.write.mode("append").parquet(f"{root}/alerts")
     detector.status_lines(scored).write.mode("append").parquet(f"{root}/status")
     deliver(alerts, notifier).write.mode("append").parquet(f"{root}/deliveries")
     # Partitions without new messages are committed where they started, so that a
     # first start at a partition's end isn't moved on by the next run.
-    ends = after.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    new_commits = starts.join(ends, on=["topic", "partition"], how="left").withColumn(
-        "committed_offset", F.greatest("start_offset", "end_offset")).select(
-        F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
-        F.lit(now).cast("timestamp").alias("committed_at"),
+    new_commits = bounds.select(
+        F.lit(group).alias("group_id"), "topic", "partition",
+        F.greatest("start_offset", "end_offset").alias("committed_offset"),
+        F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000)).cast("long")).alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"))
     new_commits.write.mode("append").parquet(f"{root}/commits")
     log.info("scorer run done; alerts in %s/alerts", root)
-    return spark.read.parquet(f"{root}/alerts")
+    return alerts
 
 
 def detector_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +139,7 @@ def detector_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     commit, fresh windows; partitions without a commit give nothing."""
     use_utc(spark)
     messages = read_messages(spark, tables_dir)
-    starts = resume_positions(read_commits(spark, tables_dir), messages,
-                              from_end_without_commit=False)
+    starts = resume_positions(read_commits(spark, tables_dir))
     return score_from(messages, starts,
                       rows_hint=table_rows(spark, tables_dir, "tick_messages")).select(
         *SCORED_COLUMNS)
@@ -173,6 +164,7 @@ def detector_first_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notifier_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver every batch alert through the default notifier; one delivery
-    result per alert."""
-    from ticklake.plans.detector import anomaly_alerts
-    return deliver(anomaly_alerts(spark, tables_dir))
+    result per alert. Results are stored, so reading them sends nothing again."""
+    path = work_dir(spark, "deliveries")
+    deliver(anomaly_alerts(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,6 +14,20 @@ TICK = T.StructType([
 
 BRONZE = T.StructType(TICK.fields + [T.StructField("ingestion_time", T.TimestampType())])
 
+GOLD = T.StructType([
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("quantity", T.DoubleType()),
+    T.StructField("price_ma_100ticks", T.DoubleType()),
+    T.StructField("price_volatility", T.DoubleType()),
+    T.StructField("price_change", T.DoubleType()),
+    T.StructField("computed_at", T.TimestampType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("trade_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+
 MESSAGE = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),

@@ -62,11 +62,15 @@ class Lake:
         return f"{self.bronze_root}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def run_dirs(self) -> list[str]:
-        return [f"{self.bronze_root}/{d}" for d in self.child_dirs(self.bronze_root)]
+        """Folders of the runs that were written to their end."""
+        runs = [f"{self.bronze_root}/{d}" for d in self.child_dirs(self.bronze_root)]
+        return [run for run in runs if self.exists(f"{run}/_SUCCESS")]
 
     def read_bronze(self, *extra_paths: str) -> DataFrame:
         """Every landed run folder, plus any extra bronze paths, as one table."""
         paths = [*extra_paths, *self.run_dirs()]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.BRONZE)
         return self.spark.read.schema(schemas.BRONZE).parquet(*paths)
 
     # -- gold ------------------------------------------------------------------
@@ -85,4 +89,4 @@ class Lake:
         path = self.current_gold()
         if path is None:
             raise FileNotFoundError(f"no committed gold under {self.gold_root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schemas.GOLD).parquet(path)
