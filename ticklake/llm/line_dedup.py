@@ -17,6 +17,8 @@ from ticklake.sources.tables import read_table
 
 SHINGLES = "(?s)(?=(.{1,12}))\\S{1,8}\\s*"
 BANDS = 6
+#: How often crowded buckets are split.
+SPLITS = 2
 LEAST_SIMILARITY = 0.75
 LEAST_CHARS = 25
 
@@ -32,25 +34,59 @@ def line_rows(docs: DataFrame, least_chars: int) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def candidates(lines: DataFrame) -> DataFrame:
-    """Pairs of different lines that share a band of two hashes.
-
-    A bucket's members are paired with its first and its last one only, so a bucket
-    of any size gives two pairs a line. Other pairs meet through those, or in
-    buckets of other bands, whose ends are other lines.
-    """
+def signatures(lines: DataFrame) -> DataFrame:
+    """``line_id, hashes``: the MinHash signature of every different line."""
     pieces = lines.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
     pieces = pieces.select("line_id", F.xxhash64("shingle").alias("shingle"))
     signed = pieces.groupBy("line_id").agg(
         *(F.min(F.hash("shingle", F.lit(i))).alias(f"h{i}") for i in range(2 * BANDS)))
-    bands = F.array(*(F.xxhash64(F.lit(i), f"h{2 * i}", f"h{2 * i + 1}") for i in range(BANDS)))
-    members = stored(signed.select("line_id", bands.alias("bands")), "bands").select(
-        "line_id", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-    ends = ends.filter("first != last")
-    pairs = members.join(ends, "bucket").select("line_id", F.explode(F.array("first", "last")).alias("end"))
-    return pairs.filter("line_id != end").select(
-        F.least("line_id", "end").alias("a"), F.greatest("line_id", "end").alias("b")).distinct()
+    return signed.select("line_id", F.array(*(f"h{i}" for i in range(2 * BANDS))).alias("hashes"))
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs of lines of one bucket that lie in different components.
+
+    A bucket's members are paired with one of its first and one of its last component
+    only, so a bucket of any size gives two pairs a line. Up to three lines, that is
+    every pair.
+    """
+    place = F.struct("component", "line_id")
+    ends = members.groupBy("bucket").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    ends = ends.filter("first.component != last.component")
+    pairs = members.join(ends, "bucket").select("line_id", "component", F.explode(F.array("first", "last")).alias("end"))
+    return pairs.filter("component != end.component").select(
+        F.least("line_id", "end.line_id").alias("a"), F.greatest("line_id", "end.line_id").alias("b")).distinct()
+
+
+def crowded(members: DataFrame) -> DataFrame:
+    """Larger buckets that still hold several components, split by each further hash."""
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.filter("n > 3 and low != high").select("bucket")
+    split = members.join(mixed, "bucket").select("line_id", "hashes", "component", "bucket", "used", F.posexplode("hashes").alias("i", "h"))
+    return split.filter("i > used").select(
+        "line_id", "hashes", "component", F.xxhash64("bucket", "i", "h").alias("bucket"), F.col("i").alias("used"))
+
+
+def linked_lines(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """``node, component`` of all lines that are linked with another one.
+
+    Two lines of a bucket may be alike without being like its ends. Buckets that links
+    leave in several components are therefore split further and compared again.
+    """
+    bands = F.array(*(F.xxhash64(F.lit(b), F.col("hashes")[2 * b], F.col("hashes")[2 * b + 1]) for b in range(BANDS)))
+    members = stored(signatures(lines), "signatures").select(
+        "line_id", "hashes", F.col("line_id").alias("component"), F.explode(bands).alias("bucket"), F.lit(-1).alias("used"))
+    links = None
+    for _ in range(1 + SPLITS):
+        found = similar(stored(candidates(members), "pairs"), lines, least_similarity)
+        links = stored(found if links is None else links.union(found), "links")
+        groups = stored(connected_components(links), "groups")
+        members = members.drop("component").join(groups, F.col("line_id") == F.col("node"), "left").select(
+            "line_id", "hashes", F.coalesce("component", "line_id").alias("component"), "bucket", "used")
+        members = stored(crowded(members), "crowds")
+        if members.isEmpty():
+            break
+    return groups
 
 
 def similar(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
@@ -76,8 +112,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = line_rows(texts.filter("doc_id is not null"), least_chars)
-    pairs = stored(candidates(lines), "pairs")
-    groups = connected_components(similar(pairs, lines, least_similarity))
+    groups = linked_lines(lines, least_similarity)
     places = lines.select("doc_id", "pos", "line_id").join(groups, F.col("line_id") == F.col("node"), "left")
     places = stored(places.select("doc_id", "pos", F.coalesce("component", "line_id").alias("line_id")), "places")
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
