@@ -112,6 +112,23 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Made-up form letters, all of them a little too different, and one true pair for every ten."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    form, rows = words(164), []
+    for i in range(400):
+        own = words(40)
+        rows.append((2 * i, " ".join(form + own)))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, " ".join(form + own[:14] + words(26))))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])
+    assert {(a, b) for a in sets for b in sets if a < b and alike(a, b)} == {(i, i + 1) for i in range(0, 800, 20)}
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if not r.kept} == {i + 1 for i in range(0, 800, 20)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 50), (100, 70), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long"))
