@@ -144,6 +144,18 @@ def test_repeated_lines(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_in_a_crowd(spark):
+    """Made-up notices of one pattern, each too different from the others but for its own near copy."""
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**7):07}" for _ in range(n)]
+    form, rows = words(32), []
+    for i in range(600):
+        own = words(8)
+        rows += [(2 * i, " ".join(form + own)), (2 * i + 1, " ".join(form + own[:7] + words(1)))]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in left.collect() if r.text} == set(range(0, 1200, 2))
+
+
 def test_fingerprints(spark, docs, empty):
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(docs).collect()}
     assert len(got) == len(TEXTS) and got[4].fingerprint == got[5].fingerprint and got[5].near_next == 1

@@ -2,8 +2,9 @@
 
 Lines are compared by their character shingles: 12 characters from every word's
 start, and from every eighth character within long words. MinHash signatures in
-many narrow bands find candidates, exact Jaccard similarity decides, and links are
-closed into components, of which the first line stays. Spark functions only.
+many narrow bands find candidates, and a join on rare shingles those in crowds of
+half-similar lines. Exact Jaccard similarity decides, and links are closed into
+components, of which the first line stays. Spark functions only.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.batches import stored
 from ticklake.llm.components import connected_components
+from ticklake.llm.rare_shingles import SLACK, sharing_rare
 from ticklake.sources.tables import read_table
 
 SHINGLES = "(?s)(?=(.{1,12}))\\S{1,8}\\s*"
 BANDS = 6
-#: How often crowded buckets are split.
-SPLITS = 2
 LEAST_SIMILARITY = 0.75
 LEAST_CHARS = 25
 
@@ -59,34 +59,41 @@ def candidates(members: DataFrame) -> DataFrame:
 
 
 def crowded(members: DataFrame) -> DataFrame:
-    """Larger buckets that still hold several components, split by each further hash."""
+    """``line_id, component`` of the lines in larger buckets that still hold several components."""
     mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.filter("n > 3 and low != high").select("bucket")
-    split = members.join(mixed, "bucket").select("line_id", "hashes", "component", "bucket", "used", F.posexplode("hashes").alias("i", "h"))
-    return split.filter("i > used").select(
-        "line_id", "hashes", "component", F.xxhash64("bucket", "i", "h").alias("bucket"), F.col("i").alias("used"))
+    return members.join(mixed, "bucket").select("line_id", "component").distinct()
+
+
+def rarest(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """``id, n, rare, component``: of each line's shingles, the rarest, of which every similar line holds one."""
+    pieces = lines.select("line_id", "component", F.explode(F.array_distinct(shingles(F.col("line")))).alias("shingle"))
+    pieces = stored(pieces.withColumn("shingle", F.xxhash64("shingle")), "shingles")
+    counts = pieces.groupBy("shingle").agg(F.count("*").alias("lines"))
+    sets = pieces.join(counts, "shingle").groupBy("line_id", "component").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "shingle")))["shingle"].alias("all"))
+    n = F.size("all")
+    return sets.select(F.col("line_id").alias("id"), n.alias("n"), F.slice(
+        "all", 1, n - F.ceil(least_similarity * n - SLACK).cast("int") + 1).alias("rare"), "component")
 
 
 def linked_lines(lines: DataFrame, least_similarity: float) -> DataFrame:
     """``node, component`` of all lines that are linked with another one.
 
-    Two lines of a bucket may be alike without being like its ends. Buckets that links
-    leave in several components are therefore split further and compared again.
+    Two lines of a bucket may be alike without being like its ends. The lines of buckets
+    that links leave in several components are therefore joined on their rarest shingles,
+    which misses no pair among them.
     """
     bands = F.array(*(F.xxhash64(F.lit(b), F.col("hashes")[2 * b], F.col("hashes")[2 * b + 1]) for b in range(BANDS)))
-    members = stored(signatures(lines), "signatures").select(
-        "line_id", "hashes", F.col("line_id").alias("component"), F.explode(bands).alias("bucket"), F.lit(-1).alias("used"))
-    links = None
-    for _ in range(1 + SPLITS):
-        found = similar(stored(candidates(members), "pairs"), lines, least_similarity)
-        links = stored(found if links is None else links.union(found), "links")
-        groups = stored(connected_components(links), "groups")
-        members = members.drop("component").join(groups, F.col("line_id") == F.col("node"), "left").select(
-            "line_id", "hashes", F.coalesce("component", "line_id").alias("component"), "bucket", "used")
-        members = stored(crowded(members), "crowds")
-        if members.isEmpty():
-            break
-    return groups
+    members = stored(signatures(lines).select("line_id", F.col("line_id").alias("component"), F.explode(bands).alias("bucket")), "buckets")
+    links = stored(similar(stored(candidates(members), "pairs"), lines, least_similarity), "links")
+    groups = stored(connected_components(links), "groups")
+    members = members.drop("component").join(groups, F.col("line_id") == F.col("node"), "left").select(
+        "line_id", F.coalesce("component", "line_id").alias("component"), "bucket")
+    crowds = stored(crowded(members), "crowds")
+    texts = lines.select("line_id", "line").join(crowds, "line_id").dropDuplicates(["line_id"])
+    pairs = stored(sharing_rare(stored(rarest(texts, least_similarity), "sets"), least_similarity), "pairs")
+    return stored(connected_components(links.union(similar(pairs, lines, least_similarity))), "groups")
 
 
 def similar(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
