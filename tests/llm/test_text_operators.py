@@ -156,6 +156,15 @@ def test_repeated_lines_in_a_crowd(spark):
     assert {r.doc_id for r in left.collect() if r.text} == set(range(0, 1200, 2))
 
 
+def test_repeated_lines_without_spaces(spark):
+    """Made-up characters in a row; the second line has one more in front."""
+    rng = random.Random(4)
+    line = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(120))
+    rows = [(1, line), (2, "新" + line), (3, line[::-1])]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {rows[0], (2, ""), rows[2]}
+
+
 def test_fingerprints(spark, docs, empty):
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(docs).collect()}
     assert len(got) == len(TEXTS) and got[4].fingerprint == got[5].fingerprint and got[5].near_next == 1

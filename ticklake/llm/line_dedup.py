@@ -1,7 +1,8 @@
 """Dropping lines that other documents hold too, in the same or nearly the same words.
 
 Lines are compared by their character shingles: 12 characters from every word's
-start, and from every eighth character within long words. MinHash signatures in
+start, and from every character after a word's first eight, so that text without
+spaces is compared wherever it is shifted to. MinHash signatures in
 many narrow bands find candidates, and a join on rare shingles those in crowds of
 half-similar lines. Exact Jaccard similarity decides, and links are closed into
 components, of which the first line stays. Spark functions only.
@@ -17,7 +18,7 @@ from ticklake.llm.components import connected_components
 from ticklake.llm.rare_shingles import SLACK, sharing_rare
 from ticklake.sources.tables import read_table
 
-SHINGLES = "(?s)(?=(.{1,12}))\\S{1,8}\\s*"
+SHINGLES = "(?s)(?=(.{1,12}))(?:(?<!\\S)\\S{1,8}|\\S)\\s*"
 BANDS = 6
 LEAST_SIMILARITY = 0.75
 LEAST_CHARS = 25
