@@ -165,6 +165,12 @@ def test_repeated_lines_without_spaces(spark):
     assert {tuple(r) for r in left.collect()} == {rows[0], (2, ""), rows[2]}
 
 
+def test_short_repeated_lines(spark):
+    rows = [(1, "Report\nAll rights reserved.\n* 1\n\nfirst"), (2, "Report\nAll rights reserved.\n* 1\n\nAll rights reserved!")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {rows[0], (2, "Report\n* 1\n\nAll rights reserved!")}
+
+
 def test_fingerprints(spark, docs, empty):
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(docs).collect()}
     assert len(got) == len(TEXTS) and got[4].fingerprint == got[5].fingerprint and got[5].near_next == 1

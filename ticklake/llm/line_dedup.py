@@ -29,9 +29,14 @@ def shingles(line: Column) -> Column:
 
 
 def line_rows(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Every line long enough to compare, with its document, place and hash."""
+    """Every line to compare, with its document, place and hash.
+
+    Of lines of fewer than ``least_chars`` characters, those without letters and a
+    document's first line, its title, are left out.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.trim("line")).filter(F.char_length("line") >= least_chars)
+    lines = lines.withColumn("line", F.trim("line"))
+    lines = lines.filter((F.char_length("line") >= least_chars) | (F.col("pos") > 0) & F.col("line").rlike("\\p{L}"))
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
@@ -114,13 +119,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Of all lines that links of ``least_similarity`` or more connect, the one in the
     smallest document stays, there the first. Lines of fewer than ``least_chars``
-    characters always stay, as headings and list marks do. White space around a line
+    characters are repeats only if they are equal; without letters, as list marks are, or
+    as a document's first line, its title, they always stay. White space around a line
     isn't compared. Null and empty texts stay as they are. Ids must be unique; rows
     without an id are returned unchanged.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = line_rows(texts.filter("doc_id is not null"), least_chars)
-    groups = linked_lines(lines, least_similarity)
+    groups = linked_lines(lines.filter(F.char_length("line") >= least_chars), least_similarity)
     places = lines.select("doc_id", "pos", "line_id").join(groups, F.col("line_id") == F.col("node"), "left")
     places = stored(places.select("doc_id", "pos", F.coalesce("component", "line_id").alias("line_id")), "places")
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
