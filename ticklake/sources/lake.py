@@ -29,6 +29,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,20 +52,11 @@ class Lake:
     def gold_root(self) -> str:
         return f"{self.root}/gold"
 
-    # -- file system -------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
     def exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 
     def child_dirs(self, path: str) -> list[str]:
-        fs, p = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return child_dirs(self.spark, path)
 
     # -- bronze --------------------------------------------------------------
     def new_run_dir(self) -> str:
