@@ -1,10 +1,10 @@
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
 from ticklake.operators import rolling
-from ticklake.plans import gold, jobs, topic
+from ticklake.plans import dashboard, gold, jobs, topic
 from ticklake.session import work_dir
+from ticklake.sources.dated import folder_date
 from ticklake.sources.lake import Lake
 from ticklake.sources.tables import read_bronze, table_path
 from ticklake.sources.topic import Topic
@@ -38,10 +38,10 @@ def test_gold_build_matches_sql_and_partitions_by_date(spark, data_root):
     lake = Lake(spark, work_dir(spark, "gold-test"))
     report = jobs.build_gold(lake, read_bronze(spark, d))
     assert report.rows_read == read_bronze(spark, d).count()
-    out = spark.read.parquet(report.path)
+    out = lake.read_gold()
     assert report.rows_written == out.count()
     assert len(report.preview) == 10
-    assert any(name.startswith("date=") for name in os.listdir(report.path))
+    assert all(f.endswith(f"/date={date}") for date, f in lake.gold.folders("gold").items())
     assert out.select("computed_at").distinct().count() == 1
     assert_matches_sql(out.select(*GOLD_COLS), d, gold.GOLD_BUILD_SQL)
 
@@ -71,47 +71,54 @@ def test_merging_a_run_again_changes_nothing(spark, data_root):
         F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()).count() == 0
 
 
-def _files_by_date(path):
-    out = {}
-    for name in os.listdir(path):
-        if name.startswith("date="):
-            out[name] = sorted(os.listdir(os.path.join(path, name)))
-    return out
-
-
 def test_incremental_refresh_equals_full_rebuild(spark, data_root):
     d = sf_dir(data_root, "sf0.01")
     bronze = read_bronze(spark, d)
     last = bronze.agg(F.max("ingestion_time")).first()[0]
     lake = Lake(spark, work_dir(spark, "refresh-test"))
-    first = jobs.build_gold(lake, bronze.where(F.col("ingestion_time") < F.lit(last)))
-    before = _files_by_date(first.path)
+    jobs.build_gold(lake, bronze.where(F.col("ingestion_time") < F.lit(last)))
+    before = lake.gold.folders("gold")
     report = jobs.refresh_gold(lake, bronze, F.col("ingestion_time") >= F.lit(last))
-    after = _files_by_date(first.path)
-    touched = {f"date={'__HIVE_DEFAULT_PARTITION__' if dt is None else dt}"
-               for dt in report.touched_dates}
-    for name, files in before.items():
-        if name not in touched:
-            assert after.get(name) == files
+    after = lake.gold.folders("gold")
+    touched = {folder_date(d) for d in report.touched_dates}
+    assert {d for d in before if after.get(d) != before[d]} <= touched
     assert touched and len(touched) < len(after)
-    refreshed = spark.read.parquet(first.path).select(*GOLD_COLS)
+    refreshed = lake.read_gold().select(*GOLD_COLS)
     full = jobs.with_date(rolling.gold_metrics(bronze)).select(*GOLD_COLS)
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
 
 
-def test_failed_gold_build_leaves_previous_gold_readable(spark, data_root):
-    import datetime as dt
-    d = f"{data_root}/odd"
-    lake = Lake(spark, work_dir(spark, "versions-test"))
-    first = jobs.build_gold(lake, read_bronze(spark, d), clock=dt.datetime(2026, 3, 1))
-    assert lake.current_gold() == first.path
-    # A newer version folder without its commit marker stands for a build
-    # that failed part way.
-    broken = lake.new_gold_version()
-    spark.range(3).write.parquet(f"{broken}/date=2026-02-02")
-    assert not os.path.exists(f"{broken}/_SUCCESS")
-    assert lake.current_gold() == first.path
-    assert lake.read_gold().count() == first.rows_written
+class Stopped(Exception):
+    pass
+
+
+def test_stopped_jobs_leave_gold_whole(spark, data_root, monkeypatch):
+    bronze = read_bronze(spark, f"{data_root}/odd")
+    last = bronze.agg(F.max("ingestion_time")).first()[0]
+    lake = Lake(spark, work_dir(spark, "stopped-test"), serving=True)
+    jobs.build_gold(lake, bronze.where(F.col("ingestion_time") < F.lit(last)))
+    tables = lambda: [sorted(map(str, df.collect())) for df in (lake.read_gold(), dashboard.latest(lake), dashboard.stored_minutes(lake))]
+    before = tables()
+    is_new = F.col("ingestion_time") >= F.lit(last)
+    write = lake.gold.write
+
+    def stop_at(table):
+        def stopped(name, rows):
+            if name == table:
+                write(name, rows.limit(3))
+                raise Stopped
+            return write(name, rows)
+        return stopped
+
+    for table in ("gold", "minutes", "days"):
+        monkeypatch.setattr(lake.gold, "write", stop_at(table))
+        for job in (lambda: jobs.build_gold(lake, bronze), lambda: jobs.refresh_gold(lake, bronze, is_new)):
+            with pytest.raises(Stopped):
+                job()
+            assert tables() == before
+    monkeypatch.setattr(lake.gold, "write", write)
+    assert jobs.refresh_gold(lake, bronze, is_new).touched_dates
+    assert tables() != before
 
 
 def test_ingest_run_uses_one_clock(spark, data_root):
@@ -137,26 +144,26 @@ def _refreshed(spark, rows):
     lake = Lake(spark, work_dir(spark, "refresh-case"))
     bronze = _bronze(spark, rows)
     jobs.build_gold(lake, bronze.where("day(ingestion_time) = 1"))
-    before = _files_by_date(lake.current_gold())
+    before = lake.gold.folders("gold")
     report = jobs.refresh_gold(lake, bronze, F.expr("day(ingestion_time) = 2"))
     full = jobs.with_date(rolling.gold_metrics(bronze)).select(*GOLD_COLS)
     assert sorted(lake.read_gold().select(*GOLD_COLS).collect(), key=repr) == sorted(full.collect(), key=repr)
-    return before, _files_by_date(lake.current_gold()), [str(d) for d in report.touched_dates]
+    return before, lake.gold.folders("gold"), [str(d) for d in report.touched_dates]
 
 
 def test_refresh_drops_rows_whose_frame_lost_its_last_price(spark):
     # One price, then 100 rows without one: an earlier row more pushes it out of the last frame.
     rows = [(0, 5.0, 1)] + [(100 + i // 2, None, 1) for i in range(99)] + [(200, None, 1)]
     before, after, dates = _refreshed(spark, rows + [(50, None, 2)])
-    assert "date=2026-01-03" in before and dates == ["2026-01-01", "2026-01-03"]
-    assert after["date=2026-01-02"] == before["date=2026-01-02"]
+    assert "2026-01-03" in before and dates == ["2026-01-01", "2026-01-03"]
+    assert after["2026-01-02"] == before["2026-01-02"]
 
 
 def test_refresh_keeps_dates_with_equal_metrics(spark):
     # A flat price: one more row on the first day changes no metric of the second.
     rows = [(i, 5.0, 1) for i in range(10)] + [(100 + i, 5.0, 1) for i in range(10)]
     before, after, dates = _refreshed(spark, rows + [(5, 5.0, 2)])
-    assert dates == ["2026-01-01"] and after["date=2026-01-02"] == before["date=2026-01-02"]
+    assert dates == ["2026-01-01"] and after["2026-01-02"] == before["2026-01-02"]
 
 
 def test_empty_and_half_written_bronze(spark):

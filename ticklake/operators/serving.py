@@ -170,3 +170,72 @@ def minute_bars(gold: DataFrame) -> DataFrame:
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
         F.sum(F.when(is_finite(F.col("quantity")), F.col("quantity"))).alias("quantity"))
+
+
+# -- stored tables that answer dashboard requests ----------------------------
+
+_LAST_ROW = ("timestamp", "ts", "price", "quantity", "price_ma_100ticks", "price_volatility", "price_change", "trade_id",
+             SERIES_POSITION)
+
+
+def minute_rows(gold: DataFrame) -> DataFrame:
+    """Per symbol and UTC minute: the number of gold rows and the last one in series order.
+
+    Rows without a symbol or a time have no minute. Needs stored gold with its ``date``.
+    """
+    rows = gold.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+    minute = F.timestamp_micros(F.floor(F.unix_micros("ts") / MICROS_PER_MINUTE) * MICROS_PER_MINUTE)
+    last = rows.groupBy("symbol", "date", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("ticks"), F.max_by(F.struct(*_LAST_ROW), _series_order(gold)).alias("_r"))
+    return last.select("symbol", "minute", "ticks", "_r.*", "date")
+
+
+def _moments(x: Column, name: str) -> list[Column]:
+    valid = F.when(~F.isnan(x), x)
+    exact = exact_price(valid)
+    return [F.count(valid).alias(f"{name}_n"), F.avg(valid).alias(f"{name}_mean"),
+            (F.var_pop(valid) * F.count(valid)).alias(f"{name}_m2"),
+            F.count(exact).alias(f"{name}_exact_n"), F.try_sum(exact).alias(f"{name}_sum")]
+
+
+def day_rows(gold: DataFrame) -> DataFrame:
+    """Per symbol and date: the last gold row in series order, and statistics that can be merged."""
+    price = F.when(~F.isnan("price"), F.col("price"))
+    days = gold.groupBy("symbol", "date").agg(
+        F.max_by(F.struct(*_LAST_ROW), _series_order(gold)).alias("_r"), F.count(F.lit(1)).alias("records"),
+        F.min(price).alias("price_min"), F.max(price).alias("price_max"),
+        *_moments(F.col("price"), "price"), *_moments(F.col("price_volatility"), "volatility"))
+    return days.select("symbol", "_r.*", *(c for c in days.columns if c not in ("symbol", "date", "_r")), "date")
+
+
+def _merged(name: str) -> list[Column]:
+    """Count, exact count, exact sum, mean and squared deviations over all merged rows.
+
+    Deviations are merged one date after the other, which loses no digits to large means.
+    The sum is null where it, or any part of it, overflowed.
+    """
+    n, exact_n, total = (F.col(f"{name}_{c}") for c in ("n", "exact_n", "sum"))
+    parts = F.collect_list(F.when(n > 0, F.struct(n.cast("double").alias("n"), F.col(f"{name}_mean").alias("mean"),
+                                                  F.col(f"{name}_m2").alias("m2"))))
+
+    def add(a: Column, b: Column) -> Column:
+        both, delta = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.struct(both.alias("n"), (a["mean"] + delta * b["n"] / both).alias("mean"),
+                        (a["m2"] + b["m2"] + delta * delta * a["n"] * b["n"] / both).alias("m2"))
+
+    zero = F.struct(*(F.lit(0.0).alias(c) for c in ("n", "mean", "m2")))
+    overflowed = F.max((exact_n > 0) & total.isNull())
+    return [F.sum(n).alias(f"{name}_n"), F.sum(exact_n).alias(f"{name}_exact_n"),
+            F.when(~overflowed, F.try_sum(total)).alias(f"{name}_sum"), F.aggregate(parts, zero, add).alias(f"{name}_all")]
+
+
+def stats_from_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`market_stats` from :func:`day_rows`: one small row a symbol and date."""
+    merged = (days.groupBy(*keys) if keys else days).agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"), F.min("price_min").alias("price_min"),
+        F.max("price_max").alias("price_max"), *_merged("price"), *_merged("volatility"))
+    n = F.col("price_n")
+    deviation = F.when(n > 1, F.sqrt(F.col("price_all.m2") / (n - 1)))
+    mean = lambda name, digits: rounded_mean(F.col(f"{name}_sum"), F.col(f"{name}_exact_n"), F.col(f"{name}_n"), F.col(f"{name}_all.mean"), digits)
+    return merged.select(*keys, "total_records", "price_min", "price_max", mean("price", 2).alias("price_mean"),
+                         F.round(deviation, 2).alias("price_std"), mean("volatility", 4).alias("avg_volatility"))

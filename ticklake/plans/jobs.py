@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from ticklake.functions.timeparse import MICROS_PER_DAY, utc_date
 from ticklake.operators import bronze as bronze_ops
 from ticklake.operators import decode, rolling, serving
-from ticklake.schemas import GOLD, TICK_FIELDS
+from ticklake.schemas import GOLD, GOLD_STORED, TICK_FIELDS
 from ticklake.session import cut_lineage, use_utc, work_dir
-from ticklake.sources.lake import Lake, path_exists
+from ticklake.sources.dated import folder_date
+from ticklake.sources.files import path_exists
+from ticklake.sources.lake import Lake
 from ticklake.sources.tables import read_bronze, table_path, table_rows
 from ticklake.sources.topic import Topic, read_batch
 
@@ -44,7 +46,6 @@ class IngestReport:
 
 @dataclass
 class GoldReport:
-    path: str
     rows_read: int
     rows_written: int
     preview: list
@@ -52,7 +53,6 @@ class GoldReport:
 
 @dataclass
 class RefreshReport:
-    path: str
     touched_dates: list
     rows_written: int
 
@@ -81,6 +81,16 @@ def with_date(gold: DataFrame) -> DataFrame:
     return gold.withColumn("date", utc_date(F.col("ts")))
 
 
+def _commit_gold(lake: Lake, written: dict[str, str], dates: list[str] | None = None) -> None:
+    """Make newly written gold the current one, together with the tables served from it."""
+    tables = {"gold": written}
+    if lake.serving:
+        gold = lake.gold.read("gold", GOLD_STORED, written.values())
+        tables["minutes"] = lake.gold.write("minutes", serving.minute_rows(gold))
+        tables["days"] = lake.gold.write("days", serving.day_rows(gold))
+    lake.gold.commit(tables, dates)
+
+
 def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None,
                rows_hint: int | None = None) -> GoldReport:
     """Gold job: rebuild gold from all bronze rows as a new version,
@@ -88,16 +98,14 @@ def build_gold(lake: Lake, bronze: DataFrame, clock: dt.datetime | None = None,
     an upper bound on bronze rows, if known from file metadata."""
     read_obs, write_obs = Observation("bronze_read"), Observation("gold_written")
     counted = bronze.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    gold = with_date(rolling.gold_metrics(counted, computed_at=_clock(clock), rows_hint=rows_hint))
-    gold = gold.observe(write_obs, F.count(F.lit(1)).alias("rows"))
-    path = lake.new_gold_version()
-    gold.write.partitionBy("date").parquet(path)
+    gold = with_date(rolling.gold_metrics(counted, computed_at=_clock(clock), rows_hint=rows_hint,
+                                          position=serving.SERIES_POSITION))
+    written = lake.gold.write("gold", gold.observe(write_obs, F.count(F.lit(1)).alias("rows")))
+    _commit_gold(lake, written)
     # Spark skips the counting of a plan that it finds to be empty.
     counts = (0, 0) if bronze.isEmpty() else (read_obs.get["rows"], write_obs.get["rows"])
-    report = GoldReport(path, *counts,
-                        serving.preview(lake.spark.read.schema(GOLD).parquet(path)).collect())
-    log.info("gold %s: read %d bronze rows, wrote %d gold rows", path, report.rows_read,
-             report.rows_written)
+    report = GoldReport(*counts, serving.preview(lake.read_gold()).collect())
+    log.info("gold: read %d bronze rows, wrote %d gold rows", report.rows_read, report.rows_written)
     for row in report.preview:
         log.info("preview %s", row)
     return report
@@ -128,12 +136,9 @@ def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
 
     Metrics are recomputed from each symbol's first new event time on. Dates whose
     recomputed rows equal the stored ones, ``computed_at`` aside, keep their files.
-    The others are written from a stored copy by one dynamic partition overwrite; a
-    refresh that failed can be repeated.
+    The others change at once, with one commit at the end.
     """
-    spark = lake.spark
-    current = lake.current_gold()
-    if current is None:
+    if not lake.gold.exists():
         raise FileNotFoundError("refresh needs a built gold table")
     micros = F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME))
     ticks = rolling.with_event_time(bronze.select(*TICK_FIELDS, is_new.alias("_new"))).withColumn("_us", micros)
@@ -141,10 +146,10 @@ def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
     of_symbol = F.col("symbol").eqNullSafe(F.col("_symbol"))
 
     affected = ticks.join(ranges, of_symbol).where(F.col("_us") >= F.col("_read_from"))
-    metrics = rolling.rolling_metrics(affected.drop("_symbol"), rows_hint=rows_hint)
+    metrics = rolling.rolling_metrics(affected.drop("_symbol"), rows_hint=rows_hint, position=serving.SERIES_POSITION)
     fresh = cut_lineage(with_date(metrics.where(F.col("_us") >= F.col("_since")).withColumn(
-        "computed_at", _clock(clock))).select(*GOLD.names))
-    old = lake.read_gold().join(ranges, of_symbol, "left").withColumn(
+        "computed_at", _clock(clock))).select(*GOLD_STORED.names))
+    old = lake.gold.read("gold", GOLD_STORED).join(ranges, of_symbol, "left").withColumn(
         "_redone", F.coalesce(micros >= F.col("_since"), F.lit(False)))
 
     # Equal sets of rows cancel out in count and in the sum of their hashes.
@@ -153,19 +158,16 @@ def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
         old.where("_redone").select("date", -row_hash, F.lit(-1)))
     changed = cut_lineage(both.groupBy("date").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
                           .where("n != 0 OR h != 0").select(F.col("date").alias("_date")))
-    rows = fresh.unionByName(old.where("NOT _redone").select(*GOLD.names))
-    replacement = cut_lineage(rows.join(changed, F.col("date").eqNullSafe(F.col("_date")), "left_semi"))
-
-    counts = {r["date"]: r["count"] for r in replacement.groupBy("date").count().collect()}
-    dates = [r[0] for r in changed.collect()]
-    (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(current))
-    for date in set(dates) - set(counts):
-        # A dynamic overwrite leaves partitions without new rows as they are.
-        folder = f"{current}/date={date or '__HIVE_DEFAULT_PARTITION__'}"
-        replacement.drop("date").limit(0).write.mode("overwrite").parquet(folder)
-    log.info("gold refresh %s: rewrote %d dates, %d rows", current, len(dates), sum(counts.values()))
-    return RefreshReport(current, sorted(dates, key=lambda d: (d is not None, d)), sum(counts.values()))
+    rows = fresh.unionByName(old.where("NOT _redone").select(*GOLD_STORED.names))
+    dates = sorted((r[0] for r in changed.collect()), key=lambda d: (d is not None, d))
+    if not dates:
+        return RefreshReport([], 0)
+    replacement = rows.join(changed, F.col("date").eqNullSafe(F.col("_date")), "left_semi")
+    written = lake.gold.write("gold", replacement)
+    _commit_gold(lake, written, [folder_date(d) for d in dates])
+    count = lake.gold.read("gold", GOLD, written.values()).count()
+    log.info("gold refresh: rewrote %d dates, %d rows", len(dates), count)
+    return RefreshReport(dates, count)
 
 
 def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,

@@ -2,14 +2,12 @@
 
 ::
 
-    <root>/bronze/raw/<run id>/part-*.parquet      one folder per bronze run
-    <root>/gold/<version>/date=YYYY-MM-DD/*.parquet one folder per gold build
+    <root>/bronze/raw/<run id>/part-*.parquet   one folder per bronze run
+    <root>/gold/                                gold and the tables served from it, by date
 
-Bronze is append-only: a run writes a new folder and never touches earlier
-ones. Each full gold build writes a new version folder; readers take the
-newest version whose ``_SUCCESS`` marker exists, so a failed build leaves the
-previous gold readable. Incremental refreshes rewrite date partitions inside
-the current version.
+Bronze is append-only: a run writes a new folder and never touches earlier ones. Gold is
+replaced by date, see :mod:`ticklake.sources.dated`: a build or refresh that fails leaves
+the gold before it whole.
 """
 
 from __future__ import annotations
@@ -20,52 +18,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake import schemas
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``, sorted; none if it doesn't exist."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+from ticklake.sources.dated import DatedTables
+from ticklake.sources.files import child_dirs, path_exists
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str):
+    """``serving`` makes gold jobs keep the tables that dashboards are served from."""
+
+    def __init__(self, spark: SparkSession, root: str, serving: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.serving = serving
+        self.gold = DatedTables(spark, f"{self.root}/gold")
 
     @property
     def bronze_root(self) -> str:
         return f"{self.root}/bronze/raw"
 
-    @property
-    def gold_root(self) -> str:
-        return f"{self.root}/gold"
-
-    def exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
-
-    def child_dirs(self, path: str) -> list[str]:
-        return child_dirs(self.spark, path)
-
     # -- bronze --------------------------------------------------------------
     def new_run_dir(self) -> str:
         return f"{self.bronze_root}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def run_dirs(self) -> list[str]:
         """Folders of the runs that were written to their end."""
-        runs = [f"{self.bronze_root}/{d}" for d in self.child_dirs(self.bronze_root)]
-        return [run for run in runs if self.exists(f"{run}/_SUCCESS")]
+        runs = [f"{self.bronze_root}/{d}" for d in child_dirs(self.spark, self.bronze_root)]
+        return [run for run in runs if path_exists(self.spark, f"{run}/_SUCCESS")]
 
     def read_bronze(self, *extra_paths: str) -> DataFrame:
         """Every landed run folder, plus any extra bronze paths, as one table."""
@@ -75,19 +52,7 @@ class Lake:
         return self.spark.read.schema(schemas.BRONZE).parquet(*paths)
 
     # -- gold ------------------------------------------------------------------
-    def new_gold_version(self) -> str:
-        return f"{self.gold_root}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-    def current_gold(self) -> str | None:
-        versions = [d for d in self.child_dirs(self.gold_root) if d.startswith("v")]
-        for v in reversed(versions):
-            path = f"{self.gold_root}/{v}"
-            if self.exists(f"{path}/_SUCCESS"):
-                return path
-        return None
-
     def read_gold(self) -> DataFrame:
-        path = self.current_gold()
-        if path is None:
-            raise FileNotFoundError(f"no committed gold under {self.gold_root}")
-        return self.spark.read.schema(schemas.GOLD).parquet(path)
+        if not self.gold.exists():
+            raise FileNotFoundError(f"no committed gold under {self.gold.root}")
+        return self.gold.read("gold", schemas.GOLD)

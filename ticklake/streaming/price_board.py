@@ -25,7 +25,7 @@ from ticklake.functions.exact import is_finite
 from ticklake.operators.decode import decode_messages, with_tick_time
 from ticklake.operators.rolling import GOLD_PRECEDING
 from ticklake.session import ship_code_to_workers, use_utc, work_dir
-from ticklake.sources.lake import child_dirs, path_exists
+from ticklake.sources.files import child_dirs, path_exists
 from ticklake.sources.topic import Topic, read_stream
 
 BOARD = ("symbol string, timestamp string, ts timestamp, price double, moving_average double, "
