@@ -8,8 +8,6 @@ set aside for inspection.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +29,12 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _object(text: Column, fields: tuple[str, ...], build: Callable[[Column], Column]) -> Column:
-    """``build`` applied to the JSON object that ``text`` holds, or to null.
+def _object(text: Column, fields: tuple[str, ...]) -> Column:
+    """An array of one element: the fields of the JSON object that ``text`` holds, or null.
 
     Spark stops reading at an object's closing brace. The text is therefore parsed
     as the first of two array elements, so anything after the brace breaks the array
     or moves its second element. Fields are VARIANT, which keeps their JSON type.
-    ``build`` runs inside a higher-order function: the payload is parsed once even
-    where the optimizer copies the expression into a filter.
     """
     columns = ", ".join(f"{f}: VARIANT" for f in fields)
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')),
@@ -48,7 +44,16 @@ def _object(text: Column, fields: tuple[str, ...], build: Callable[[Column], Col
         whole = (F.size(p) == 2) & F.get(p, F.lit(1))[_END]
         return F.when(whole, F.get(p, F.lit(0)))
 
-    return F.transform(F.transform(F.array(parsed), first), build)[0]
+    return F.transform(F.array(parsed), first)
+
+
+def _with_object(df: DataFrame, text: Column, fields: tuple[str, ...], keep: list[str]) -> DataFrame:
+    """``keep``, the text as ``_text`` and its object as ``_object``.
+
+    ``explode`` makes one row of each message. The optimizer moves no filter on its
+    output below it, so every payload is parsed once, whatever is asked of the fields.
+    """
+    return df.select(*keep, text.alias("_text"), F.explode(_object(text, fields)).alias("_object"))
 
 
 def _kind(v: Column) -> Column:
@@ -60,6 +65,21 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGERS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
+_TICK = {"timestamp": ("string", lambda k: k == "STRING"), "symbol": ("string", lambda k: k == "STRING"),
+         "price": ("double", _is_number), "quantity": ("double", _is_number),
+         "trade_id": ("bigint", lambda k: k.isin(*_INTEGERS))}
+
+
+def _tick(p: Column, text: Column) -> list[Column]:
+    """The five tick fields and ``corrupt`` from a parsed object and its text."""
+    values, corrupt = [], p.isNull() & (F.length(text) > 0)
+    for name, (target, fits) in _TICK.items():
+        kind = _kind(p[name])
+        values.append(F.when(fits(kind), F.try_variant_get(p[name], "$", target)).alias(name))
+        corrupt = corrupt | ~(fits(kind) | (kind == "VOID"))
+    return [*values, F.coalesce(corrupt, F.lit(False)).alias("corrupt")]
+
+
 def parse_tick(text: Column) -> Column:
     """Parse tick JSON text into a struct of the five fields and ``corrupt``.
 
@@ -67,24 +87,13 @@ def parse_tick(text: Column) -> Column:
     present field has the wrong JSON type; false for null, empty or ``{}``
     text and for well-typed objects, whatever keys are missing.
     """
-    checks = {"timestamp": ("string", lambda k: k == "STRING"), "symbol": ("string", lambda k: k == "STRING"),
-              "price": ("double", _is_number), "quantity": ("double", _is_number),
-              "trade_id": ("bigint", lambda k: k.isin(*_INTEGERS))}
-
-    def build(p: Column) -> Column:
-        values, corrupt = [], p.isNull() & (F.length(text) > 0)
-        for name, (target, fits) in checks.items():
-            kind = _kind(p[name])
-            values.append(F.when(fits(kind), F.try_variant_get(p[name], "$", target)).alias(name))
-            corrupt = corrupt | ~(fits(kind) | (kind == "VOID"))
-        return F.struct(*values, F.coalesce(corrupt, F.lit(False)).alias("corrupt"))
-
-    return _object(text, tuple(checks), build)
+    return F.struct(*_tick(_object(text, tuple(_TICK))[0], text))
 
 
 def decode_ticks(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns, the five tick fields and ``corrupt`` of each payload."""
-    return df.select(*keep, parse_tick(payload_text(F.col(value))).alias("_tick")).select(*keep, "_tick.*")
+    """``keep`` columns, the five tick fields and ``corrupt`` of each payload, see :func:`parse_tick`."""
+    parsed = _with_object(df, payload_text(F.col(value)), tuple(_TICK), keep)
+    return parsed.select(*keep, *_tick(F.col("_object"), F.col("_text")))
 
 
 def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Column,
@@ -103,12 +112,12 @@ def encode_tick(timestamp: Column, symbol: Column, price: Column, quantity: Colu
     return F.encode(bare, "UTF-8")
 
 
-def _number(v: Column) -> Column:
-    """The number that a JSON number or a text holds, else null."""
-    text = F.try_variant_get(v, "$", "string")
+def _number(kind: str, value: str) -> Column:
+    """The number that a JSON number or a text holds, else null; its JSON type and VARIANT are given."""
+    text = F.try_variant_get(value, "$", "string")
     readable = text.rlike(DECIMAL_TEXT) | text.rlike(SPECIAL_NUMBER_TEXT)
     from_text = F.when(readable, F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
-    return F.when(_is_number(_kind(v)), F.try_variant_get(v, "$", "double")).when(_kind(v) == "STRING", from_text)
+    return F.when(_is_number(F.col(kind)), F.try_variant_get(value, "$", "double")).when(F.col(kind) == "STRING", from_text)
 
 
 def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
@@ -117,16 +126,19 @@ def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     a usable trade, else the first of ``empty``, ``not_json``,
     ``missing_field`` and ``bad_number`` that applies.
     """
-    text = F.col(value)
-
-    def build(p: Column) -> Column:
-        price, quantity = _number(p["p"]), _number(p["q"])
-        trade_id = F.when(_kind(p["t"]).isin(*_INTEGERS), F.try_variant_get(p["t"], "$", "bigint"))
-        missing = (_kind(p["p"]) == "VOID") | (_kind(p["q"]) == "VOID") | (_kind(p["t"]) == "VOID")
-        unread = price.isNull() | quantity.isNull() | trade_id.isNull()
-        reason = (F.when(text.isNull() | text.rlike(r"^\s*$"), "empty").when(p.isNull(), "not_json")
-                  .when(missing, "missing_field").when(unread, "bad_number"))
-        return F.struct(*(F.when(~unread, c).alias(name) for c, name in
-                          ((price, "price"), (quantity, "quantity"), (trade_id, "trade_id"))), reason.alias("reason"))
-
-    return df.select(*keep, _object(text, ("p", "q", "t"), build).alias("_trade")).select(*keep, "_trade.*")
+    keys = ("p", "q", "t")
+    typed = _with_object(df, F.col(value), keys, keep).select(
+        *keep, "_text", "_object", *(F.col("_object")[k].alias(f"_{k}") for k in keys),
+        *(_kind(F.col("_object")[k]).alias(f"_{k}_kind") for k in keys))
+    trade_id = F.when(F.col("_t_kind").isin(*_INTEGERS), F.try_variant_get("_t", "$", "bigint"))
+    read = {"price": _number("_p_kind", "_p"), "quantity": _number("_q_kind", "_q"), "trade_id": trade_id}
+    missing = (F.col("_p_kind") == "VOID") | (F.col("_q_kind") == "VOID") | (F.col("_t_kind") == "VOID")
+    # Several fields need each number and the reason: a second explode keeps them computed once.
+    numbers = typed.select(*keep, F.explode(F.array(F.struct(
+        *(c.alias(name) for name, c in read.items()), missing.alias("missing"), F.col("_object").isNull().alias("not_json"),
+        (F.col("_text").isNull() | F.col("_text").rlike(r"^\s*$")).alias("empty")))).alias("_trade"))
+    trade = F.col("_trade")
+    unread = trade["price"].isNull() | trade["quantity"].isNull() | trade["trade_id"].isNull()
+    reason = (F.when(trade["empty"], "empty").when(trade["not_json"], "not_json")
+              .when(trade["missing"], "missing_field").when(unread, "bad_number"))
+    return numbers.select(*keep, *(F.when(~unread, trade[name]).alias(name) for name in read), reason.alias("reason"))

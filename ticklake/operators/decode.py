@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.decode import (decode_ticks, decode_trades, encode_tick, parse_tick,
-                                       payload_text)
+from ticklake.functions.decode import decode_ticks, decode_trades, encode_tick
 from ticklake.functions.timeparse import event_time, iso_micros, utc_date
 from ticklake.schemas import TICK_FIELDS
 
@@ -82,9 +81,3 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         encode_tick(*[F.col(f) for f in TICK_FIELDS]).alias("value"),
     )
-
-
-def payload_fields(value: Column) -> list[Column]:
-    """The five tick fields read back from a payload column."""
-    t = parse_tick(payload_text(value))
-    return [t[f].alias(f) for f in TICK_FIELDS]

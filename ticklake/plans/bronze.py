@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.exact import is_finite
-from ticklake.functions.decode import encode_tick
+from ticklake.functions.decode import decode_ticks, encode_tick
 from ticklake.operators import bronze, decode
-from ticklake.operators.decode import payload_fields
 from ticklake.schemas import TICK_FIELDS
 from ticklake.session import use_utc
 from ticklake.sources.tables import read_bronze, read_messages
@@ -109,4 +108,4 @@ def tick_payload_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = read_bronze(spark, tables_dir)
     msgs = b.select(F.lit(None).cast("binary").alias("key"),
                     encode_tick(*[F.col(f) for f in TICK_FIELDS]).alias("value"))
-    return msgs.select("key", "value", *payload_fields(F.col("value")))
+    return decode_ticks(msgs, "value", ["key", "value"]).drop("corrupt")

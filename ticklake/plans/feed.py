@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.decode import decode_ticks
 from ticklake.operators import decode
 from ticklake.session import use_utc, work_dir
 from ticklake.sources.tables import read_feed, read_instruments
@@ -84,4 +85,4 @@ def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic(name="trade-ticks", folder=f"{root}/topic")
     run_producer(_normalized(spark, tables_dir), topic, f"{root}/quarantine")
     published = read_batch(spark, topic)
-    return published.select(*decode.payload_fields(F.col("value")))
+    return decode_ticks(published, "value", []).drop("corrupt")
