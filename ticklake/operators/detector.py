@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.exact import exact_price, is_finite, rounded_mean, running_total
 from ticklake.functions.text import ALERT_SUBJECT, alert_message, status_line
-from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket
+from ticklake.operators.series import DEFAULT_IDS_PER_BUCKET, series_frame, time_bucket, time_then_id_bucket
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ def score_ticks(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     alert text)."""
     if order is None:
         order = tick_order()
-        bucket = bucket if bucket is not None else time_then_id_bucket(F.col("ts"),
-                                                                       F.col("trade_id"))
+        position = F.struct("partition", F.floor(F.col("offset") / DEFAULT_IDS_PER_BUCKET))
+        bucket = bucket if bucket is not None else time_then_id_bucket(F.col("ts"), F.col("trade_id"), then=position)
     order = list(order)
     bucket = bucket if bucket is not None else time_bucket(F.col("ts"))
     valid = ticks.where(is_finite(F.col("price")))

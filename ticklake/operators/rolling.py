@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.exact import exact_price, rounded_difference, rounded_mean, running_total
 from ticklake.functions.timeparse import event_time
-from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket
+from ticklake.operators.series import series_frame, time_bucket, time_then_id_bucket, whole_part
 
 # Frame of the gold metrics: the row and the 100 rows before it.
 GOLD_PRECEDING = 100
@@ -74,11 +74,13 @@ def rolling_metrics(ticks: DataFrame, keys: Sequence[str] = ("symbol",),
     duplicates.
     """
     # Keyed series order by time, then trade id; one series puts symbol between.
-    bucket = (time_then_id_bucket(F.col("ts"), F.col("trade_id")) if keys
+    bucket = (time_then_id_bucket(F.col("ts"), F.col("trade_id"), then=whole_part(F.col("price"))) if keys
               else time_bucket(F.col("ts")))
+    # Undecodable messages all land as the same empty row.
+    repeated = F.col("ts").isNull() & F.col("trade_id").isNull() if keys else None
     sf = series_frame(ticks, keys, gold_order(keyed=bool(keys)), halo=preceding,
                       bucket=bucket, chunk_rows=chunk_rows,
-                      rows_hint=rows_hint)
+                      rows_hint=rows_hint, repeated=repeated)
     w = sf.window
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     price = F.col("price")

@@ -38,6 +38,8 @@ DEFAULT_BUCKET_MICROS = 1_000_000
 _NULL_BUCKET = -(2**62)
 # Trade ids per bucket among rows without a time.
 DEFAULT_IDS_PER_BUCKET = 10_000
+# Copies of a repeated row that one task writes out.
+COPIES_PER_TASK = 100_000
 
 
 @dataclass
@@ -77,25 +79,44 @@ def _key_names(keys: Sequence[str]) -> list[str]:
 
 
 def series_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    bucket: Column) -> DataFrame:
+                    bucket: Column, repeated: Column | None = None) -> DataFrame:
     """Add ``_idx``, each row's 0-based position in its series.
 
     Rows are numbered inside (key, bucket) groups and offset by the running
     total of earlier buckets, so no task ever holds more than one bucket of
     one series. Helper columns ``_kn*``, ``_kv*``, ``_bucket`` and ``_start``
     are left for the caller to drop.
+
+    ``repeated`` marks whole buckets in which many rows may be equal, such as ticks
+    without time and id. Equal rows are counted, numbered as one and copied again
+    afterwards: a flood of them is neither sorted nor held by one task.
     """
     key_names = _key_names(keys)
+    of_bucket = [*key_names, "_bucket"]
     rows = df.select("*", *_key_columns(df, keys), bucket.alias("_bucket"))
-    counts = rows.groupBy(*key_names, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    runs = None
+    if repeated is not None:
+        is_repeated = F.coalesce(repeated, F.lit(False))
+        runs = rows.where(is_repeated).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        rows = rows.where(~is_repeated)
+    counts = rows.groupBy(*of_bucket).agg(F.count(F.lit(1)).alias("_n"))
+    if runs is not None:
+        counts = counts.union(runs.groupBy(*of_bucket).agg(F.sum("_copies")))
     before = Window.partitionBy(*key_names).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    starts = counts.select(*key_names, "_bucket",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    numbered = rows.join(starts, on=[*key_names, "_bucket"], how="inner")
-    in_bucket = Window.partitionBy(*key_names, "_bucket").orderBy(*order)
+    starts = counts.select(*of_bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    in_bucket = Window.partitionBy(*of_bucket).orderBy(*order)
     idx = F.col("_start") + F.row_number().over(in_bucket) - F.lit(1)
-    return numbered.withColumn("_idx", idx.cast("long"))
+    numbered = rows.join(starts, on=of_bucket, how="inner").withColumn("_idx", idx.cast("long"))
+    if runs is None:
+        return numbered
+    copies = F.col("_copies")
+    first = F.col("_start") + F.sum(copies).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - copies
+    parts = runs.join(starts, on=of_bucket, how="inner").withColumn("_first", first).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(COPIES_PER_TASK).cast("long"))))
+    copied = parts.repartition("_first", "_from").withColumn(
+        "_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + COPIES_PER_TASK, copies) - 1)))
+    return numbered.unionByName(copied.withColumn("_idx", F.col("_first") + F.col("_copy")).select(*numbered.columns))
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -153,23 +174,35 @@ def time_bucket(ts: Column, width_micros: int = DEFAULT_BUCKET_MICROS) -> Column
 
 def time_then_id_bucket(ts: Column, trade_id: Column,
                         width_micros: int = DEFAULT_BUCKET_MICROS,
-                        ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET) -> Column:
+                        ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET, then: Column | None = None) -> Column:
     """Bucket for series ordered by time, then trade id: the time bucket, and
     for rows without a time (which all sort first) ranges of trade ids, so
-    even a flood of unparsable times is numbered in many small groups."""
+    even a flood of unparsable times is numbered in many small groups.
+
+    ``then`` divides rows without both; it must not fall along the rest of the order.
+    """
     by_id = F.when(ts.isNull(), F.floor(trade_id / F.lit(ids_per_bucket)))
-    return F.struct(time_bucket(ts, width_micros).alias("t"), by_id.alias("i"))
+    fields = [time_bucket(ts, width_micros).alias("t"), by_id.alias("i")]
+    if then is not None:
+        fields.append(F.when(ts.isNull() & trade_id.isNull(), then).alias("r"))
+    return F.struct(*fields)
+
+
+def whole_part(x: Column) -> Column:
+    """A coarse bucket of numbers; NaN, which sorts last, has the last one."""
+    return F.when(F.isnan(x), F.lit(2**63 - 1)).otherwise(F.floor(x))
 
 
 def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], halo: int,
                  bucket: Column | None = None, chunk_rows: int | str | None = "auto",
-                 rows_hint: int | None = None) -> SeriesFrame:
+                 rows_hint: int | None = None, repeated: Column | None = None) -> SeriesFrame:
     """Prepare ``df`` for row-frame windows of up to ``halo`` preceding rows.
 
     ``keys`` name the series (empty: one series), ``order`` orders rows within
     a series and ``bucket`` must be non-decreasing along ``order``. With
     ``chunk_rows=None`` the plain window over whole series is used; with
     ``"auto"`` the plain window is used only if every series is small enough.
+    ``repeated`` marks rows of which many may be equal, see :func:`series_position`.
     """
     chunk_rows = choose_chunking(df, keys, chunk_rows, halo, rows_hint)
     if chunk_rows is None:
@@ -180,7 +213,7 @@ def series_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ha
         raise ValueError("a monotone bucket expression is needed to chunk a series")
 
     key_names = _key_names(keys)
-    numbered = series_position(df, keys, order, bucket)
+    numbered = series_position(df, keys, order, bucket, repeated)
     chunk = F.floor(F.col("_idx") / F.lit(chunk_rows))
     numbered = numbered.withColumn("_chunk", chunk)
 
