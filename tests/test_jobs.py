@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ticklake.operators import bronze as bronze_ops
 from ticklake.operators import rolling
 from ticklake.plans import dashboard, gold, jobs, topic
 from ticklake.session import work_dir
@@ -63,14 +64,30 @@ def test_merging_a_run_again_changes_nothing(spark, data_root):
     root = work_dir(spark, "merge-test")
     b = read_bronze(spark, d)
     jobs.merge_runs(spark, b, f"{root}/t", f"{root}/q")
-    before = spark.read.parquet(f"{root}/t").count()
+    before = jobs.trade_table(spark, f"{root}/t").read().count()
     last = b.agg(F.max("ingestion_time")).first()[0]
     jobs.merge_runs(spark, b.where(F.col("ingestion_time") == F.lit(last)), f"{root}/t", f"{root}/q")
-    assert spark.read.parquet(f"{root}/t").count() == before
+    assert jobs.trade_table(spark, f"{root}/t").read().count() == before
     assert spark.read.parquet(f"{root}/q").where(
         F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()).count() == 0
 
 
+def test_merge_does_not_shuffle_the_merged_table(spark, data_root):
+    d = f"{data_root}/odd"
+    root = work_dir(spark, "merge-plan")
+    runs = read_bronze(spark, d)
+    jobs.merge_runs(spark, runs, f"{root}/t", f"{root}/q")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = bronze_ops.new_trades(runs, jobs.trade_table(spark, f"{root}/t").read())
+        table_side = new._jdf.queryExecution().executedPlan().toString().rsplit("+- Sort", 1)[1]
+        assert new.count() == 0
+        assert "Bucketed: true" in table_side and "Exchange" not in table_side
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_incremental_refresh_equals_full_rebuild(spark, data_root):
     d = sf_dir(data_root, "sf0.01")
     bronze = read_bronze(spark, d)

@@ -49,11 +49,9 @@ def first_in_run(run: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_r.{c}").alias(c) for c in BRONZE_COLUMNS])
 
 
-def new_trades(run: DataFrame, table: DataFrame | None) -> DataFrame:
+def new_trades(run: DataFrame, table: DataFrame) -> DataFrame:
     """Rows of a run whose trade key is not in the table yet, once per key."""
     candidates = first_in_run(run.where(_keyed(run)))
-    if table is None:
-        return candidates
     present = table.select("symbol", "trade_id")
     return candidates.join(present, on=["symbol", "trade_id"], how="left_anti")
 

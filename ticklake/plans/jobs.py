@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from ticklake.functions.timeparse import MICROS_PER_DAY, utc_date
 from ticklake.operators import bronze as bronze_ops
 from ticklake.operators import decode, rolling, serving
-from ticklake.schemas import GOLD, GOLD_STORED, TICK_FIELDS
+from ticklake.schemas import BRONZE, GOLD, GOLD_STORED, TICK_FIELDS
 from ticklake.session import cut_lineage, use_utc, work_dir
 from ticklake.sources.dated import folder_date
-from ticklake.sources.files import path_exists
+from ticklake.sources.keyed import KeyedTable
 from ticklake.sources.lake import Lake
 from ticklake.sources.tables import read_bronze, table_path, table_rows
 from ticklake.sources.topic import Topic, read_batch
@@ -170,6 +170,11 @@ def refresh_gold(lake: Lake, bronze: DataFrame, is_new: Column,
     return RefreshReport(dates, count)
 
 
+def trade_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The merged table: each trade once, found by symbol and trade id."""
+    return KeyedTable(spark, table_dir, BRONZE, ["symbol", "trade_id"])
+
+
 def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
                quarantine_dir: str) -> int:
     """Merge bronze runs one by one, oldest first, into a table keyed by
@@ -178,17 +183,18 @@ def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
     merge replaces. Returns the number of runs merged.
 
     Each merge reads the table's files as listed when it starts and appends
-    new files, so a run never sees its own inserts. The run list is one
-    timestamp per run, small enough to collect on the Spark driver.
+    new files, so a run never sees its own inserts. Only the run is shuffled: the
+    table's files are dealt out by key. The run list is one timestamp per run, small
+    enough to collect on the Spark driver.
     """
+    table = trade_table(spark, table_dir)
     runs = [r[0] for r in bronze.select(F.unix_micros("ingestion_time").alias("run"))
             .distinct().orderBy("run").collect()]
     for run_us in runs:
         run = bronze.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(run_us).cast("long")))
         (bronze_ops.null_key_rows(run).write.mode("overwrite")
          .parquet(f"{quarantine_dir}/run={run_us}"))
-        table = spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None
-        bronze_ops.new_trades(run, table).write.mode("append").parquet(table_dir)
+        table.append(bronze_ops.new_trades(run, table.read()))
     return len(runs)
 
 
@@ -227,5 +233,5 @@ def bronze_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every bronze run, oldest first, into a deduplicated tick table."""
     root = work_dir(spark, "merge")
     merge_runs(spark, read_bronze(spark, tables_dir), f"{root}/ticks", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/ticks").select(
+    return trade_table(spark, f"{root}/ticks").read().select(
         "symbol", "trade_id", "timestamp", "price", "quantity", "ingestion_time")
