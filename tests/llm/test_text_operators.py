@@ -102,6 +102,15 @@ def test_repeated_text(docs, empty, shard_bytes):
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+@pytest.mark.parametrize("slice_bytes", [70, 997])
+def test_repeated_text_in_small_slices(docs, monkeypatch, slice_bytes):
+    rows = lambda: sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeated_text.remove_repeated_text(docs).collect())
+    whole = rows()
+    monkeypatch.setattr(repeated_text, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(repeated_text, "SLICE_PIECES", 3)
+    assert rows() == whole
+
+
 def test_near_duplicates(docs, empty):
     got = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert [got[i].component_id for i in (0, 1, 2, 3, 4, 5, 6)] == [0, 1, 2, 3, 4, 4, 4]

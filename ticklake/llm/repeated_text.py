@@ -31,6 +31,9 @@ ANCHOR = 24
 CHOICES = LENGTH - ANCHOR + 1
 BLOCK_BYTES = 8_000_000
 SHARD_BYTES = 1_000_000
+# Blocks are worked through in slices, as some steps take 75 bytes of memory for one of text.
+SLICE_BYTES = 1_000_000
+SLICE_PIECES = 50_000
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -62,6 +65,18 @@ def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def cut(data: np.ndarray, lengths: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> Pieces:
     """All 50-byte windows inside the documents that lie one after another in ``data``."""
+    ends, found = np.cumsum(lengths), []
+    for begin in range(0, max(len(data) - LENGTH + 1, 1), SLICE_BYTES):
+        # Every slice holds the windows that start in it.
+        end = min(begin + SLICE_BYTES + LENGTH - 1, len(data))
+        low, high = np.searchsorted(ends, begin, "right"), np.searchsorted(ends, end - 1, "right") + 1
+        inside = np.minimum(ends[low:high], end) - np.maximum(ends[low:high] - lengths[low:high], begin)
+        pieces = _cut_slice(data[begin:end], inside, tables)
+        found.append(pieces._replace(start=pieces.start + begin, doc=pieces.doc + low))
+    return Pieces(*map(np.concatenate, zip(*found)))
+
+
+def _cut_slice(data: np.ndarray, lengths: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> Pieces:
     n = len(data)
     ends = np.cumsum(lengths)
     if n < LENGTH:
@@ -301,10 +316,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A copy within the block, in a later document than the first, goes whole.
         bits[ids[pieces.doc] > ids[pieces.doc[first]][same]] = -1
         change = np.zeros(len(data) + 1, np.int32)
-        window = stretches(pieces.start, pieces.windows)
-        gone = window[np.repeat(bits, pieces.windows) >> (window - np.repeat(pieces.start, pieces.windows)) & 1 > 0]
-        change[gone] += 1
-        change[gone + LENGTH] -= 1
+        hit = np.flatnonzero(bits)
+        for part in np.split(hit, range(SLICE_PIECES, len(hit), SLICE_PIECES)):
+            start, windows = pieces.start[part], pieces.windows[part]
+            window = stretches(start, windows)
+            gone = window[np.repeat(bits[part], windows) >> (window - np.repeat(start, windows)) & 1 > 0]
+            change[gone] += 1
+            change[gone + LENGTH] -= 1
         removed = np.cumsum(change[:-1]) > 0
         rows, begin = [], 0
         for doc_id, length in zip(ids.tolist(), lengths.tolist()):
