@@ -142,3 +142,14 @@ def decode_trades(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     reason = (F.when(trade["empty"], "empty").when(trade["not_json"], "not_json")
               .when(trade["missing"], "missing_field").when(unread, "bad_number"))
     return numbers.select(*keep, *(F.when(~unread, trade[name]).alias(name) for name in read), reason.alias("reason"))
+
+
+def decode_trade_time(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """``keep`` and ``traded_ms``, the exchange's trade time in epoch milliseconds (key ``T``).
+
+    Null where the message is no JSON object or holds no whole number from 0 to the end of year 9999.
+    """
+    time = F.col("_object")["T"]
+    millis = F.when(_kind(time).isin(*_INTEGERS), F.try_variant_get(time, "$", "bigint"))
+    return _with_object(df, F.col(value), ("T",), keep).select(
+        *keep, F.when(millis.between(0, 253_402_300_799_999), millis).alias("traded_ms"))

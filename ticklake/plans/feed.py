@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.decode import decode_ticks
+from ticklake.functions.decode import decode_ticks, decode_trade_time
+from ticklake.functions.timeparse import utc_date
 from ticklake.operators import decode
+from ticklake.operators.quantiles import exact_quantiles
 from ticklake.session import use_utc, work_dir
 from ticklake.sources.tables import read_feed, read_instruments
 from ticklake.sources.topic import Topic, publish, read_batch
@@ -50,6 +52,20 @@ SELECT strftime(timezone('UTC', c.received_at), '%Y-%m-%dT%H:%M:%S.%f') AS times
 FROM c LEFT JOIN instruments i ON c.stream = i.stream WHERE reason IS NULL"""
 
 
+# Delay of each trade message from the exchange to the collector, per feed and day.
+FEED_LATENCY_SQL = """
+WITH j AS (SELECT received_at, stream, value, try_cast(value AS JSON) AS js FROM feed_trades),
+m AS (SELECT stream, value, min(received_at) AS received_at, any_value(try_cast(json_extract_string(js, '$.T') AS BIGINT)) AS ms
+      FROM j WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.T') IN ('UBIGINT', 'BIGINT') GROUP BY stream, value),
+d AS (SELECT stream, CAST(make_timestamp(ms * 1000) AS DATE) AS date, epoch_us(received_at) - ms * 1000 AS delay
+      FROM m WHERE ms BETWEEN 0 AND 253402300799999),
+r AS (SELECT *, row_number() OVER (PARTITION BY stream, date ORDER BY delay) AS rank,
+             count(*) OVER (PARTITION BY stream, date) AS n FROM d)
+SELECT stream, date, max(n) AS trades, min(delay) FILTER (rank * 2 >= n) AS median_us,
+       min(delay) FILTER (rank * 100 >= n * 99) AS p99_us, max(delay) AS max_us
+FROM r GROUP BY stream, date"""
+
+
 def _normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return decode.normalize_trades(read_feed(spark, tables_dir),
@@ -86,3 +102,21 @@ def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_producer(_normalized(spark, tables_dir), topic, f"{root}/quarantine")
     published = read_batch(spark, topic)
     return decode_ticks(published, "value", []).drop("corrupt")
+
+
+def feed_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late trades reach the collector: typical and greatest delays per feed and trade date.
+
+    Ticks carry the time of receipt, so each delay shifts a price in time. A replayed
+    message counts once, at its first receipt.
+    """
+    use_utc(spark)
+    # Messages are told apart by a digest, which is all of them that is shuffled.
+    digest = F.unhex(F.sha2("value", 256))
+    feed = read_feed(spark, tables_dir).withColumn("digest", digest)
+    trades = decode_trade_time(feed, "value", ["stream", "digest", "received_at"]).where("traded_ms is not null")
+    first = trades.groupBy("stream", "digest", "traded_ms").agg(F.min("received_at").alias("received_at"))
+    delays = first.select("stream", utc_date(F.timestamp_millis("traded_ms")).alias("date"),
+                          (F.unix_micros("received_at") - F.col("traded_ms") * 1000).alias("delay"))
+    found = exact_quantiles(delays, ["stream", "date"], "delay", {"median_us": 50, "p99_us": 99, "max_us": 100})
+    return found.withColumnRenamed("n", "trades")
