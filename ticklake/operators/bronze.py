@@ -56,6 +56,26 @@ def new_trades(run: DataFrame, table: DataFrame) -> DataFrame:
     return candidates.join(present, on=["symbol", "trade_id"], how="left_anti")
 
 
+def _same_symbol(symbol: Column) -> Column:
+    """Symbols as they are compared between feed and lake: without outer spaces, a-z as A-Z."""
+    small = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(F.trim(symbol), small, small.upper())
+
+
+def missing_trades(trades: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Of the feed's trades those that no bronze row holds, once per symbol and trade id.
+
+    ``trades`` has the tick fields and ``received_at``. Of several messages of a trade the
+    one received first counts, then the lowest price and quantity.
+    """
+    landed = bronze.select(_same_symbol(F.col("symbol")).alias("_symbol"), "trade_id")
+    lost = trades.where(_keyed(trades)).withColumn("_symbol", _same_symbol(F.col("symbol"))).join(
+        landed, ["_symbol", "trade_id"], "left_anti")
+    first = F.min_by(F.struct("timestamp", "price", "quantity"), F.struct("received_at", "price", "quantity"))
+    return lost.groupBy("symbol", "trade_id").agg(first.alias("_t")).select(
+        "_t.timestamp", "symbol", "_t.price", "_t.quantity", "trade_id")
+
+
 def null_key_rows(run: DataFrame) -> DataFrame:
     return run.where(~_keyed(run)).select(*BRONZE_COLUMNS)
 

@@ -77,6 +77,18 @@ def ingest_run(spark: SparkSession, topic: Topic, lake: Lake,
     return IngestReport(run_dir, read, partitions)
 
 
+def backfill_run(lake: Lake, trades: DataFrame, bronze: DataFrame | None = None, clock: dt.datetime | None = None) -> str:
+    """Repair job: land the feed's trades that no run holds as a new run; return its folder.
+
+    ``bronze`` is all that landed so far, by default the lake's runs. Earlier runs stay as
+    they are. A second run of the job finds nothing missing and lands an empty run.
+    """
+    missing = bronze_ops.missing_trades(trades, lake.read_bronze() if bronze is None else bronze)
+    run_dir = lake.new_run_dir()
+    missing.withColumn("ingestion_time", _clock(clock)).write.mode("errorifexists").parquet(run_dir)
+    return run_dir
+
+
 def with_date(gold: DataFrame) -> DataFrame:
     return gold.withColumn("date", utc_date(F.col("ts")))
 
