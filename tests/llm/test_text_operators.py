@@ -66,6 +66,29 @@ def test_decontamination(spark, docs, empty):
     assert decontaminate.remove_contaminated(docs, items.limit(0)).count() == len(TEXTS)
 
 
+def test_longest_benchmark_match(spark, monkeypatch):
+    """A long copy counts in full, and a clean document reads 0 beside it. The texts are made up."""
+    item = [f"w{i % 90}x{i // 7}" for i in range(300)]
+    rows = [(1, " ".join(["own", "words", *item[20:170], "end"])), (2, " ".join([*item[:5], "clean"])),
+            (3, " ".join([*item[:12], "other", *item[200:260], *item[3:50]])), (4, None), (5, " ".join(item * 2))]
+    items = spark.createDataFrame([("a", " ".join(item)), ("b", " ".join(item[:230])), ("c", "")], "item_id string, text string")
+
+    def longest(text):
+        own = (text or "").split()
+        lengths = [next((k for k in range(len(own) - i) if j + k >= len(item) or own[i + k] != item[j + k]), len(own) - i)
+                   for i in range(len(own)) for j in range(len(item))]
+        return max([n for n in lengths if n >= 10], default=0)
+
+    for block_bytes in (decontaminate.TEST_BLOCK_BYTES, 700):
+        monkeypatch.setattr(decontaminate, "TEST_BLOCK_BYTES", block_bytes)
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: r for r in decontaminate.find_contamination(docs, items).collect()}
+        assert {i: r.longest_match for i, r in got.items()} == {i: longest(t) for i, t in rows}
+        assert [tuple(s) for s in got[1].stretches] == [(2, 150)] and not got[2].stretches
+        assert [tuple(s) for s in got[3].stretches] == [(0, 12), (13, 107)]
+        assert [r.doc_id for r in decontaminate.remove_contaminated(docs, items).collect()] == [2, 4]
+
+
 def test_tokens_and_packing(docs, empty):
     vocabulary = read_vocabulary()
     tokenizer = load_tokenizer(vocabulary)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import map_batches
+from ticklake.llm.batches import map_batches, stored
 from ticklake.llm.suffixes import suffix_array
 from ticklake.llm.words import ALPHANUMERIC, words_of
 from ticklake.sources.tables import read_table
@@ -27,72 +27,87 @@ from ticklake.sources.tables import read_table
 WINDOW_WORDS = 10
 SHARD_WORDS = 4_000_000
 TEST_BLOCK_BYTES = 16_000_000
-REPORT = "doc_id long, text binary, n_words long, hit binary, n_hit long, items array<string>, longest_match long"
+COMPARED_WORDS = 16
+REPORT = ("doc_id long, text binary, n_words long, hit binary, n_hit long, items array<string>, longest_match long,"
+          " stretches array<struct<first_word: long, n_words: long>>")
+STRETCHES = pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())]))
 
 
 class TestSuite(NamedTuple):
-    """A block of test items, their words as numbers from 1."""
+    """A block of test items, their words as numbers from 1 in one array, a 0 after each item."""
 
     vocabulary: dict[bytes, int]
-    windows: np.ndarray  # distinct windows, a row each, padded with 0
-    lengths: np.ndarray
+    words: np.ndarray
+    suffixes: np.ndarray  # where each suffix of an item starts, in the suffixes' order
+    suffix_lengths: np.ndarray
+    windows: np.ndarray  # where each distinct window starts
+    window_lengths: np.ndarray
     item_ids: list[list[str]]  # of each window
-    suffixes: np.ndarray  # every suffix of every item, a row each, padded with 0
 
 
 def prepare(items: list[tuple[str | None, bytes | None]], window: int) -> TestSuite:
     vocabulary: dict[bytes, int] = {}
-    owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
-    suffixes: set[tuple[int, ...]] = set()
+    owners: dict[tuple[int, ...], tuple[int, set[str]]] = {}
+    numbers: dict[tuple[int, ...], int] = {}  # equal items are held once
+    size = 0
     for item_id, text in items:
         ids = tuple(vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text or b"", ALPHANUMERIC))
+        if ids not in numbers:
+            numbers[ids] = size
+            size += len(ids) + 1
         for start in range(max(1, len(ids) - window + 1) if ids else 0):
-            owners[ids[start:start + window]] |= {item_id} - {None}
-        suffixes |= {ids[i:i + 8 * window] for i in range(len(ids))}
-
-    def table(rows: list[tuple[int, ...]]) -> np.ndarray:
-        out = np.zeros((len(rows), max(map(len, rows), default=0)), np.int32)
-        for i, row in enumerate(rows):
-            out[i, :len(row)] = row
-        return out
-
-    return TestSuite(vocabulary, table(list(owners)), np.array([len(w) for w in owners], np.int64),
-                     [sorted(x) for x in owners.values()], table(sorted(suffixes)))
-
-
-def lower_bound(text: np.ndarray, order: np.ndarray, rows: np.ndarray, lengths: np.ndarray, after: bool) -> np.ndarray:
-    """Where each row of words belongs among the ordered suffixes of ``text``, before
-    or after those that begin with it. ``text`` ends in a row's length of zeros."""
-    low, high = np.zeros(len(rows), np.int64), np.full(len(rows), len(order), np.int64)
-    columns = np.arange(rows.shape[1])
-    inside = columns < lengths[:, None]
-    every = np.arange(len(rows))
+            owners.setdefault(ids[start:start + window], (numbers[ids] + start, set()))[1].update({item_id} - {None})
+    words = np.fromiter((i for ids in numbers for i in (*ids, 0)), np.int32, size)
+    ends = np.flatnonzero(words == 0)
+    suffixes = suffix_array(words, max(map(len, numbers), default=0))[len(ends):]
+    return TestSuite(vocabulary, words, suffixes, ends[np.searchsorted(ends, suffixes)] - suffixes,
+                     np.array([at for at, _ in owners.values()], np.int64), np.array([len(w) for w in owners], np.int64),
+                     [sorted(x) for _, x in owners.values()])
+
+
+def common_words(text: np.ndarray, at: np.ndarray, words: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many words are equal from ``at`` in ``text`` and ``starts`` in ``words`` on, up to ``most``."""
+    same = np.zeros(len(at), np.int64)
+    going = np.arange(len(at))
+    columns = np.arange(COMPARED_WORDS)
+    while len(going):
+        done = same[going, None] + columns
+        equal = ((text[np.minimum(at[going, None] + done, len(text) - 1)]
+                  == words[np.minimum(starts[going, None] + done, len(words) - 1)]) & (done < most[going, None]))
+        more = np.logical_and.accumulate(equal, axis=1).sum(1)
+        same[going] += more
+        going = going[more == COMPARED_WORDS]
+    return same
+
+
+def lower_bound(text: np.ndarray, order: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                after: bool) -> np.ndarray:
+    """Where each stretch of ``words`` belongs among the ordered suffixes of ``text``, before
+    or after those that begin with it. ``text`` ends in a 0."""
+    low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order), np.int64)
     for _ in range(len(order).bit_length()):
         middle = np.minimum((low + high) // 2, len(order) - 1)
-        found = text[order[middle][:, None] + columns]
-        differs = (found != rows) & inside
-        at = differs.argmax(1)
-        right = np.where(differs[every, at], found[every, at] < rows[every, at], after) & (low < high)
+        same = common_words(text, order[middle], words, starts, lengths)
+        smaller = text[order[middle] + np.minimum(same, lengths - 1)] < words[starts + np.minimum(same, lengths - 1)]
+        right = np.where(same < lengths, smaller, after) & (low < high)
         high = np.where(right | (low >= high), high, middle)
         low = np.where(right, middle + 1, low)
     return low
 
 
-def longest_matches(text: np.ndarray, order: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+def longest_matches(text: np.ndarray, order: np.ndarray, tests: TestSuite) -> np.ndarray:
     """For each ordered suffix of ``text`` the longest prefix that some test suffix shares.
 
     The best partner is one of the two test suffixes between which it sorts.
     """
-    width = suffixes.shape[1]
-    columns = np.arange(width)
-    places = lower_bound(text, order, suffixes, (suffixes > 0).sum(1), after=False)
+    starts, lengths = tests.suffixes, tests.suffix_lengths
+    places = lower_bound(text, order, tests.words, starts, lengths, after=False)
     next_test = np.searchsorted(places, np.arange(len(order)), "right")
     out = np.zeros(len(order), np.int64)
     for at in range(0, len(order), 100_000):
-        found = text[order[at:at + 100_000, None] + columns]
         for test in (next_test[at:at + 100_000] - 1, next_test[at:at + 100_000]):
-            other = suffixes[np.clip(test, 0, len(suffixes) - 1)]
-            same = np.logical_and.accumulate((found == other) & (other > 0), axis=1).sum(1)
+            other = np.clip(test, 0, len(starts) - 1)
+            same = common_words(text, order[at:at + 100_000], tests.words, starts[other], lengths[other])
             np.maximum(out[at:at + 100_000], same, out=out[at:at + 100_000])
     return out
 
@@ -126,30 +141,30 @@ def search_shard(shard: list[np.ndarray], tests: TestSuite) -> Iterator[tuple[in
     # Only stretches of known words that are long enough for a window can hold one.
     edges = np.flatnonzero(np.diff(words > 0, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    shortest = int(tests.lengths.min()) if len(tests.lengths) else len(words)
+    shortest = int(tests.window_lengths.min()) if len(tests.windows) else len(words)
     keep = ends - starts >= shortest
     starts, sizes = starts[keep], (ends - starts)[keep] + 1
     if len(starts):
         places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
         text = words[places]
-        depth = tests.suffixes.shape[1]
-        order = suffix_array(text, depth)
+        order = suffix_array(text, int(tests.suffix_lengths.max()))
         order = order[np.searchsorted(text[order], 1):]  # without the separators
-        text = np.concatenate([text, np.zeros(depth, np.int32)])
-        low = lower_bound(text, order, tests.windows, tests.lengths, after=False)
-        found = lower_bound(text, order, tests.windows, tests.lengths, after=True) - low
+        windows = tests.words, tests.windows, tests.window_lengths
+        low = lower_bound(text, order, *windows, after=False)
+        found = lower_bound(text, order, *windows, after=True) - low
         window = np.repeat(np.arange(len(found)), found)
         at = places[order[np.repeat(low - np.cumsum(found) + found, found) + np.arange(len(window))]]
         change = np.zeros(len(words) + 1, np.int64)
         np.add.at(change, at, 1)
-        np.add.at(change, at + tests.lengths[window], -1)
+        np.add.at(change, at + tests.window_lengths[window], -1)
         hit = np.cumsum(change[:-1]) > 0
         doc = np.searchsorted(begins, at, "right") - 1
         for pair in np.unique(doc * len(found) + window).tolist():
             items[pair // len(found)].update(tests.item_ids[pair % len(found)])
         if len(at):
-            matches = longest_matches(text, order, tests.suffixes)
-            np.maximum.at(longest, np.searchsorted(begins, places[order], "right") - 1, matches)
+            owner = np.searchsorted(begins, places[order], "right") - 1
+            np.maximum.at(longest, owner, longest_matches(text, order, tests))
+            longest[np.setdiff1d(np.arange(len(shard)), doc)] = 0
     for i, (begin, n) in enumerate(zip(begins.tolist(), lengths.tolist())):
         yield n, hit[begin:begin + n], sorted(items.get(i, ())), int(longest[i])
 
@@ -160,14 +175,16 @@ def _report(batches: Iterator[pa.RecordBatch], tests: TestSuite, last: bool) ->
         for (n, hit, items, longest), old in zip(search(batch.column(1).to_pylist(), tests),
                                                  zip(*(batch.column(i).to_pylist() for i in (3, 5, 6)))):
             hit = hit | np.unpackbits(np.frombuffer(old[0], np.uint8), count=n).astype(bool) if old[0] else hit
-            rows.append((n, np.packbits(hit).tobytes() if hit.any() else b"", int(hit.sum()),
-                         sorted({*items, *old[1]}), max(longest, old[2])))
-        n, hit, n_hit, items, longest = zip(*rows) if rows else ((),) * 5
+            edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).tolist() if last else []
+            rows.append((n, np.packbits(hit).tobytes() if hit.any() else b"", int(hit.sum()), sorted({*items, *old[1]}),
+                         max(longest, old[2]),
+                         [{"first_word": a, "n_words": b - a} for a, b in zip(edges[::2], edges[1::2])]))
+        n, hit, n_hit, items, longest, stretches = zip(*rows) if rows else ((),) * 6
         text = pa.nulls(len(rows), pa.binary()) if last else batch.column(1)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), text, pa.array(n, pa.int64()), pa.array(hit, pa.binary()), pa.array(n_hit, pa.int64()),
-             pa.array(items, pa.list_(pa.string())), pa.array(longest, pa.int64())],
-            ["doc_id", "text", "n_words", "hit", "n_hit", "items", "longest_match"])
+             pa.array(items, pa.list_(pa.string())), pa.array(longest, pa.int64()), pa.array(stretches, STRETCHES)],
+            ["doc_id", "text", "n_words", "hit", "n_hit", "items", "longest_match", "stretches"])
 
 
 def _keep_clean(batches: Iterator[pa.RecordBatch], tests: TestSuite, column: int) -> Iterator[pa.RecordBatch]:
@@ -176,23 +193,26 @@ def _keep_clean(batches: Iterator[pa.RecordBatch], tests: TestSuite, column: int
         yield batch.filter(pa.array([not hit.any() for _, hit, _, _ in search(texts, tests)], pa.bool_()))
 
 
-def test_blocks(items: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[TestSuite]:
-    """The test items in blocks of bounded size, so that any number of them can be searched for."""
+def test_blocks(items: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[tuple[TestSuite, bool]]:
+    """The test items in blocks of bounded size, and whether a block is the last.
+
+    The driver and the tasks hold one block at a time, so any number of items can be searched for.
+    """
     rows = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary"))
     rows = rows.toDF("item_id", "text").filter("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // TEST_BLOCK_BYTES
     for block in range(blocks):
         part = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield prepare([tuple(r) for r in part.collect()], window)
+        yield prepare([tuple(r) for r in part.collect()], window), block == blocks - 1
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text",
                        window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: ``n_words``, how many of them lie in an occurrence of a test window
-    (``n_hit``), the ``items`` whose windows occur, sorted as strings, and the length in
-    words of its ``longest_match`` with any item (up to eight windows; 0 without a hit).
+    (``n_hit``), the ``stretches`` they form, the ``items`` whose windows occur, sorted as
+    strings, and the length in words of its ``longest_match`` with any item (0 without a hit).
 
     A window is ``window`` consecutive words of an item; a shorter item is one window.
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
@@ -204,17 +224,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
         F.lit(0).cast("long").alias("n_words"), F.lit(b"").alias("hit"), F.lit(0).cast("long").alias("n_hit"),
         F.array().cast("array<string>").alias("items"), F.lit(0).cast("long").alias("longest_match"))
-    blocks = list(test_blocks(items, item_id_col, item_text_col, window))
-    for tests in blocks:
-        report = map_batches(report, partial(_report, tests=tests, last=tests is blocks[-1]), REPORT)
+    for tests, last in test_blocks(items, item_id_col, item_text_col, window):
+        report = map_batches(report, partial(_report, tests=tests, last=last), REPORT)
+        if not last:
+            report = stored(report, "report")
     return report.drop("text", "hit")
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                         item_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no window of any test item."""
-    for tests in test_blocks(items, item_id_col, item_text_col, window):
+    for tests, last in test_blocks(items, item_id_col, item_text_col, window):
         docs = map_batches(docs, partial(_keep_clean, tests=tests, column=docs.columns.index(text_col)), docs.schema)
+        if not last:
+            docs = stored(docs, "clean")
     return docs
 
 
