@@ -236,6 +236,28 @@ def test_quality(spark, empty):
     assert quality.score_documents(empty, model).count() == 0
 
 
+def test_quality_in_other_scripts():
+    """Made-up Chinese: good texts repeat common words, bad ones are random characters."""
+    rng = random.Random(6)
+    words = ["的", "我们", "河流", "在", "桥上", "慢慢", "是", "城市", "说", "今天", "很", "老师", "学生", "，", "。"]
+    good = lambda: "".join(rng.choice(words) for _ in range(300)).encode()
+    bad = lambda: "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(500)).encode()
+    texts = [good() if i % 2 else bad() for i in range(300)]
+    labels = np.arange(300) % 2
+    model = quality.fit(*quality.encode(texts[:200]), labels[:200].astype(np.float32))
+    assert ((quality.score(model, texts[200:]) > 0.5) == labels[200:]).mean() >= 0.99
+
+
+def test_passages_are_encoded_alike_in_any_company(monkeypatch):
+    texts = [(t or "").encode() for t in TEXTS]
+    together, begins = quality.encode(texts)
+    monkeypatch.setattr(quality, "PASSAGES_AT_ONCE", 3)
+    apart = [quality.encode([t])[0] for t in texts]
+    assert np.array_equal(together, np.concatenate(apart))
+    assert begins.tolist() == np.cumsum([0, *map(len, apart[:-1])]).tolist()
+    assert np.allclose((together[len(apart[0]) + len(apart[1]):, :quality.PAIRS] ** 2).sum(1).max(), 1)
+
+
 def test_archives(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a", "x\r\n\r\ny"), (2, None, "x\r\n\r\ny"), (3, "u", None), (4, "v", LONG)],
                                   "page_id long, url string, html string")

@@ -1,8 +1,8 @@
 """Document quality by attention-based multiple-instance learning.
 
 Only whole documents are labelled, but they are judged by their passages. Every
-passage is encoded as a profile of neighbouring character kinds and of how far it repeats
-itself. A gated attention layer, learnt from the document labels alone, weighs the passages, and a linear
+passage is encoded as a profile of neighbouring character kinds, of hashed character
+sequences in any script, and of how far it repeats itself. A gated attention layer, learnt from the document labels alone, weighs the passages, and a linear
 layer scores the weighted profile.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.batches import map_batches
+from ticklake.llm.words import scramble
 from ticklake.sources.tables import read_table
 
 PASSAGE_BYTES = 1024
 TRAINING_DOCS = 4_000
-TRAINING_PASSAGES = 64
+TRAINING_BLOCKS = 64
 KEEP_SCORE = 0.3
 BYTES_AT_ONCE = 8_000_000
+PASSAGES_AT_ONCE = 2_000
 #: Kinds of characters; what is in none of them (control characters) is kind 0,
 #: and all characters beyond ASCII are kind 1.
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".", ",", "!?", "'\"`",
@@ -36,8 +39,10 @@ KIND_OF[128:] = 1
 for _kind, _characters in enumerate(KINDS, 2):
     KIND_OF[[ord(c) for c in _characters]] = _kind
 PAIRS = 256
+#: Characters and pairs of them are counted by hash, in so many slots for each of the two.
+SLOTS = 128
 EMPTY_COMPRESSED = len(zlib.compress(b""))
-FEATURES = PAIRS + 1
+FEATURES = PAIRS + 2 * SLOTS + 1
 
 
 class Model(NamedTuple):
@@ -54,25 +59,47 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
+def shares(passage: np.ndarray, slot: np.ndarray, passages: int, slots: int) -> np.ndarray:
+    """The square root of each slot's share in each passage."""
+    counts = np.bincount(passage * slots + slot, minlength=passages * slots).reshape(-1, slots)
+    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+
+
+def encode_passages(passages: list[bytes]) -> np.ndarray:
+    n = len(passages)
+    data = np.frombuffer(b"".join(passages), np.uint8)
+    owner = np.repeat(np.arange(n), [len(p) for p in passages])
+    inside = owner[1:] == owner[:-1]  # whether a byte and the next lie in one passage
+    out = np.zeros((n, FEATURES), np.float32)
+    kind = KIND_OF[data]
+    out[:, :PAIRS] = shares(owner[:-1][inside], (kind[:-1] * 16 + kind[1:])[inside], n, PAIRS)
+    if len(data):
+        begins = (data & 0xC0) != 0x80  # continuation bytes belong to the character before
+        begins[0] = True
+        begins[1:] |= ~inside
+        starts = np.flatnonzero(begins)
+        place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+        character = np.add.reduceat(data.astype(np.uint64) << (8 * np.minimum(place, 3)).astype(np.uint64), starts)
+        owner = owner[starts]
+        pair = character[:-1] << np.uint64(32) | character[1:]
+        inside = owner[1:] == owner[:-1]
+        slot = lambda x: (scramble(x) % np.uint64(SLOTS)).astype(np.int64)
+        out[:, PAIRS:PAIRS + SLOTS] = shares(owner, slot(character), n, SLOTS)
+        out[:, PAIRS + SLOTS:-1] = shares(owner[:-1][inside], slot(pair[inside]), n, SLOTS)
+    out[:, -1] = [2 - 2 * min(1.0, (len(zlib.compress(p, 1)) - EMPTY_COMPRESSED) / max(1, len(p))) for p in passages]
+    return out
+
+
 def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Profiles of all passages, and where each text's passages begin."""
+    """Profiles of all passages, and where each text's passages begin. An empty text is one passage."""
     counts = np.array([max(1, -(-len(t) // PASSAGE_BYTES)) for t in texts], np.int64)
-    begins = np.cumsum(counts) - counts
-    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
-    lengths = np.array([len(t) + 1 for t in texts], np.int64)
-    starts = np.cumsum(lengths) - lengths
-    inside = np.arange(len(data)) - np.repeat(starts, lengths)
-    passage = np.minimum(inside // PASSAGE_BYTES, np.repeat(counts, lengths) - 1) + np.repeat(begins, lengths)
-    kind = KIND_OF[data]
-    pair = passage * PAIRS + kind * 16
-    pair[:-1] += kind[1:]
-    pair[starts + lengths - 1] = int(counts.sum()) * PAIRS  # what follows a text is no part of it
-    found = np.bincount(pair, minlength=int(counts.sum()) * PAIRS + 1)[:-1].reshape(-1, PAIRS)
-    out = np.zeros((len(found), FEATURES), np.float32)
-    out[:, :PAIRS] = np.sqrt(found / np.maximum(found.sum(1, keepdims=True), 1))
-    out[:, PAIRS] = [2 - 2 * min(1.0, (len(zlib.compress(p, 1)) - EMPTY_COMPRESSED) / max(1, len(p)))
-                     for t in texts for p in (t[i:i + PASSAGE_BYTES] for i in range(0, max(1, len(t)), PASSAGE_BYTES))]
-    return out, begins
+    out = np.zeros((int(counts.sum()), FEATURES), np.float32)
+    passages = (t[i:i + PASSAGE_BYTES] for t in texts for i in range(0, max(1, len(t)), PASSAGE_BYTES))
+    at = 0
+    while part := list(islice(passages, PASSAGES_AT_ONCE)):
+        out[at:at + len(part)] = encode_passages(part)
+        at += len(part)
+    return out, np.cumsum(counts) - counts
 
 
 def attend(model: Model, x: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -132,7 +159,8 @@ def _encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(*(c.to_pylist() for c in batch.columns)):
             x, _ = encode([text])
-            x = x[np.unique(np.linspace(0, len(x) - 1, TRAINING_PASSAGES).astype(int))]
+            blocks = np.unique(np.linspace(0, len(x), TRAINING_BLOCKS, endpoint=False).astype(int))
+            x = np.add.reduceat(x, blocks) / np.diff(blocks, append=len(x))[:, None].astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]), pa.array([label], pa.int32())], ["x", "label"])
 
 
@@ -157,8 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", sample: int = TRAINING_DOCS) -> Model:
     """Fit the classifier on at most ``sample`` labelled documents outside the held-out fifth.
 
-    The sample is drawn by a hash of the id. Of a long document, 64 evenly spaced
-    passages are used. Null labels are passed over, and of repeated labels the lower
+    The sample is drawn by a hash of the id. The passages of a long document are averaged
+    in 64 blocks, so that all of its text counts. Null labels are passed over, and of repeated labels the lower
     counts. Without any labelled document every score is 0.5.
     """
     picked = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
