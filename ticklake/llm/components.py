@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import stored
+from ticklake.llm.batches import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(nearest, "high")
                  .select(F.col("least").alias("low"), F.explode(F.array("low", "high")).alias("high"))
                  .filter("low != high").distinct())
-        edges = stored(small, "edges")
+        smaller = stored(small, "edges")
+        discard(edges)
+        edges = smaller
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
         if state == before:
             break

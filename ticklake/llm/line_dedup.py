@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import stored
+from ticklake.llm.batches import discard, stored
 from ticklake.llm.components import connected_components
 from ticklake.llm.rare_shingles import SLACK, sharing_rare
 from ticklake.sources.tables import read_table
@@ -72,15 +72,17 @@ def crowded(members: DataFrame) -> DataFrame:
 
 
 def rarest(lines: DataFrame, least_similarity: float) -> DataFrame:
-    """``id, n, rare, component``: of each line's shingles, the rarest, of which every similar line holds one."""
+    """``id, n, rare, component``, stored: of each line's shingles, the rarest, of which every similar line holds one."""
     pieces = lines.select("line_id", "component", F.explode(F.array_distinct(shingles(F.col("line")))).alias("shingle"))
     pieces = stored(pieces.withColumn("shingle", F.xxhash64("shingle")), "shingles")
     counts = pieces.groupBy("shingle").agg(F.count("*").alias("lines"))
     sets = pieces.join(counts, "shingle").groupBy("line_id", "component").agg(
         F.sort_array(F.collect_list(F.struct("lines", "shingle")))["shingle"].alias("all"))
     n = F.size("all")
-    return sets.select(F.col("line_id").alias("id"), n.alias("n"), F.slice(
-        "all", 1, n - F.ceil(least_similarity * n - SLACK).cast("int") + 1).alias("rare"), "component")
+    sets = stored(sets.select(F.col("line_id").alias("id"), n.alias("n"), F.slice(
+        "all", 1, n - F.ceil(least_similarity * n - SLACK).cast("int") + 1).alias("rare"), "component"), "sets")
+    discard(pieces)
+    return sets
 
 
 def linked_lines(lines: DataFrame, least_similarity: float) -> DataFrame:
@@ -92,25 +94,34 @@ def linked_lines(lines: DataFrame, least_similarity: float) -> DataFrame:
     """
     bands = F.array(*(F.xxhash64(F.lit(b), F.col("hashes")[2 * b], F.col("hashes")[2 * b + 1]) for b in range(BANDS)))
     members = stored(signatures(lines).select("line_id", F.col("line_id").alias("component"), F.explode(bands).alias("bucket")), "buckets")
-    links = stored(similar(stored(candidates(members), "pairs"), lines, least_similarity), "links")
+    links = similar(stored(candidates(members), "pairs"), lines, least_similarity)
     groups = stored(connected_components(links), "groups")
-    members = members.drop("component").join(groups, F.col("line_id") == F.col("node"), "left").select(
+    placed = members.drop("component").join(groups, F.col("line_id") == F.col("node"), "left").select(
         "line_id", F.coalesce("component", "line_id").alias("component"), "bucket")
-    crowds = stored(crowded(members), "crowds")
+    crowds = stored(crowded(placed), "crowds")
+    discard(members, groups)
     texts = lines.select("line_id", "line").join(crowds, "line_id").dropDuplicates(["line_id"])
-    pairs = stored(sharing_rare(stored(rarest(texts, least_similarity), "sets"), least_similarity), "pairs")
-    return stored(connected_components(links.union(similar(pairs, lines, least_similarity))), "groups")
+    sets = rarest(texts, least_similarity)
+    missing = sharing_rare(sets, least_similarity)
+    discard(crowds, sets)
+    more = similar(missing, lines, least_similarity)
+    groups = stored(connected_components(links.union(more)), "groups")
+    discard(links, missing, more)
+    return groups
 
 
 def similar(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+    """The pairs whose shingle sets are similar enough, stored."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = stored(lines.select("line_id", "line").join(involved, "line_id").dropDuplicates(["line_id"]), "lines")
     both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
             .select("a", "b", F.array_distinct(shingles(F.col("left"))).alias("left"),
                     F.array_distinct(shingles(F.col("right"))).alias("right")))
     common = F.size(F.array_intersect("left", "right"))
-    return both.filter(common >= least_similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
+    both = both.filter(common >= least_similarity * (F.size("left") + F.size("right") - common))
+    links = stored(both.select("a", "b"), "links")
+    discard(texts)
+    return links
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -129,6 +140,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = linked_lines(lines.filter(F.char_length("line") >= least_chars), least_similarity)
     places = lines.select("doc_id", "pos", "line_id").join(groups, F.col("line_id") == F.col("node"), "left")
     places = stored(places.select("doc_id", "pos", F.coalesce("component", "line_id").alias("line_id")), "places")
+    discard(groups)
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
     repeated = (places.join(firsts.filter("n > 1"), "line_id").filter("struct(doc_id, pos) != first")
                 .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("pos").alias("_dropped")))

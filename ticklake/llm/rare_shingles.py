@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import stored
+from ticklake.llm.batches import discard, stored
 
 #: Keeps rounding from losing a pair at the very limit.
 SLACK = 1e-6
 
 
 def sharing_rare(sets: DataFrame, least: float) -> DataFrame:
-    """All pairs ``(a, b)`` of different components whose Jaccard similarity can be ``least``.
+    """All pairs ``(a, b)`` of different components whose Jaccard similarity can be ``least``, stored.
 
     ``sets`` holds ``id, n, rare, component``: each set's size and, rarest first, so many
     of its shingles that fewer than ``least * n`` are left out. The order of shingles must
@@ -37,4 +37,7 @@ def sharing_rare(sets: DataFrame, least: float) -> DataFrame:
     both = pairs.join(sets.toDF("a", "n_a", "rare_a"), "a").join(sets.toDF("b", "n_b", "rare_b"), "b")
     most = F.size(F.array_intersect("rare_a", "rare_b")) + F.greatest(
         F.col("n_a") - F.size("rare_a"), F.col("n_b") - F.size("rare_b"))
-    return both.filter((1 + least) * most >= least * (F.col("n_a") + F.col("n_b")) - SLACK).select("a", "b")
+    both = both.filter((1 + least) * most >= least * (F.col("n_a") + F.col("n_b")) - SLACK)
+    pairs = stored(both.select("a", "b"), "pairs")
+    discard(rows)
+    return pairs
