@@ -12,20 +12,24 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ticklake",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
-    spark = (
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, UI off.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
