@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticklake.operators import series
-from ticklake.plans import activity
+from ticklake.plans import activity, detector
 from ticklake.session import work_dir
 
 
@@ -32,7 +32,7 @@ def _joins(df):
 
 
 @pytest.mark.parametrize("query", [
-    activity.alert_follow_up])
+    activity.alert_follow_up, detector.alert_message_text])
 def test_bucket_tables_are_not_broadcast(spark, tables_dir, monkeypatch, query):
     monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 100)
     assert set(_joins(query(spark, tables_dir))) == {"SortMergeJoin"}
