@@ -32,7 +32,7 @@ def _joins(df):
 
 
 @pytest.mark.parametrize("query", [
-    activity.alert_follow_up, detector.alert_message_text])
+    activity.alert_follow_up, detector.alert_message_text, detector.anomaly_alerts])
 def test_bucket_tables_are_not_broadcast(spark, tables_dir, monkeypatch, query):
     monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 100)
     assert set(_joins(query(spark, tables_dir))) == {"SortMergeJoin"}
