@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticklake.operators import series
-from ticklake.plans import activity, detector, scorer
+from ticklake.plans import activity, detector, scorer, topic
 from ticklake.session import work_dir
 
 
@@ -33,7 +33,7 @@ def _joins(df):
 
 @pytest.mark.parametrize("query", [
     activity.alert_follow_up, detector.alert_message_text, detector.anomaly_alerts, detector.anomaly_counts_by_symbol,
-    scorer.detector_first_start, detector.detector_unkeyed_series])
+    scorer.detector_first_start, detector.detector_unkeyed_series, topic.late_tick_report])
 def test_bucket_tables_are_not_broadcast(spark, tables_dir, monkeypatch, query):
     monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 100)
     assert set(_joins(query(spark, tables_dir))) == {"SortMergeJoin"}
