@@ -38,3 +38,11 @@ def _joins(df):
 def test_bucket_tables_are_not_broadcast(spark, tables_dir, monkeypatch, query):
     monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 100)
     assert set(_joins(query(spark, tables_dir))) == {"SortMergeJoin"}
+
+
+def test_delivered_alerts_do_not_broadcast_bucket_tables(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 100)
+    given = []
+    monkeypatch.setattr(scorer, "deliver", lambda alerts: given.append(alerts) or alerts)
+    scorer.notifier_delivery(spark, tables_dir)
+    assert set(_joins(given[0])) == {"SortMergeJoin"}
