@@ -34,7 +34,7 @@ def _joins(df):
 @pytest.mark.parametrize("query", [
     activity.alert_follow_up, detector.alert_message_text, detector.anomaly_alerts, detector.anomaly_counts_by_symbol,
     scorer.detector_first_start, detector.detector_unkeyed_series, topic.late_tick_report, detector.recent_anomalies,
-    detector.rolling_baseline, detector.status_lines, detector.rolling_zscore])
+    detector.rolling_baseline, detector.status_lines, detector.rolling_zscore, detector.tick_status])
 def test_bucket_tables_are_not_broadcast(spark, tables_dir, monkeypatch, query):
     monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", 100)
     assert set(_joins(query(spark, tables_dir))) == {"SortMergeJoin"}
