@@ -7,6 +7,7 @@ from ticklake.plans import jobs
 from ticklake.schemas import MESSAGE
 from ticklake.session import work_dir
 from ticklake.streaming import incidents, price_board
+from ticklake.streaming import jobs as streams
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +27,7 @@ def tables_dir(spark):
 
 
 @pytest.mark.parametrize("query, rows", [
-    (price_board.live_price_board, 2), (jobs.bronze_ingest, 240), (incidents.alert_incidents, 2)])
+    (price_board.live_price_board, 2), (jobs.bronze_ingest, 240), (incidents.alert_incidents, 2),
+    (streams.stream_alerts, 2)])
 def test_every_file_of_the_topic_is_read(spark, tables_dir, query, rows):
     assert query(spark, tables_dir).count() == rows
