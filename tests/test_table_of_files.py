@@ -28,6 +28,7 @@ def tables_dir(spark):
 
 @pytest.mark.parametrize("query, rows", [
     (price_board.live_price_board, 2), (jobs.bronze_ingest, 240), (incidents.alert_incidents, 2),
-    (streams.stream_alerts, 2), (streams.bronze_stream_ingest, 240), (streams.stream_status_sink, 240)])
+    (streams.stream_alerts, 2), (streams.bronze_stream_ingest, 240), (streams.stream_status_sink, 240),
+    (streams.stream_scores, 240)])
 def test_every_file_of_the_topic_is_read(spark, tables_dir, query, rows):
     assert query(spark, tables_dir).count() == rows
