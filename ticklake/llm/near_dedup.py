@@ -37,10 +37,10 @@ LEAST_AGREEMENT = 0.44
 _DRAW = np.random.Generator(np.random.PCG64(7))
 FACTORS = _DRAW.integers(0, 2**64, HASHES, np.uint64) | np.uint64(1)
 SUMMANDS = _DRAW.integers(0, 2**64, HASHES, np.uint64)
-#: Shingles are counted by their last bits, in one of so many documents. The counts only
-#: order shingles: rough ones cost time, never a pair.
+#: Shingles are counted by their last bits. The counts only order shingles: two that
+#: share a slot cost time, never a pair.
 SLOTS = 2**22
-COUNTED_SHARE = 8
+BLOCK = 2**14
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -90,20 +90,36 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = shingle_sets(batch.column(0).to_pylist(), SHINGLE_WORDS)
-        slots, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(SLOTS), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
+    counts = np.zeros(SLOTS, np.uint32)
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1_000):
+            for shingles in shingle_sets(whole.column(0).slice(at, 1_000).to_pylist(), SHINGLE_WORDS):
+                # A set can hold several shingles of one slot.
+                np.add.at(counts, shingles % np.uint64(SLOTS), 1)
+    blocks = counts.reshape(-1, BLOCK)
+    used = np.flatnonzero(blocks.any(1))
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
+                                     ["block", "counts"])
+
+
+def _levels(block: pa.Table) -> pa.Table:
+    n = np.zeros(BLOCK, np.uint64)
+    for counts in block["counts"]:
+        n += np.frombuffer(counts.as_py(), np.uint32)
+    levels = np.minimum(255, np.round(4 * np.log2(np.maximum(n, 1)))).astype(np.uint8)
+    return pa.table({"block": block["block"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
 
 def commonness(texts: DataFrame) -> np.ndarray:
-    """For every slot, about the logarithm of how often its shingles occur."""
-    some = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED_SHARE)) == 0).select("text")
-    counts = map_batches(some, _count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1")
-    found = counts.select("slot", F.least(F.lit(255), F.round(4 * F.log2("n"))).cast("short").alias("level")).toArrow()
-    levels = np.zeros(SLOTS, np.uint8)
-    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return levels
+    """For every slot, about the logarithm of how often its shingles occur.
+
+    Each task counts its documents' shingles in one array and hands it on in blocks.
+    """
+    counts = map_batches(texts.select("text"), _count, "block int, counts binary")
+    levels = np.zeros((SLOTS // BLOCK, BLOCK), np.uint8)
+    for row in counts.groupBy("block").applyInArrow(_levels, "block int, levels binary").collect():
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
 
 
 def rarest(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
