@@ -1,11 +1,15 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ticklake.operators import bronze as bronze_ops
 from ticklake.operators import rolling
 from ticklake.plans import dashboard, gold, jobs, topic
+from ticklake.schemas import BRONZE
 from ticklake.session import work_dir
 from ticklake.sources.dated import folder_date
+from ticklake.sources.keyed import KeyedTable
 from ticklake.sources.lake import Lake
 from ticklake.sources.tables import read_bronze, table_path
 from ticklake.sources.topic import Topic
@@ -72,6 +76,20 @@ def test_merging_a_run_again_changes_nothing(spark, data_root):
         F.col("symbol").isNotNull() & F.col("trade_id").isNotNull()).count() == 0
 
 
+def test_many_runs_take_few_merges(spark, monkeypatch):
+    """40 invented runs; each holds a new trade, the last one of the run before at another price, and a row without id."""
+    rows = [("t", "A", float(run), 1.0, trade, dt.datetime(2026, 2, 2, 0, run, tzinfo=dt.timezone.utc))
+            for run in range(40) for trade in (run, run + 1, None)]
+    merges, append = [], KeyedTable.append
+    monkeypatch.setattr(KeyedTable, "append", lambda table, new: merges.append(1) or append(table, new))
+    root = work_dir(spark, "many-runs")
+    assert jobs.merge_runs(spark, spark.createDataFrame(rows, BRONZE), f"{root}/t", f"{root}/q") == 40
+    assert len(merges) <= 7
+    table = jobs.trade_table(spark, f"{root}/t").read()
+    assert sorted((r.trade_id, r.price) for r in table.collect()) == [(t, float(max(0, t - 1))) for t in range(41)]
+    assert spark.read.parquet(f"{root}/q").groupBy("run").count().where("count = 1").count() == 40
+
+
 def test_merge_does_not_shuffle_the_merged_table(spark, data_root):
     d = f"{data_root}/odd"
     root = work_dir(spark, "merge-plan")

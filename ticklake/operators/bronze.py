@@ -34,24 +34,21 @@ def dedupe(bronze: DataFrame) -> DataFrame:
     times costs one row per map task in the shuffle, never one hot task.
     """
     keyed = bronze.where(_keyed(bronze))
-    first = keyed.groupBy("symbol", "trade_id").agg(
-        F.min_by(F.struct(*BRONZE_COLUMNS), _landing_order()).alias("_r"))
-    kept = first.select(*[F.col(f"_r.{c}").alias(c) for c in BRONZE_COLUMNS])
+    kept = first_landings(keyed)
     loose = bronze.where(~_keyed(bronze)).select(*BRONZE_COLUMNS)
     return kept.unionByName(loose)
 
 
-def first_in_run(run: DataFrame) -> DataFrame:
-    """One row per trade key of a run: the first by time text, price, quantity."""
-    first = run.groupBy("symbol", "trade_id").agg(
-        F.min_by(F.struct(*BRONZE_COLUMNS), F.struct("timestamp", "price", "quantity"))
-        .alias("_r"))
+def first_landings(runs: DataFrame) -> DataFrame:
+    """One row per trade key: of the earliest run, the first by time text, price, quantity."""
+    first = runs.groupBy("symbol", "trade_id").agg(
+        F.min_by(F.struct(*BRONZE_COLUMNS), _landing_order()).alias("_r"))
     return first.select(*[F.col(f"_r.{c}").alias(c) for c in BRONZE_COLUMNS])
 
 
-def new_trades(run: DataFrame, table: DataFrame) -> DataFrame:
-    """Rows of a run whose trade key is not in the table yet, once per key."""
-    candidates = first_in_run(run.where(_keyed(run)))
+def new_trades(runs: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows of one or several runs whose trade key is not in the table yet, once per key."""
+    candidates = first_landings(runs.where(_keyed(runs)))
     present = table.select("symbol", "trade_id")
     return candidates.join(present, on=["symbol", "trade_id"], how="left_anti")
 

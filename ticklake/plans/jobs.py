@@ -187,26 +187,52 @@ def trade_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, table_dir, BRONZE, ["symbol", "trade_id"])
 
 
+def _merge_steps(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """First and last run of each merge, from the runs' times and row counts in order.
+
+    A merge takes as many rows as all merges before it, so their number grows with the
+    logarithm of the number of runs.
+    """
+    steps, merged, rows = [], 0, 0
+    for run, n in runs:
+        if rows:
+            steps[-1] = (steps[-1][0], run)
+        else:
+            steps.append((run, run))
+        rows += n
+        if rows >= merged:
+            merged, rows = merged + rows, 0
+    return steps
+
+
 def merge_runs(spark: SparkSession, bronze: DataFrame, table_dir: str,
                quarantine_dir: str) -> int:
-    """Merge bronze runs one by one, oldest first, into a table keyed by
-    (symbol, trade_id): insert only trades not yet present; rows without a
-    full key go to the quarantine table, in a folder for each run that a repeated
-    merge replaces. Returns the number of runs merged.
-
-    Each merge reads the table's files as listed when it starts and appends
-    new files, so a run never sees its own inserts. Only the run is shuffled: the
-    table's files are dealt out by key. The run list is one timestamp per run, small
-    enough to collect on the Spark driver.
+    """Merge bronze runs, oldest first, into a table keyed by (symbol, trade_id): insert
+    only trades not yet present; rows without a full key go to the quarantine table, in a
+    folder for each run that a repeated merge replaces. Returns the number of runs merged.
+
+    The result is that of merging run by run. Many small runs are merged together, the
+    oldest landing of a trade first, as each merge reads the whole table. It reads the
+    table's files as listed when it starts and appends new files, so it never sees its own
+    inserts. Only the runs are shuffled: the table's files are dealt out by key. The run
+    list is one time and count per run, small enough to collect on the Spark driver.
     """
     table = trade_table(spark, table_dir)
-    runs = [r[0] for r in bronze.select(F.unix_micros("ingestion_time").alias("run"))
-            .distinct().orderBy("run").collect()]
-    for run_us in runs:
-        run = bronze.where(F.col("ingestion_time") == F.timestamp_micros(F.lit(run_us).cast("long")))
-        (bronze_ops.null_key_rows(run).write.mode("overwrite")
-         .parquet(f"{quarantine_dir}/run={run_us}"))
-        table.append(bronze_ops.new_trades(run, table.read()))
+    run_us = F.unix_micros("ingestion_time")
+    runs = [tuple(r) for r in bronze.where("ingestion_time IS NOT NULL").groupBy(run_us.alias("run"))
+            .agg(F.count(F.lit(1)), F.count(F.when(F.col("symbol").isNull() | F.col("trade_id").isNull(), 1)))
+            .orderBy("run").collect()]
+    if any(loose for _, _, loose in runs):
+        # Rows of a run lie together, or every task would write a file for every run.
+        loose = bronze_ops.null_key_rows(bronze.where("ingestion_time IS NOT NULL")).withColumn("run", run_us)
+        (loose.hint("rebalance", F.col("run")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(quarantine_dir))
+    elif runs:
+        spark.createDataFrame([], BRONZE).write.mode("overwrite").parquet(f"{quarantine_dir}/run={runs[0][0]}")
+    for first, last in _merge_steps([(run, n) for run, n, _ in runs]):
+        part = bronze.where(F.col("ingestion_time").between(
+            *(F.timestamp_micros(F.lit(us).cast("long")) for us in (first, last))))
+        table.append(bronze_ops.new_trades(part, table.read()))
     return len(runs)
 
 
