@@ -2,8 +2,10 @@
 
 Only the longest windows are counted: every word with the two after it, padded where
 its piece of text ends. Each occurrence of a phrase is the start of exactly one window,
-so a ROLLUP over the windows' columns, which sums ever shorter prefixes, gives the
-counts of all shorter phrases and of all words; no n-grams of each size are listed.
+so a rollup of the windows, which sums ever shorter prefixes, gives the counts of all
+shorter phrases and of all words; no n-grams of each size are listed. Windows are dealt
+out by their first two words, so that one shuffle serves both sizes of phrases. Single
+words and totals are few, and every task sums them over its own windows first.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ SCALE = 1_000_000
 COVERED_PERCENT = 50
 
 BLOCK_BYTES = 8_000_000
+#: Text of all languages that a task holds at most, and rows that it hands on at once.
+MOST_HELD = 8 * BLOCK_BYTES
+ROWS_AT_ONCE = 100_000
 #: Separators of pieces become this pad, which no word can be.
 PAD = b"."
 TABLE = bytes(46 if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -46,31 +51,50 @@ def _blocks(text: bytes) -> Iterator[bytes]:
         at = end
 
 
-def _counted(lang: str | None, words: list[bytes]) -> pa.RecordBatch:
-    """The different windows that start at all but the last two words."""
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    names, ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    pad, n = names.index(PAD).as_py(), len(names)
+def _counted(lang: str | None, words: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The different windows that start at all but the last two words, and their sums for each first word and in all."""
+    coded = words.dictionary_encode()
+    ids = coded.indices.to_numpy().astype(np.int64)
+    names = pa.concat_arrays([coded.dictionary, pa.array([""])])
+    pad, none, n = names.index(PAD.decode()).as_py(), len(names) - 1, len(names)
     first, second = ids[:-2], ids[1:-1]
     third = np.where(second == pad, pad, ids[2:])
-    windows, counts = np.unique(((first * n + second) * n + third)[first != pad], return_counts=True)
-    parts = [names.take(pa.array(part)).cast(pa.string()) for part in (windows // n // n, windows // n % n, windows % n)]
-    phrases = pc.binary_join_element_wise(*parts, pa.scalar(lang), " ")
-    return pa.record_batch([phrases, pa.array(counts, pa.int64())], ["phrase", "n"])
+    kept = first != pad
+    windows, counts = np.unique(((first * n + second) * n + third)[kept], return_counts=True)
+    totals = np.bincount(np.append(first[kept], none), minlength=n)
+    totals[none] = kept.sum()
+    used = np.flatnonzero(totals)
+    windows = np.append(windows, (used * n + none) * n + none)
+    counts = np.append(counts, totals[used])
+    for at in range(0, len(windows), ROWS_AT_ONCE):
+        part = windows[at:at + ROWS_AT_ONCE]
+        one, two, three = (names.take(pa.array(place)) for place in (part // n // n, part // n % n, part % n))
+        yield pa.record_batch([pc.binary_join_element_wise(one, two, pa.scalar(lang), " "), three,
+                               pa.array(counts[at:at + ROWS_AT_ONCE], pa.int64())], ["pair", "third", "n"])
+
+
+def _split(blocks: list[bytes]) -> pa.Array:
+    words = pc.ascii_split_whitespace(pa.array([b"".join(blocks)], pa.binary()).cast(pa.string())).flatten()
+    return words.filter(pc.not_equal(words, ""))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, held = defaultdict(list), defaultdict(int)
+    """Text waits as it is, which takes a tenth of the memory of its words."""
+    texts, held = defaultdict(list), defaultdict(int)
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), pc.cast(batch.column(1), pa.binary())):
             for block in _blocks(text.as_py()):
-                words[lang] += block.split()
+                texts[lang].append(block)
                 held[lang] += len(block)
-                if held[lang] >= BLOCK_BYTES and len(words[lang]) > 2:
-                    yield _counted(lang, words[lang])
-                    words[lang], held[lang] = words[lang][-2:], 0
-    for lang, rest in words.items():
-        yield _counted(lang, rest + [PAD, PAD])
+                full = lang if held[lang] >= BLOCK_BYTES else None
+                if full is None and sum(held.values()) >= MOST_HELD:
+                    full = max(held, key=held.get)
+                if full is not None and len(words := _split(texts[full])) > 2:
+                    yield from _counted(full, words)
+                    texts[full] = ["{} {} ".format(*words[-2:]).encode()]
+                    held[full] = len(texts[full][0])
+    for lang, blocks in texts.items():
+        yield from _counted(lang, _split([*blocks, b" . . "]))
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least_count: int = LEAST_COUNT) -> DataFrame:
@@ -78,13 +102,15 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     ``least_count`` times. The empty phrase, of size 0, counts all words of its language.
     """
     texts = docs.filter(F.col(text_col) != "").select(F.coalesce(F.col(lang_col), F.lit("und")), text_col)
-    # Blocks are counted already. Their rows are dealt out in order, as text: that packs well.
-    windows = map_batches(texts, _windows, "phrase string, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
-    words = F.split("phrase", " ", 4)
-    windows = windows.select(words[3].alias("lang"), *(words[i].alias(f"w{i + 1}") for i in range(3)), "n")
-    shorter = windows.rollup("lang", "w1", "w2").agg(F.sum("n").alias("n")).filter("lang is not null")
-    counts = windows.unionByName(shorter, allowMissingColumns=True).filter(
-        f"w1 is null or if('.' in (w2, w3), 0, n) >= {least_count}")
+    # Blocks are counted already, so a common pair has a row for each block and third word at most.
+    windows = map_batches(texts, _windows, "pair string, third string, n long").repartition("pair").groupBy("pair", "third").agg(F.sum("n").alias("n"))
+    pairs = windows.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("third", F.lit(""))
+    words = F.split("pair", " ", 3)
+    windows, pairs = (t.select(words[2].alias("lang"), words[0].alias("w1"), words[1].alias("w2"), F.col("third").alias("w3"), "n")
+                      for t in (windows, pairs))
+    counts = windows.filter(f"w1 = '' or if(w3 = '.', 0, n) >= {least_count}").union(
+        pairs.filter(f"if(w2 in ('.', ''), 0, n) >= {least_count}"))
+    counts = counts.select("lang", *(F.nullif(w, F.lit("")).alias(w) for w in ("w1", "w2", "w3")), "n")
     size = sum(F.col(w).isNotNull().cast("int") for w in ("w1", "w2", "w3"))
     return stored(counts.select("lang", F.concat_ws(" ", "w1", "w2", "w3").alias("phrase"), size.alias("size"), "n"), "phrases")
 
