@@ -236,6 +236,19 @@ def test_quality(spark, empty):
     assert quality.score_documents(empty, model).count() == 0
 
 
+def test_quality_learns_from_every_shard(spark):
+    """Swapping the labels of any third of the documents changes the model."""
+    rows = [(i, prose(20) if i % 3 else prose(20).upper(), int(i % 3 > 0)) for i in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(2).cache()
+    given = quality.train(docs, docs, shard_docs=80)
+    scores = quality.score_documents(docs, given).join(docs, "doc_id").collect()
+    assert np.mean([(r.score >= quality.KEEP_SCORE) == (r.quality == 1) for r in scores]) > 0.95
+    for shard in range(3):
+        swapped = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(3)) == shard
+        labels = docs.withColumn("quality", F.when(swapped, 1 - F.col("quality")).otherwise(F.col("quality")))
+        assert not np.allclose(quality.train(docs, labels, shard_docs=80).c, given.c, atol=1e-3)
+
+
 def test_quality_in_other_scripts():
     """Made-up Chinese: good texts repeat common words, bad ones are random characters."""
     rng = random.Random(6)

@@ -20,13 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import map_batches
+from ticklake.llm.batches import map_batches, stored
 from ticklake.llm.words import scramble
+from ticklake.session import ship_code_to_workers
 from ticklake.sources.tables import read_table
 
 PASSAGE_BYTES = 1024
-TRAINING_DOCS = 4_000
+#: Labelled documents that one task learns from at once.
+SHARD_DOCS = 4_000
 TRAINING_BLOCKS = 64
+#: Steps that every shard takes from the first model, and their size.
+SHARD_STEPS = 20
+SHARD_RATE = 0.01
 KEEP_SCORE = 0.3
 BYTES_AT_ONCE = 8_000_000
 PASSAGES_AT_ONCE = 2_000
@@ -126,15 +131,19 @@ def score(model: Model, texts: list[bytes]) -> np.ndarray:
 
 
 def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray, hidden: int = 16, steps: int = 200,
-        rate: float = 0.1, decay: float = 1e-5) -> Model:
+        rate: float = 0.1, decay: float = 1e-5, start: Model | None = None, usual: tuple[float, float] | None = None) -> Model:
     """Learn the model by Adam from passage profiles and one label per document.
 
-    Both labels weigh the same in total, however rare one of them is.
+    Both labels weigh the same in total, however rare one of them is. ``start`` is a model
+    to go on from. Where these are some of many documents, ``usual`` says how many of each
+    label, 0 and 1, so many hold on average.
     """
-    share = np.where(y > 0.5, 0.5 / max(1, (y > 0.5).sum()), 0.5 / max(1, (y <= 0.5).sum()))
+    low, high = usual or ((y <= 0.5).sum(), (y > 0.5).sum())
+    share = np.where(y > 0.5, 0.5 / max(1, high), 0.5 / max(1, low))
     draw = np.random.default_rng(0).normal
-    model = [a.astype(np.float32) for a in (draw(0, 0.3, (FEATURES, hidden)), draw(0, 0.3, (FEATURES, hidden)),
-                                            draw(0, 0.3, hidden), np.zeros(FEATURES), np.zeros(()))]
+    model = list(start) if start else [
+        a.astype(np.float32) for a in (draw(0, 0.3, (FEATURES, hidden)), draw(0, 0.3, (FEATURES, hidden)),
+                                       draw(0, 0.3, hidden), np.zeros(FEATURES), np.zeros(()))]
     first, second = [np.zeros_like(p) for p in model], [np.zeros_like(p) for p in model]
     sizes = np.diff(begins, append=len(x))
     for step in range(1, steps + 1 if len(y) else 1):
@@ -155,13 +164,34 @@ def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray, hidden: int = 16, step
     return Model(*model)
 
 
-def _encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-            x, _ = encode([text])
-            blocks = np.unique(np.linspace(0, len(x), TRAINING_BLOCKS, endpoint=False).astype(int))
-            x = np.add.reduceat(x, blocks) / np.diff(blocks, append=len(x))[:, None].astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]), pa.array([label], pa.int32())], ["x", "label"])
+def _profile(text: bytes) -> np.ndarray:
+    """Profiles of a text's passages, those of a long one averaged in blocks."""
+    x, _ = encode([text])
+    blocks = np.unique(np.linspace(0, len(x), TRAINING_BLOCKS, endpoint=False).astype(int))
+    return np.add.reduceat(x, blocks) / np.diff(blocks, append=len(x))[:, None].astype(np.float32)
+
+
+def _learn(docs: pa.Table, labels: pa.Table, **how) -> pa.Table:
+    """A model from one shard's documents, and how many those were."""
+    label_of = dict(zip(labels["id"].to_pylist(), labels["label"].to_pylist()))
+    found = sorted((_profile(text.as_py()).tobytes(), label_of[i])
+                   for i, text in zip(docs["id"].to_pylist(), docs["text"]) if i in label_of)
+    x = np.frombuffer(b"".join(x for x, _ in found), np.float32).reshape(-1, FEATURES)
+    sizes = np.array([len(x) // (4 * FEATURES) for x, _ in found], np.int64)
+    model = fit(x, np.cumsum(sizes) - sizes, np.array([y for _, y in found], np.float32), **how)
+    return pa.table({"docs": pa.array([len(found)], pa.int64()), "model": [np.concatenate([a.ravel() for a in model]).tobytes()]})
+
+
+def _averaged(models: DataFrame) -> Model:
+    """The mean of the shards' models, each weighing as much as its documents."""
+    total, mean = 0, np.zeros(0)
+    for row in sorted(models.toLocalIterator(), key=lambda r: r.shard):
+        values = np.frombuffer(row.model, np.float32).astype(float)
+        total += row.docs
+        mean = values if not len(mean) else mean + (values - mean) * (row.docs / max(1, total))
+    hidden = (len(mean) - FEATURES - 1) // (2 * FEATURES + 1)
+    v, u, w, c, b = np.split(mean.astype(np.float32), np.cumsum([FEATURES * hidden, FEATURES * hidden, hidden, FEATURES]))
+    return Model(v.reshape(FEATURES, -1), u.reshape(FEATURES, -1), w, c, b[0])
 
 
 def _score_rows(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
@@ -182,22 +212,40 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", sample: int = TRAINING_DOCS) -> Model:
-    """Fit the classifier on at most ``sample`` labelled documents outside the held-out fifth.
-
-    The sample is drawn by a hash of the id. The passages of a long document are averaged
-    in 64 blocks, so that all of its text counts. Null labels are passed over, and of repeated labels the lower
-    counts. Without any labelled document every score is 0.5.
+          label_col: str = "quality", shard_docs: int = SHARD_DOCS) -> Model:
+    """Fit the classifier on all labelled documents outside the held-out fifth.
+
+    Documents are dealt out by a hash of the id into shards of about ``shard_docs``. The
+    first shard gives a first model. If there are more, each goes on from it by itself with
+    its own documents, and the mean of their models is returned. The passages of a long
+    document are averaged in 64 blocks, so that all of its text counts. Null labels are passed
+    over, and of repeated labels the lower counts. Without any labelled document every score
+    is 0.5.
     """
-    picked = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
-              .groupBy(F.col(id_col).alias("picked_id")).agg(F.min(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64("picked_id"), "picked_id").limit(sample))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    rows = texts.join(F.broadcast(picked), F.col("id") == F.col("picked_id")).select("text", "label")
-    found = sorted((bytes(r.x), r.label) for r in map_batches(rows, _encode_rows, "x binary, label int").collect())
-    x = np.frombuffer(b"".join(x for x, _ in found), np.float32).reshape(-1, FEATURES)
-    sizes = np.array([len(x) // (4 * FEATURES) for x, _ in found], np.int64)
-    return fit(x, np.cumsum(sizes) - sizes, np.array([y for _, y in found], np.float32))
+    ship_code_to_workers()
+    key = F.col(id_col).cast("string").alias("id")
+    known = F.col(id_col).isNotNull() & ~held_out(F.col(id_col))
+    picked = (labels.filter(F.col(label_col).isNotNull() & known).groupBy(key)
+              .agg(F.min(label_col).cast("int").alias("label")))
+    low, high = picked.agg(F.count_if(F.col("label") < 1), F.count_if(F.col("label") >= 1)).first()
+    shards = max(1, -(-(low + high) // shard_docs))
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")
+    picked = picked.select(shard, "id", "label")
+    texts = docs.filter(known).select(key, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).select(shard, "id", "text")
+
+    def learnt(only: str, **how) -> Model:
+        def learn(key: tuple, docs: pa.Table, labels: pa.Table) -> pa.Table:
+            return _learn(docs, labels, **how).append_column("shard", pa.array([key[0].as_py()], pa.int64()))
+        # Learning takes long for its few bytes, so small shards must not be put together in one task.
+        texts_of, labels_of = (t.filter(only).repartition(shards, "shard").groupBy("shard") for t in (texts, picked))
+        both = texts_of.cogroup(labels_of)
+        # Stored first: an iterator alone would have the shards learnt one after the other.
+        return _averaged(stored(both.applyInArrow(learn, "docs long, model binary, shard long"), "models"))
+
+    if not low + high:
+        return fit(np.zeros((0, FEATURES), np.float32), np.zeros(0, np.int64), np.zeros(0, np.float32))
+    first = learnt("shard = 0")
+    return first if shards == 1 else learnt("true", start=first, steps=SHARD_STEPS, rate=SHARD_RATE, usual=(low / shards, high / shards))
 
 
 def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
