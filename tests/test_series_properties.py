@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ticklake.operators import rolling
-from ticklake.operators.series import running_max_before, time_bucket
+from ticklake.operators.series import running_max_before, series_frame, time_bucket
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -123,3 +123,11 @@ def test_encode_then_decode_preserves_ticks(spark, rows):
             a, b = r[name], t[name]
             assert (a is None and b is None) or (a is not None and b is not None and (
                 (math.isnan(a) and math.isnan(b)) or a == b))
+
+
+def test_no_window_holds_a_long_series(spark):
+    ticks = spark.range(600_000).select(F.lit("A").alias("symbol"), F.timestamp_seconds("id").alias("ts"))
+    frame = series_frame(ticks, ["symbol"], [F.col("ts")], halo=100, bucket=time_bucket(F.col("ts")))
+    assert frame.own is not None
+    assert frame.rows.where(frame.own).count() == 600_000
+    assert frame.rows.groupBy("_part").count().agg(F.max("count")).first()[0] == 200_100
